@@ -65,12 +65,15 @@ def sort_key(row):
 
 def assert_same(spark_df, con, sql: str, ordered: bool = False):
     got = spark_rows(spark_df)
-    expected_df = con.execute(sql).df()
-    assert list(expected_df.columns) == spark_df.columns, (list(expected_df.columns), spark_df.columns)
-    expected = rows_of_pandas(expected_df)
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    assert names == spark_df.columns, (names, spark_df.columns)
+    expected = [tuple(_norm(v) for v in row) for row in cur.fetchall()]
     if not ordered:
         got = sorted(got, key=sort_key)
         expected = sorted(expected, key=sort_key)
     assert len(got) == len(expected), (len(got), len(expected))
     for g, e in zip(got, expected):
-        assert g == e, (g, e)
+        if g != e:
+            diff = [(name, gv, ev) for name, gv, ev in zip(names, g, e) if gv != ev]
+            raise AssertionError(f"first differing row: {diff} in {g}")
