@@ -40,10 +40,25 @@ def observation_upserts(observations: DataFrame) -> DataFrame:
     keyed = observations.where(F.col("start_time").isNotNull() & F.col("job_name").isNotNull())
     return (keyed.groupBy(key("job_name").alias("_k"), "start_time")
             .agg(F.min_by(F.struct("job_name", "logged_at"), F.col("seq")).alias("first"),
+                 F.min("seq").alias("first_seq"),
                  F.max_by(F.struct(*_RUN_FIELDS), F.col("seq")).alias("last"),
                  F.max("seq").alias("last_seq")))
 
 
+def combine_observation_upserts(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Merge two upsert tables (e.g. accumulated state and a new micro-batch).
+
+    The first and last calls are chosen by ``seq``, not by arrival, so the
+    result does not depend on how the feed was split or ordered on arrival.
+    """
+    both = older.unionByName(newer)
+    return (both.groupBy("_k", "start_time")
+            .agg(F.min_by("first", F.col("first_seq")).alias("first"),
+                 F.min("first_seq").alias("first_seq"),
+                 F.max_by("last", F.col("last_seq")).alias("last"),
+                 F.max("last_seq").alias("last_seq")))
+
+
 def apply_observation_upserts(executions: DataFrame, upserts: DataFrame,
                               unkeyed: DataFrame | None = None) -> DataFrame:
     """Apply per-key upserts to the history; ``unkeyed`` observations are appended."""
@@ -91,11 +106,26 @@ def status_upserts(observations: DataFrame) -> DataFrame:
     named = observations.where(F.col("job_name").isNotNull())
     return (named.groupBy(key("job_name").alias("_k"))
             .agg(F.min_by(F.struct("job_name", "logged_at"), F.col("seq")).alias("first"),
+                 F.min("seq").alias("first_seq"),
                  F.max_by(F.struct("execution_id", "start_time", "end_time", "result",
                                    "error_message"), F.col("seq")).alias("last"),
+                 F.max("seq").alias("last_seq"),
                  _last_non_null("job_type").alias("_jt"),
+                 F.max(F.when(F.col("job_type").isNotNull(), F.col("seq"))).alias("_jt_seq"),
                  _last_non_null("object_type").alias("_ot"),
-                 F.max("seq").alias("last_seq")))
+                 F.max(F.when(F.col("object_type").isNotNull(), F.col("seq"))).alias("_ot_seq")))
+
+
+def combine_status_upserts(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Merge two latest-state upsert tables, choosing every part by ``seq``."""
+    both = older.unionByName(newer)
+    return (both.groupBy("_k")
+            .agg(F.min_by("first", F.col("first_seq")).alias("first"),
+                 F.min("first_seq").alias("first_seq"),
+                 F.max_by("last", F.col("last_seq")).alias("last"),
+                 F.max("last_seq").alias("last_seq"),
+                 F.max_by("_jt", F.col("_jt_seq")).alias("_jt"), F.max("_jt_seq").alias("_jt_seq"),
+                 F.max_by("_ot", F.col("_ot_seq")).alias("_ot"), F.max("_ot_seq").alias("_ot_seq")))
 
 
 def apply_status_upserts(jobs: DataFrame, upserts: DataFrame) -> DataFrame:
@@ -144,6 +174,14 @@ def finish_summary(events: DataFrame) -> DataFrame:
                           F.when(F.col("_act") == "failure", F.col("seq"))).alias("lfail")))
 
 
+def combine_finish_summaries(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Merge two finish summaries; the latest finish and failure win by ``seq``."""
+    both = older.unionByName(newer)
+    return (both.groupBy("execution_id")
+            .agg(F.max_by("lf", F.col("lf.seq")).alias("lf"),
+                 F.max_by("lfail", F.col("lfail.seq")).alias("lfail")))
+
+
 def started_runs(events: DataFrame) -> DataFrame:
     """One new run per start event, remembering the event's ``seq``."""
     return (lifecycle_actions(events).where(F.col("_act") == "start")
