@@ -47,7 +47,11 @@ def covered_ranges(executions: DataFrame, now, points: int = AXIS_POINTS,
     lo = ceil_div(micros_between(start, F.col("start_time")), step_micros)
     hi = F.when(F.col("end_time").isNull(), F.lit(points - 1)).otherwise(
         ceil_div(micros_between(start, F.col("end_time")), step_micros) - 1)
-    return (executions.where(F.col("start_time").isNotNull())
+    # Literal bounds first: Parquet skips row groups of runs that ended before
+    # the axis or started after it, so only about one day of history is read.
+    overlaps = ((F.col("start_time") <= ts_lit(now))
+                & (F.col("end_time").isNull() | (F.col("end_time") > start)))
+    return (executions.where(F.col("start_time").isNotNull() & overlaps)
             .withColumn("lo", F.greatest(lo, F.lit(0)))
             .withColumn("hi", F.least(hi, F.lit(points - 1)))
             .where(F.col("lo") <= F.col("hi")))
@@ -89,21 +93,35 @@ def active_runs_by_job(executions: DataFrame, now, points: int = AXIS_POINTS,
     Changes are summed per (job, spelling, index) first, so each window
     partition holds at most ``points + 1`` rows however many runs a job has;
     constant stretches are then expanded to their points. The displayed
-    name is the smallest spelling among the runs active at that point.
+    name is the smallest spelling among the runs active at that point; the
+    spellings of a job are numbered in code-point order so that the final
+    aggregation works on integers and stays a hash aggregation.
     """
-    changes = (_deltas(covered_ranges(executions, now, points, step_micros).withColumn(
-        "_k", key("job_name")), "_k", "job_name")
-        .groupBy("_k", "job_name", "idx").agg(F.sum("d").alias("d")))
-    by_job = Window.partitionBy("_k", "job_name").orderBy("idx")
+    ranges = covered_ranges(executions, now, points, step_micros).withColumn(
+        "_k", key("job_name"))
+    spellings = (ranges.select("_k", "job_name").distinct()
+                 .withColumn("_sid", F.row_number().over(
+                     Window.partitionBy("_k").orderBy("job_name"))))
+    # At most points + 1 change rows per (job, spelling) survive the sum. They
+    # are hash-partitioned by job with an explicit partition count: adaptive
+    # execution would otherwise fold this small stage into a few tasks right
+    # before the expansion to points multiplies it, and the same partitioning
+    # serves the window and the per-(job, point) aggregation without a shuffle.
+    partitions = int(executions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    changes = (_deltas(ranges.join(spellings, ["_k", "job_name"]), "_k", "_sid")
+               .groupBy("_k", "_sid", "idx").agg(F.sum("d").alias("d"))
+               .repartition(partitions, "_k"))
+    by_job = Window.partitionBy("_k", "_sid").orderBy("idx")
     stretches = (changes
                  .withColumn("cnt", F.sum("d").over(by_job.rowsBetween(
                      Window.unboundedPreceding, 0)))
                  .withColumn("until", F.lead("idx").over(by_job))
                  .where((F.col("cnt") > 0) & F.col("until").isNotNull()))
     cells = stretches.select(
-        "_k", "job_name", "cnt",
+        "_k", "_sid", "cnt",
         F.explode(F.sequence(F.col("idx"), F.col("until") - 1)).alias("point_index"))
-    return (cells.groupBy("_k", "point_index")
-            .agg(F.min("job_name").alias("job_name"), F.sum("cnt").alias("active_runs"))
+    counted = (cells.groupBy("_k", "point_index")
+               .agg(F.min("_sid").alias("_sid"), F.sum("cnt").alias("active_runs")))
+    return (counted.join(spellings, ["_k", "_sid"])
             .select("job_name", F.col("point_index").cast("int").alias("point_index"),
                     F.col("active_runs").cast("long").alias("active_runs")))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.operators import freshness as fr
+from runledger.operators.graph import materialize
 from runledger.sources.tables import TableSet
 
 AS_OF = "2026-03-31 00:00:00"
@@ -22,7 +23,11 @@ THROTTLE_LIMIT = 2
 
 
 class Cycle:
-    """The shared inputs of one cycle evaluation: tables, cutoff, per-job stats."""
+    """The shared inputs of one cycle evaluation: tables, cutoff, per-job stats.
+
+    The per-job statistics are one row per job, however long the history;
+    they are checkpointed so the history is scanned once per evaluation.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str, now=AS_OF,
                  executions: DataFrame | None = None):
@@ -31,7 +36,9 @@ class Cycle:
         self.cutoff_df = fr.current_cutoff(self.tables.control_requests, now)
         self.cutoff = fr.cutoff_instant(self.cutoff_df)
         self.executions = executions if executions is not None else self.tables.executions
-        self.stats = fr.cycle_stats(self.executions, self.cutoff)
+        # One scan of the run history; the per-job result is written once and
+        # every later view (completion, attempts, blocking) reads that copy.
+        self.stats = materialize(fr.cycle_stats(self.executions, self.cutoff))
 
     def pending(self) -> DataFrame:
         return fr.pending_jobs(self.tables.refresh_jobs, self.stats)

@@ -17,6 +17,7 @@ from runledger.operators import freshness as fr
 from runledger.operators import lineage as lin
 from runledger.operators import merges as m
 from runledger.operators import observations as obs
+from runledger.operators.graph import materialize
 from runledger.plans.cycle import AS_OF, THROTTLE_LIMIT
 from runledger.session import run_dir
 from runledger.sources import payloads
@@ -160,7 +161,7 @@ def run_wave(spark: SparkSession, tables: TableSet, out_root: str, batch_id, now
     cutoff = fr.cutoff_instant(fr.current_cutoff(tables.control_requests, now))
     if log_path is not None:
         append_rows(obs.attempt_log_rows(runs, tables.refresh_attempt_log, cutoff), log_path)
-    stats = fr.cycle_stats(executions, cutoff)
+    stats = materialize(fr.cycle_stats(executions, cutoff))
     pending = fr.pending_jobs(tables.refresh_jobs, stats)
     unblocked = fr.unblocked_jobs(pending, tables.refresh_job_precedence, stats)
     flagged = fr.flag_sharepoint(unblocked, tables.refresh_job_sources)
