@@ -9,6 +9,8 @@ item id, taken from the latest landed element, named
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,6 +97,14 @@ def registered_items(catalog: DataFrame, defs: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_hit"), F.lit(0)).cast("int").alias("is_in_refresh_jobs")))
 
 
+def picker_items(catalog: DataFrame, defs: DataFrame, types=REFRESHABLE_TYPES,
+                 search: str | None = None) -> DataFrame:
+    """Candidate items that have no definition yet (what the job picker offers)."""
+    flags = registered_items(catalog, defs).where(F.col("is_in_refresh_jobs") == 0)
+    return candidate_items(catalog, types, search).join(flags.select("object_id"), "object_id",
+                                                       "left_semi")
+
+
 def items_by_type(catalog: DataFrame) -> DataFrame:
     return (catalog.groupBy("type").agg(F.count(F.lit(1)).alias("item_count"))
             .orderBy(F.col("type").asc_nulls_first()))
@@ -138,6 +148,30 @@ def snake_case(raw) -> F.Column:
     return F.when(n.rlike("^[0-9]"), F.concat(F.lit("c_"), n)).otherwise(n)
 
 
+def _snake_text(raw: str) -> str:
+    n = raw.replace("%", " pct ").replace("&", " and ").replace("#", " num ").lower()
+    n = re.sub(r"[^a-z0-9]+", "_", n).strip("_") or "col"
+    return "c_" + n if n[0].isdigit() else n
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Rename a DataFrame's own columns to unique snake-case names, in column order.
+
+    Column names are schema metadata, so the names are worked out on the
+    driver with the same rules as ``snake_case`` and applied in one ``toDF``.
+    """
+    taken, names = set(), []
+    for raw in df.columns:
+        base = name = _snake_text(raw)
+        n = 2
+        while name in taken:
+            name = f"{base}_{n}"
+            n += 1
+        taken.add(name)
+        names.append(name)
+    return df.toDF(*names)
+
+
 _UNIQUE_SCHEMA = T.StructType([T.StructField("position", T.IntegerType()),
                                T.StructField("raw_name", T.StringType()),
                                T.StructField("column_name", T.StringType())])

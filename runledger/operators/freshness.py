@@ -61,6 +61,20 @@ def current_cutoff(requests: DataFrame, now, default_hour: int = 22) -> DataFram
         override.isNotNull().alias("is_override"))
 
 
+def apply_cutoff_changes(overrides: DataFrame, changes: DataFrame) -> DataFrame:
+    """The override table after ``set_cutoff``/``clear_cutoff`` requests in ``seq``
+    order: zero or one row. With no change the current override stays."""
+    relevant = changes.where(
+        ((F.col("action") == "set_cutoff") & F.col("cutoff_utc").isNotNull())
+        | (F.col("action") == "clear_cutoff"))
+    last = relevant.agg(F.max_by(F.struct("action", "cutoff_utc"), F.col("seq")).alias("last"))
+    changed = last.where(F.col("last.action") == "set_cutoff").select(
+        F.col("last.cutoff_utc").alias("cutoff_utc"))
+    untouched = overrides.select("cutoff_utc").where(
+        last.select(F.col("last").isNull()).scalar())
+    return untouched.unionByName(changed)
+
+
 def cutoff_instant(cutoff: DataFrame) -> dt.datetime:
     """The single cutoff value, so later filters compare with a literal.
 

@@ -320,3 +320,33 @@ def test_datasource_descriptions(spark):
            for r in lin.datasource_descriptions(instances).collect()}
     assert got == {"a": ("Warehouse", "w1"), "b": ("Extension", None), "c": ("Sql", "s;d"),
                    "d": ("Web", '{"a":"1","b":""}'), "e": ("File", "u")}
+
+
+def test_cutoff_override_table(spark):
+    current = spark.createDataFrame([(t("01:00"),)], "cutoff_utc timestamp_ntz")
+    none = spark.createDataFrame([], schemas.CONTROL_REQUESTS)
+    assert [r[0] for r in fr.apply_cutoff_changes(current, none).collect()] == [t("01:00")]
+    clear = spark.createDataFrame([(1, t("02:00"), "clear_cutoff", *[None] * 11, None, "u")],
+                                  schemas.CONTROL_REQUESTS)
+    assert fr.apply_cutoff_changes(current, clear).count() == 0
+    both = spark.createDataFrame(
+        [(1, t("02:00"), "clear_cutoff", *[None] * 11, None, "u"),
+         (2, t("03:00"), "set_cutoff", *[None] * 11, t("04:00"), "u")], schemas.CONTROL_REQUESTS)
+    assert [r[0] for r in fr.apply_cutoff_changes(current, both).collect()] == [t("04:00")]
+
+
+def test_normalize_dataframe_columns(spark):
+    from runledger.operators.catalog import normalize_columns
+    df = spark.createDataFrame([(1, 2, 3, 4)], "`Object Id` int, `A b` int, a_b int, `2024 Sales` int")
+    assert normalize_columns(df).columns == ["object_id", "a_b", "a_b_2", "c_2024_sales"]
+
+
+def test_picker_keeps_unregistered_items(spark):
+    from runledger.operators.catalog import picker_items
+    catalog = spark.createDataFrame(
+        [("1", "Sales", "SemanticModel", "w", "W", "Sales - SemanticModel - W"),
+         ("2", "Orders", "Notebook", "w", "W", "Orders - Notebook - W"),
+         ("3", "Staging Orders", "Notebook", "w", "W", "Staging Orders - Notebook - W"),
+         ("4", "Dash", "Report", "w", "W", "Dash - Report - W")], schemas.CATALOG)
+    defs = defs_df(spark, [("sales - semanticmodel - w", 1)])
+    assert names(picker_items(catalog, defs), "object_id") == ["2"]
