@@ -117,32 +117,45 @@ def job_overview(defs: DataFrame, edges: DataFrame) -> DataFrame:
 
 # ---- reachability -------------------------------------------------------------
 
-def reachable_pairs(arcs: DataFrame, sources: DataFrame | None = None,
-                    max_steps: int | None = None) -> DataFrame:
-    """``(src, dst, distance)`` for every node ``dst`` reachable from ``src`` in
-    one or more steps, with the fewest steps. ``sources`` (column ``src``)
-    restricts the starting nodes. A node on a cycle reaches itself.
+def walk(start: DataFrame, arcs: DataFrame, max_steps: int | None = None) -> DataFrame:
+    """Extend ``(src, dst, distance)`` start pairs along ``(src, dst)`` arcs.
+
+    Breadth-first and semi-naive: each level joins only the pairs found in the
+    previous level and keeps those not seen before, so every pair appears once,
+    at its smallest distance. ``src`` may be any column type (a name, a struct).
     """
-    start = arcs if sources is None else arcs.join(sources.select("src").distinct(), "src",
-                                                   "left_semi")
-    frontier = materialize(start.select("src", "dst", F.lit(1).alias("distance")))
+    frontier = materialize(start.select("src", "dst", "distance").distinct())
     levels = [frontier]
-    step = 1
-    next_arcs = arcs.withColumnRenamed("src", "mid").withColumnRenamed("dst", "next")
-    while max_steps is None or step < max_steps:
+    steps = 0
+    next_arcs = arcs.select(F.col("src").alias("mid"), F.col("dst").alias("next"))
+    while max_steps is None or steps < max_steps:
         known = _union_all([lv.select("src", "dst") for lv in levels])
-        grown = (frontier.select("src", F.col("dst").alias("mid"))
+        grown = (frontier.select("src", F.col("dst").alias("mid"), "distance")
                  .join(next_arcs, "mid")
-                 .select("src", F.col("next").alias("dst")).distinct()
+                 .select("src", F.col("next").alias("dst"), (F.col("distance") + 1)
+                         .alias("distance"))
+                 .distinct()
                  .join(known, ["src", "dst"], "left_anti"))
-        step += 1
-        frontier = materialize(grown.withColumn("distance", F.lit(step)))
+        frontier = materialize(grown)
+        steps += 1
         if frontier.isEmpty():
             break
         levels.append(frontier)
     return _union_all(levels)
 
 
+def reachable_pairs(arcs: DataFrame, sources: DataFrame | None = None,
+                    max_steps: int | None = None) -> DataFrame:
+    """``(src, dst, distance)`` for every node ``dst`` reachable from ``src`` in
+    one or more steps, with the fewest steps. ``sources`` (column ``src``)
+    restricts the starting nodes. A node on a cycle reaches itself.
+    """
+    start = arcs if sources is None else arcs.join(sources.select("src").distinct(), "src",
+                                                   "left_semi")
+    steps = None if max_steps is None else max_steps - 1
+    return walk(start.withColumn("distance", F.lit(1)), arcs, steps)
+
+
 def downstream_counts(defs: DataFrame, edges: DataFrame) -> DataFrame:
     """Per definition: distinct direct dependents and all names reachable downstream
     (defined or not, excluding the job itself even on a cycle)."""
