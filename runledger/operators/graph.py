@@ -12,7 +12,7 @@ instead of the whole walk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import key
@@ -32,6 +32,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` that also returns the row count, observed while writing
+    (no second job to test for emptiness)."""
+    work_dir(df.sparkSession)
+    seen = Observation()
+    written = df.observe(seen, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    return written, int(seen.get["rows"])
+
+
 def _union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
@@ -117,31 +126,34 @@ def job_overview(defs: DataFrame, edges: DataFrame) -> DataFrame:
 
 # ---- reachability -------------------------------------------------------------
 
-def walk(start: DataFrame, arcs: DataFrame, max_steps: int | None = None) -> DataFrame:
-    """Extend ``(src, dst, distance)`` start pairs along ``(src, dst)`` arcs.
+def walk(start: DataFrame, arcs: DataFrame, max_steps: int | None = None,
+         start_distance: int = 1) -> DataFrame:
+    """Extend ``(src, dst)`` start pairs along ``(src, dst)`` arcs; returns
+    ``(src, dst, distance)`` with the start pairs at ``start_distance``.
 
     Breadth-first and semi-naive: each level joins only the pairs found in the
     previous level and keeps those not seen before, so every pair appears once,
     at its smallest distance. ``src`` may be any column type (a name, a struct).
+    The distance is constant within a level, so pairs are de-duplicated on
+    ``(src, dst)`` alone and that partitioning also serves the anti-join.
     """
-    frontier = materialize(start.select("src", "dst", "distance").distinct())
-    levels = [frontier]
+    frontier, _ = materialize_counted(start.select("src", "dst").distinct())
+    levels = [(frontier, start_distance)]
     steps = 0
     next_arcs = arcs.select(F.col("src").alias("mid"), F.col("dst").alias("next"))
     while max_steps is None or steps < max_steps:
-        known = _union_all([lv.select("src", "dst") for lv in levels])
-        grown = (frontier.select("src", F.col("dst").alias("mid"), "distance")
+        known = _union_all([lv.select("src", "dst") for lv, _ in levels])
+        grown = (frontier.select("src", F.col("dst").alias("mid"))
                  .join(next_arcs, "mid")
-                 .select("src", F.col("next").alias("dst"), (F.col("distance") + 1)
-                         .alias("distance"))
+                 .select("src", F.col("next").alias("dst"))
                  .distinct()
                  .join(known, ["src", "dst"], "left_anti"))
-        frontier = materialize(grown)
+        frontier, found = materialize_counted(grown)
         steps += 1
-        if frontier.isEmpty():
+        if found == 0:
             break
-        levels.append(frontier)
-    return _union_all(levels)
+        levels.append((frontier, start_distance + steps))
+    return _union_all([lv.withColumn("distance", F.lit(d)) for lv, d in levels])
 
 
 def reachable_pairs(arcs: DataFrame, sources: DataFrame | None = None,
@@ -153,7 +165,7 @@ def reachable_pairs(arcs: DataFrame, sources: DataFrame | None = None,
     start = arcs if sources is None else arcs.join(sources.select("src").distinct(), "src",
                                                    "left_semi")
     steps = None if max_steps is None else max_steps - 1
-    return walk(start.withColumn("distance", F.lit(1)), arcs, steps)
+    return walk(start, arcs, steps, start_distance=1)
 
 
 def downstream_counts(defs: DataFrame, edges: DataFrame) -> DataFrame:
@@ -188,8 +200,7 @@ def upstream_blockers(pending: DataFrame, edges: DataFrame, completed_keys: Data
 def cycle_core(arcs: DataFrame) -> DataFrame:
     """Arcs left after repeatedly removing nodes without an incoming or an
     outgoing arc. Every cycle survives; acyclic chains peel away."""
-    current = materialize(arcs)
-    size = current.count()
+    current, size = materialize_counted(arcs)
     while True:
         has_in = current.select(F.col("dst").alias("node")).distinct()
         has_out = current.select(F.col("src").alias("node")).distinct()
@@ -197,8 +208,7 @@ def cycle_core(arcs: DataFrame) -> DataFrame:
         trimmed = (current.join(alive.withColumnRenamed("node", "src"), "src", "left_semi")
                    .join(alive.withColumnRenamed("node", "dst"), "dst", "left_semi")
                    .select("src", "dst"))
-        trimmed = materialize(trimmed)
-        new_size = trimmed.count()
+        trimmed, new_size = materialize_counted(trimmed)
         if new_size == size:
             return trimmed
         current, size = trimmed, new_size
@@ -255,8 +265,8 @@ def dependency_tree(defs: DataFrame, edges: DataFrame, max_depth: int = 100) ->
                  .select(F.concat("keys", F.array("next")).alias("keys"),
                          F.concat("names", F.array("next_name")).alias("names"),
                          F.col("next").alias("last"), F.lit(level + 1).alias("level")))
-        grown = materialize(grown)
-        if grown.isEmpty():
+        grown, found = materialize_counted(grown)
+        if found == 0:
             break
         level += 1
         if level > max_depth:

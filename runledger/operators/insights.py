@@ -28,9 +28,8 @@ def datasource_impact(sources: DataFrame, edges: DataFrame) -> DataFrame:
                            & (F.col("datasource_type").isNotNull()
                               | F.col("datasource_connection").isNotNull()))
              .select(F.struct("datasource_type", "datasource_connection").alias("src"),
-                     key("job_name").alias("dst"), F.lit(0).alias("distance"))
-             .distinct())
-    reached = walk(reads, downward_arcs(edges))
+                     key("job_name").alias("dst")))
+    reached = walk(reads, downward_arcs(edges), start_distance=0)
     counts = reached.groupBy("src").agg(
         F.count_if(F.col("distance") == 0).alias("direct_jobs"),
         F.count(F.lit(1)).alias("impacted_jobs"))
