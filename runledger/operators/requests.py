@@ -9,10 +9,11 @@ of accepted rows, so a replay of the batch reproduces all of them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import is_blank, key, utrim
+from runledger.functions.ranking import global_rank
 from runledger.functions.timecols import round_half_up_seconds
 from runledger.operators.reports import pivot_config
 
@@ -202,6 +203,11 @@ def delete_restore_decisions(defs: DataFrame, requests: DataFrame) -> DataFrame:
     restore of an active job. The state a request sees is its job's state
     after the previous valid request of the same job: a delete always leaves
     the job deleted and a restore always leaves it active, accepted or not.
+
+    The previous request is found without a per-job window: valid requests
+    are ranked 1..n over (job, seq) with a distributed ranking and each row is
+    joined to rank - 1, an equi-join on a unique integer that spreads evenly
+    however many requests one job has.
     """
     req = (_action(requests, "delete", "restore")
            .select("seq", "logged_at", "action", utrim("job_name").alias("job_name"),
@@ -212,21 +218,28 @@ def delete_restore_decisions(defs: DataFrame, requests: DataFrame) -> DataFrame:
     j = req.join(known, "_k", "left")
     blank_name = is_blank("job_name")
     blank_by = is_blank("modified_by")
-    valid = ~blank_name & ~blank_by & F.coalesce(F.col("_known"), F.lit(False))
-    by_job = Window.partitionBy("_k", "_valid").orderBy("seq")
-    prev = F.lag("action").over(by_job)
+    is_known = F.coalesce(F.col("_known"), F.lit(False))
+    valid = j.where(~blank_name & ~blank_by & is_known)
+    invalid = j.where(~(~blank_name & ~blank_by & is_known))
+    ranked = global_rank(valid, [F.col("_k").asc(), F.col("seq").asc()], "_r")
+    previous = ranked.select((F.col("_r") + 1).alias("_r"), F.col("_k").alias("_pk"),
+                             F.col("action").alias("_pa"))
+    prev = F.when(F.col("_pk") == F.col("_k"), F.col("_pa"))
     was_deleted = (F.when(prev == "delete", F.lit(True)).when(prev == "restore", F.lit(False))
                    .otherwise(F.col("_d0").isNotNull()))
-    decided = j.withColumn("_valid", valid).withColumn("_was_deleted", was_deleted)
-    reason = (F.when(blank_name, F.lit("blank job_name"))
-              .when(blank_by, F.lit("blank modified_by"))
-              .when(~F.coalesce(F.col("_known"), F.lit(False)), F.lit("unknown job"))
-              .when((F.col("action") == "delete") & F.col("_was_deleted"),
-                    F.lit("job already deleted"))
-              .when((F.col("action") == "restore") & ~F.col("_was_deleted"),
-                    F.lit("job not deleted")))
-    return decided.select("seq", "logged_at", "action", "job_name", "modified_by", "_k",
-                          reason.alias("reject_reason"))
+    state_reason = (F.when((F.col("action") == "delete") & was_deleted,
+                           F.lit("job already deleted"))
+                    .when((F.col("action") == "restore") & ~was_deleted,
+                          F.lit("job not deleted")))
+    decided = ranked.join(previous, "_r", "left").select(
+        "seq", "logged_at", "action", "job_name", "modified_by", "_k",
+        state_reason.alias("reject_reason"))
+    rejected = invalid.select(
+        "seq", "logged_at", "action", "job_name", "modified_by", "_k",
+        F.when(blank_name, F.lit("blank job_name"))
+        .when(blank_by, F.lit("blank modified_by"))
+        .otherwise(F.lit("unknown job")).alias("reject_reason"))
+    return decided.unionByName(rejected)
 
 
 def apply_delete_restore(defs: DataFrame, decisions: DataFrame) -> DataFrame:

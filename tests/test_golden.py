@@ -350,3 +350,27 @@ def test_picker_keeps_unregistered_items(spark):
          ("4", "Dash", "Report", "w", "W", "Dash - Report - W")], schemas.CATALOG)
     defs = defs_df(spark, [("sales - semanticmodel - w", 1)])
     assert names(picker_items(catalog, defs), "object_id") == ["2"]
+
+
+def test_delete_restore_with_one_hot_job(spark):
+    import random
+
+    from tests import sequential as seq_ref
+    rng = random.Random(7)
+    defs = defs_df(spark, [("HOT", 1), ("cold", 2)])
+    defs_rows = [{"job_name": n, "workspace_id": "w1", "workspace_name": "ws",
+                  "object_type": "SemanticModel", "object_id": f"id-{n}", "object_name": n,
+                  "priority": p, "deleted": None, "last_modified_by": None,
+                  "last_modified_on": None} for n, p in (("HOT", 1), ("cold", 2))]
+    reqs = []
+    for i in range(400):
+        job = "hot " if rng.random() < 0.8 else "Cold"
+        reqs.append((i, t("01:00") + dt.timedelta(seconds=i), rng.choice(["delete", "restore"]),
+                     job, *[None] * 11, None, "me"))
+    df = spark.createDataFrame(reqs, schemas.CONTROL_REQUESTS).repartition(7)
+    decisions = rq.delete_restore_decisions(defs, df)
+    expected, rejected = seq_ref.delete_restore(defs_rows, [r.asDict() for r in df.collect()])
+    got_rejected = sorted(r["seq"] for r in decisions.where("reject_reason IS NOT NULL").collect())
+    assert got_rejected == sorted(rejected)
+    got = sorted(tuple(r) for r in rq.apply_delete_restore(defs, decisions).collect())
+    assert got == sorted(expected)
