@@ -366,7 +366,7 @@ def test_delete_restore_with_one_hot_job(spark):
     for i in range(400):
         job = "hot " if rng.random() < 0.8 else "Cold"
         reqs.append((i, t("01:00") + dt.timedelta(seconds=i), rng.choice(["delete", "restore"]),
-                     job, *[None] * 11, None, "me"))
+                     job, *[None] * 10, None, "me"))
     df = spark.createDataFrame(reqs, schemas.CONTROL_REQUESTS).repartition(7)
     decisions = rq.delete_restore_decisions(defs, df)
     expected, rejected = seq_ref.delete_restore(defs_rows, [r.asDict() for r in df.collect()])
