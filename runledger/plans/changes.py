@@ -18,7 +18,7 @@ from runledger.operators import merges as m
 from runledger.operators import requests as rq
 from runledger.operators.graph import materialize
 from runledger.session import run_dir
-from runledger.sources.sinks import batch_path, read_back, write_table
+from runledger.sources.sinks import read_back, write_batch_output
 from runledger.sources.tables import TableSet
 
 
@@ -27,10 +27,10 @@ from runledger.sources.tables import TableSet
 def observation_batch(spark: SparkSession, executions: DataFrame, jobs: DataFrame,
                       observations: DataFrame, out_root: str, batch_id) -> dict:
     """Write the next run history and latest state for one batch of observations."""
-    ex_path = write_table(m.register_observations(executions, observations),
-                          batch_path(out_root, "executions", batch_id))
-    jobs_path = write_table(m.merge_job_status(jobs, observations),
-                            batch_path(out_root, "jobs", batch_id))
+    ex_path = write_batch_output(m.register_observations(executions, observations),
+                                 out_root, "executions", batch_id)
+    jobs_path = write_batch_output(m.merge_job_status(jobs, observations),
+                                   out_root, "jobs", batch_id)
     return {"executions": read_back(spark, ex_path, schemas.EXECUTIONS),
             "jobs": read_back(spark, jobs_path, schemas.JOBS)}
 
@@ -52,10 +52,10 @@ def merge_job_status(spark: SparkSession, base_dir: str) -> DataFrame:
 def lifecycle_batch(spark: SparkSession, executions: DataFrame, jobs: DataFrame,
                     events: DataFrame, out_root: str, batch_id) -> dict:
     """Write the next run history and latest state for one batch of pipeline events."""
-    ex_path = write_table(m.lifecycle_logging(executions, events),
-                          batch_path(out_root, "executions", batch_id))
-    jobs_path = write_table(m.job_status_from_events(jobs, events),
-                            batch_path(out_root, "jobs", batch_id))
+    ex_path = write_batch_output(m.lifecycle_logging(executions, events),
+                                 out_root, "executions", batch_id)
+    jobs_path = write_batch_output(m.job_status_from_events(jobs, events),
+                                   out_root, "jobs", batch_id)
     return {"executions": read_back(spark, ex_path, schemas.EXECUTIONS),
             "jobs": read_back(spark, jobs_path, schemas.JOBS)}
 
@@ -80,14 +80,14 @@ def definition_batch(spark: SparkSession, defs: DataFrame, edges: DataFrame, job
     same accepted rows: definitions, rejects, precedence edges, state tags."""
     accepted = materialize(rq.accepted_definition_requests(requests))
     paths = {
-        "refresh_jobs": write_table(rq.apply_definition_requests(defs, accepted),
-                                    batch_path(out_root, "refresh_jobs", batch_id)),
-        "rejects": write_table(rq.definition_request_rejects(requests),
-                               batch_path(out_root, "rejects", batch_id)),
-        "refresh_job_precedence": write_table(rq.replace_precedents(edges, accepted),
-                                              batch_path(out_root, "refresh_job_precedence",
-                                                         batch_id)),
-        "jobs": write_table(rq.tag_jobs(jobs, accepted), batch_path(out_root, "jobs", batch_id)),
+        "refresh_jobs": write_batch_output(rq.apply_definition_requests(defs, accepted),
+                                           out_root, "refresh_jobs", batch_id),
+        "rejects": write_batch_output(rq.definition_request_rejects(requests),
+                                      out_root, "rejects", batch_id),
+        "refresh_job_precedence": write_batch_output(rq.replace_precedents(edges, accepted),
+                                                     out_root, "refresh_job_precedence",
+                                                     batch_id),
+        "jobs": write_batch_output(rq.tag_jobs(jobs, accepted), out_root, "jobs", batch_id),
     }
     return {name: read_back(spark, path) for name, path in paths.items()}
 
@@ -133,9 +133,9 @@ def delete_restore_batch(spark: SparkSession, defs: DataFrame, requests: DataFra
     rejects = decisions.where("reject_reason IS NOT NULL").select(
         "seq", "action", "job_name", "reject_reason")
     paths = {
-        "rejects": write_table(rejects, batch_path(out_root, "rejects", batch_id)),
-        "refresh_jobs": write_table(rq.apply_delete_restore(defs, decisions),
-                                    batch_path(out_root, "refresh_jobs", batch_id)),
+        "rejects": write_batch_output(rejects, out_root, "rejects", batch_id),
+        "refresh_jobs": write_batch_output(rq.apply_delete_restore(defs, decisions),
+                                           out_root, "refresh_jobs", batch_id),
     }
     return {name: read_back(spark, path) for name, path in paths.items()}
 

@@ -21,8 +21,8 @@ from runledger.operators.graph import materialize
 from runledger.plans.cycle import AS_OF, THROTTLE_LIMIT
 from runledger.session import run_dir
 from runledger.sources import payloads
-from runledger.sources.sinks import (append_rows, batch_path, read_back, write_snapshot,
-                                     write_table)
+from runledger.sources.sinks import (append_rows, read_back, read_snapshot,
+                                     write_batch_output, write_snapshot, write_table)
 from runledger.sources.tables import TableSet
 
 
@@ -40,12 +40,14 @@ def workspace_list(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.workspace_list(cat.listing_rows(TableSet(spark, base_dir).landed_payloads))
 
 
-def load_catalog(spark: SparkSession, payload_table: DataFrame, snapshot_path: str) -> DataFrame:
-    """Build the catalog from landed pages and overwrite the snapshot at
-    ``snapshot_path``; an empty harvest leaves the previous snapshot alone."""
+def load_catalog(spark: SparkSession, payload_table: DataFrame, snapshot_root: str
+                 ) -> DataFrame | None:
+    """Build the catalog from landed pages and publish it as the next version of
+    the snapshot at ``snapshot_root``; an empty harvest publishes nothing, so
+    the previous version stays current. Returns the current catalog."""
     built = cat.build_catalog(cat.listing_rows(payload_table))
-    write_snapshot(built, snapshot_path, keep_previous_if_empty=True)
-    return read_back(spark, snapshot_path, schemas.CATALOG)
+    write_snapshot(built, snapshot_root, keep_previous_if_empty=True)
+    return read_snapshot(spark, snapshot_root, schemas.CATALOG)
 
 
 def catalog_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,13 +91,15 @@ def scan_usages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_lineage(spark: SparkSession, payload_table: DataFrame, catalog: DataFrame,
-                 table_path: str) -> DataFrame:
-    """Flatten scans into the lineage table and overwrite it (typed when empty)."""
+                 snapshot_root: str) -> DataFrame:
+    """Flatten scans into the lineage table and publish it as the next version
+    of the snapshot at ``snapshot_root`` (a typed, empty version when no usage
+    is found)."""
     scans = lin.scans(payload_table)
     described = lin.datasource_descriptions(lin.datasource_instances(scans))
     rows = lin.lineage(lin.scan_usages(scans), described, catalog)
-    write_snapshot(rows, table_path)
-    return read_back(spark, table_path, schemas.JOB_SOURCES)
+    write_snapshot(rows, snapshot_root)
+    return read_snapshot(spark, snapshot_root, schemas.JOB_SOURCES)
 
 
 def lineage_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,12 +108,16 @@ def lineage_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_lineage(spark, t.landed_payloads, catalog, f"{run_dir(spark, 'lineage')}/sources")
 
 
+def reload_sources_copy(spark: SparkSession, sources: DataFrame, copy_root: str) -> DataFrame:
+    """Truncate-and-copy: the next version of the database copy holds exactly the
+    source rows, columns mapped by name and cut to the declared lengths."""
+    write_snapshot(lin.fit_source_lengths(sources), copy_root)
+    return read_snapshot(spark, copy_root, schemas.JOB_SOURCES)
+
+
 def reload_job_sources(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Truncate-and-copy the lineage table into the database copy's shape."""
-    path = f"{run_dir(spark, 'sources-copy')}/refresh_job_sources"
-    write_table(lin.fit_source_lengths(TableSet(spark, base_dir).refresh_job_sources), path,
-                mode="overwrite")
-    return read_back(spark, path, schemas.JOB_SOURCES)
+    return reload_sources_copy(spark, TableSet(spark, base_dir).refresh_job_sources,
+                               f"{run_dir(spark, 'sources-copy')}/refresh_job_sources")
 
 
 def normalize_column_names(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,9 +162,9 @@ def run_wave(spark: SparkSession, tables: TableSet, out_root: str, batch_id, now
     """
     runs = obs.latest_runs(tables.history_responses, keep_body=True)
     feed = obs.as_observations(runs)
-    ex_path = write_table(m.register_observations(tables.executions, feed),
-                          batch_path(out_root, "executions", batch_id))
-    write_table(m.merge_job_status(tables.jobs, feed), batch_path(out_root, "jobs", batch_id))
+    ex_path = write_batch_output(m.register_observations(tables.executions, feed),
+                                 out_root, "executions", batch_id)
+    write_batch_output(m.merge_job_status(tables.jobs, feed), out_root, "jobs", batch_id)
     executions = read_back(spark, ex_path, schemas.EXECUTIONS)
     cutoff = fr.cutoff_instant(fr.current_cutoff(tables.control_requests, now))
     if log_path is not None:

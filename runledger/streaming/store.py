@@ -8,6 +8,7 @@ sink is idempotent; readers take the highest committed version.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -39,7 +40,7 @@ class VersionedStore:
         """Highest committed batch id, or None before the first commit."""
         try:
             commits = self.spark.read.schema(_COMMITS).parquet(f"{self.root}/_commits")
-        except Exception:
+        except AnalysisException:
             return None
         top = commits.agg({"batch_id": "max"}).first()[0]
         return None if top is None else int(top)
