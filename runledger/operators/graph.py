@@ -290,14 +290,14 @@ def tree_members(defs: DataFrame, edges: DataFrame) -> DataFrame:
 
     A definition reachable from a root by any walk is also reachable by a
     path without repeats, so node reachability decides membership without
-    enumerating paths.
+    enumerating paths. The walk tracks reached nodes only (one constant
+    source), not (root, node) pairs.
     """
     d = defs.withColumn("_k", key("job_name"))
     arcs = _definition_arcs(d, edges).select(F.col("prev").alias("src"),
                                              F.col("next").alias("dst"))
-    roots = tree_roots(d, edges).select(F.col("_k").alias("src"))
-    below = reachable_pairs(arcs, roots).select(F.col("dst").alias("_k"))
-    return roots.select(F.col("src").alias("_k")).unionByName(below).distinct()
+    roots = tree_roots(d, edges).select(F.lit(True).alias("src"), F.col("_k").alias("dst"))
+    return walk(roots, arcs, start_distance=0).select(F.col("dst").alias("_k"))
 
 
 def unreachable_jobs(defs: DataFrame, edges: DataFrame, cycles: DataFrame) -> DataFrame:
