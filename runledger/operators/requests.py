@@ -91,7 +91,7 @@ def accepted_definition_requests(requests: DataFrame) -> DataFrame:
         "seq", "logged_at", "update_priority", "precedent_job_names",
         utrim("job_name").alias("job_name"),
         *[utrim(f).alias(f) for f in DEFINITION_FIELDS],
-        utrim("priority").cast("int").alias("priority"),
+        utrim("priority").try_cast("int").alias("priority"),
         utrim("modified_by").alias("last_modified_by"),
         round_half_up_seconds("logged_at").alias("last_modified_on"),
     ).withColumn("_k", key("job_name"))
