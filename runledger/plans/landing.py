@@ -160,7 +160,9 @@ def run_wave(spark: SparkSession, tables: TableSet, out_root: str, batch_id, now
 
     Audit rows for the responses are appended to ``log_path`` when given.
     """
-    runs = obs.latest_runs(tables.history_responses, keep_body=True)
+    # Bodies are parsed once; the history merge, the state merge and the
+    # audit rows all read the written result.
+    runs = materialize(obs.latest_runs(tables.history_responses, keep_body=True))
     feed = obs.as_observations(runs)
     ex_path = write_batch_output(m.register_observations(tables.executions, feed),
                                  out_root, "executions", batch_id)
