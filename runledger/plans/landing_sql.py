@@ -22,3 +22,104 @@ WITH judged AS (
 )
 SELECT * FROM reasons WHERE reason IS NOT NULL
 """
+
+
+def _present(path: str) -> str:
+    return f"(json_type(j, '{path}') IS NOT NULL AND json_type(j, '{path}') <> 'NULL')"
+
+
+# Elements of readable workspace and item pages; the first present list key wins.
+_LISTING = f"""
+WITH pages AS (
+  SELECT payload_id, kind, landed_at, workspace_id AS row_ws, CAST(body AS JSON) AS j
+  FROM landed_payloads
+  WHERE kind IN ('workspaces', 'items') AND json_valid(body) AND json_type(body) = 'OBJECT'
+), lists AS (
+  SELECT payload_id, kind, landed_at, row_ws,
+         CASE WHEN kind = 'workspaces' THEN
+                CASE WHEN {_present('$.workspaces')} THEN j->'workspaces'
+                     WHEN {_present('$.value')} THEN j->'value' END
+              ELSE
+                CASE WHEN {_present('$.itemEntities')} THEN j->'itemEntities'
+                     WHEN {_present('$.value')} THEN j->'value' END
+         END AS lst
+  FROM pages
+), elems AS (
+  SELECT payload_id, kind, landed_at, row_ws,
+         unnest(json_extract(lst, '$[*]')) AS e,
+         generate_subscripts(json_extract(lst, '$[*]'), 1) - 1 AS pos
+  FROM lists WHERE lst IS NOT NULL
+)
+SELECT payload_id, kind, CAST(pos AS INTEGER) AS position, e->>'id' AS id,
+       COALESCE(e->>'name', e->>'displayName') AS name, e->>'type' AS type,
+       COALESCE(e->>'workspaceId', row_ws) AS workspace_id, landed_at
+FROM elems
+"""
+
+LISTING_ELEMENTS = f"""
+SELECT payload_id, kind, position, id, name, type, workspace_id FROM ({_LISTING})
+"""
+
+WORKSPACE_LIST = f"""
+SELECT id AS workspace_id, name AS workspace_name, type
+FROM ({_LISTING})
+WHERE kind = 'workspaces' AND id IS NOT NULL AND (type IS NULL OR type <> 'Personal')
+QUALIFY row_number() OVER (PARTITION BY id
+                           ORDER BY landed_at DESC, payload_id DESC, position DESC) = 1
+"""
+
+CATALOG_LOAD = f"""
+WITH ws AS ({WORKSPACE_LIST}),
+items AS (
+  SELECT * FROM ({_LISTING})
+  WHERE kind = 'items' AND id IS NOT NULL AND (type IS NULL OR type <> 'App')
+    AND workspace_id IN (SELECT workspace_id FROM ws)
+  QUALIFY row_number() OVER (PARTITION BY id
+                             ORDER BY landed_at DESC, payload_id DESC, position DESC) = 1
+)
+SELECT i.id AS object_id, i.name AS display_name, i.type, i.workspace_id, w.workspace_name,
+       concat_ws(' - ', i.name, i.type, w.workspace_name) AS job_name
+FROM items i JOIN ws w ON w.workspace_id = i.workspace_id
+"""
+
+ITEMS_BY_TYPE = f"""
+SELECT type, count(*) AS item_count FROM ({CATALOG_LOAD}) GROUP BY type
+"""
+
+CANDIDATE_ITEMS = f"""
+SELECT * FROM ({CATALOG_LOAD})
+WHERE type IN ('Dataflow', 'DataPipeline', 'Notebook', 'SemanticModel')
+  AND (display_name IS NULL OR NOT contains(lower(display_name), 'staging'))
+"""
+
+REGISTERED_ITEMS = f"""
+SELECT object_id, job_name,
+       CAST(CASE WHEN lower(job_name) IN (SELECT lower(job_name) FROM refresh_jobs) THEN 1
+                 ELSE 0 END AS INTEGER) AS is_in_refresh_jobs
+FROM ({CATALOG_LOAD})
+"""
+
+RESOLVE_ITEM_NAMES = f"""
+WITH le AS ({_LISTING}),
+ws AS (
+  SELECT name, id FROM le WHERE kind = 'workspaces'
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY payload_id, position) = 1
+), it AS (
+  SELECT workspace_id, name, type, id FROM le WHERE kind = 'items'
+  QUALIFY row_number() OVER (PARTITION BY workspace_id, name, type
+                             ORDER BY payload_id, position) = 1
+), r AS (
+  SELECT d.job_name, d.workspace_id, d.object_id, w.id AS resolved_workspace_id,
+         i.id AS resolved_object_id
+  FROM refresh_jobs d
+  LEFT JOIN ws w ON w.name = d.workspace_name
+  LEFT JOIN it i ON i.workspace_id = w.id AND i.name = d.object_name AND i.type = d.object_type
+)
+SELECT job_name, resolved_workspace_id, resolved_object_id,
+       CASE WHEN resolved_workspace_id IS NULL THEN 'workspace not found'
+            WHEN resolved_object_id IS NULL THEN 'item not found' END AS reject_reason,
+       COALESCE(resolved_workspace_id IS NOT NULL AND resolved_object_id IS NOT NULL
+                AND resolved_workspace_id = workspace_id AND resolved_object_id = object_id,
+                FALSE) AS ids_match
+FROM r
+"""
