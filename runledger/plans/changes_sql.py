@@ -252,3 +252,69 @@ SELECT seq, job_name,
        reject_reason
 FROM judged
 """
+
+DELETE_RESTORE_REQUESTS = f"""
+WITH r AS (
+  SELECT seq, logged_at, action, {_trim('job_name')} AS tj, {_trim('modified_by')} AS tb
+  FROM control_requests WHERE action IN ('delete', 'restore')
+), v AS (
+  SELECT r.*, d.deleted AS d0 FROM r JOIN refresh_jobs d ON lower(d.job_name) = lower(r.tj)
+  WHERE r.tj IS NOT NULL AND r.tj <> '' AND r.tb IS NOT NULL AND r.tb <> ''
+), s AS (
+  SELECT *, CASE WHEN lag(action) OVER (PARTITION BY lower(tj) ORDER BY seq) IS NULL
+                 THEN d0 IS NOT NULL
+                 ELSE lag(action) OVER (PARTITION BY lower(tj) ORDER BY seq) = 'delete'
+            END AS was_deleted
+  FROM v
+), acc AS (
+  SELECT * FROM s
+  WHERE (action = 'delete' AND NOT was_deleted) OR (action = 'restore' AND was_deleted)
+  QUALIFY row_number() OVER (PARTITION BY lower(tj) ORDER BY seq DESC) = 1
+)
+SELECT d.job_name, d.workspace_id, d.workspace_name, d.object_type, d.object_id,
+       d.object_name, d.priority,
+       CASE WHEN a.seq IS NULL THEN d.deleted
+            WHEN a.action = 'delete' THEN CAST(a.logged_at AS DATE) END AS deleted,
+       CASE WHEN a.seq IS NULL THEN d.last_modified_by ELSE a.tb END AS last_modified_by,
+       CASE WHEN a.seq IS NULL THEN d.last_modified_on
+            WHEN a.action = 'delete' THEN a.logged_at
+            ELSE date_trunc('second', a.logged_at + INTERVAL 500 MILLISECOND) END
+         AS last_modified_on
+FROM refresh_jobs d LEFT JOIN acc a ON lower(a.tj) = lower(d.job_name)
+"""
+
+EDIT_PRECEDENTS = """
+WITH r AS (SELECT * FROM control_requests WHERE action = 'edit_precedents'),
+cur AS (
+  SELECT lower(job_name) AS k, list(precedent_job_name ORDER BY precedent_job_name) AS names
+  FROM refresh_job_precedence GROUP BY 1
+), j AS (
+  SELECT r.seq, r.job_name, r.precedent_mode,
+         COALESCE(c.names, CAST([] AS VARCHAR[])) AS cur,
+         list_filter(COALESCE(r.selected_precedents, CAST([] AS VARCHAR[])),
+                     lambda x: x IS NOT NULL) AS sel
+  FROM r LEFT JOIN cur c ON c.k = lower(r.job_name)
+), combined AS (
+  SELECT seq, job_name, precedent_mode,
+         CASE precedent_mode
+           WHEN 'No Change' THEN cur
+           WHEN 'Append' THEN list_concat(cur, sel)
+           WHEN 'Remove' THEN list_filter(cur, lambda x: NOT list_contains(
+                                list_transform(sel, lambda y: lower(y)), lower(x)))
+           WHEN 'Replace' THEN sel
+           WHEN 'Clear' THEN CAST([] AS VARCHAR[])
+         END AS lst
+  FROM j
+), items AS (
+  SELECT seq, unnest(lst) AS name, generate_subscripts(lst, 1) AS ord
+  FROM combined WHERE lst IS NOT NULL
+), firsts AS (
+  SELECT * FROM items
+  QUALIFY row_number() OVER (PARTITION BY seq, lower(name) ORDER BY ord) = 1
+), agg AS (
+  SELECT seq, string_agg(name, '|' ORDER BY lower(name), name) AS s FROM firsts GROUP BY seq
+)
+SELECT c.seq, c.job_name, c.precedent_mode,
+       CASE WHEN c.lst IS NULL THEN NULL ELSE COALESCE(a.s, '') END AS new_precedents
+FROM combined c LEFT JOIN agg a ON a.seq = c.seq
+"""

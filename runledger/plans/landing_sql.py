@@ -123,3 +123,89 @@ SELECT job_name, resolved_workspace_id, resolved_object_id,
                 FALSE) AS ids_match
 FROM r
 """
+
+_COLLECTIONS = (("datasets", 1, "SemanticModel"), ("dataflows", 2, "Dataflow"),
+                ("Dataflow", 3, "Dataflow"))
+_ARTIFACTS = "\n  UNION ALL\n".join(
+    f"  SELECT payload_id, wpos, wname, {rank} AS coll, '{otype}' AS otype,\n"
+    f"         unnest(json_extract(w, '$.{name}[*]')) AS a,\n"
+    f"         generate_subscripts(json_extract(w, '$.{name}[*]'), 1) AS apos FROM ws"
+    for name, rank, otype in _COLLECTIONS)
+_USAGES = "\n  UNION ALL\n".join(
+    f"  SELECT payload_id, wpos, wname, coll, otype, apos, oid, oname, {rank} AS lst,\n"
+    f"         unnest(json_extract(a, '$.{name}[*]')) AS u,\n"
+    f"         generate_subscripts(json_extract(a, '$.{name}[*]'), 1) AS upos FROM named"
+    for name, rank in (("datasourceUsages", 1), ("misconfiguredDatasourceUsages", 2)))
+
+SCAN_USAGES = f"""
+WITH scans AS (
+  SELECT payload_id, CAST(body AS JSON) AS j FROM landed_payloads
+  WHERE kind = 'scan' AND json_valid(body) AND json_type(body) = 'OBJECT'
+), ws AS (
+  SELECT payload_id, w, w->>'name' AS wname, wpos FROM (
+    SELECT payload_id, unnest(json_extract(j, '$.workspaces[*]')) AS w,
+           generate_subscripts(json_extract(j, '$.workspaces[*]'), 1) AS wpos FROM scans)
+), arts AS (
+{_ARTIFACTS}
+), named AS (
+  SELECT *, COALESCE(NULLIF(a->>'objectId', ''), NULLIF(a->>'id', '')) AS oid,
+         a->>'name' AS oname
+  FROM arts
+  WHERE COALESCE(NULLIF(a->>'objectId', ''), NULLIF(a->>'id', '')) IS NOT NULL
+    AND NULLIF(a->>'name', '') IS NOT NULL
+), uses AS (
+{_USAGES}
+)
+SELECT payload_id,
+       CAST(row_number() OVER (PARTITION BY payload_id ORDER BY wpos, coll, apos, lst, upos) - 1
+            AS INTEGER) AS ordinal,
+       wname AS workspace_name, otype AS object_type, oid AS object_id, oname AS object_name,
+       u->>'datasourceInstanceId' AS datasource_id, lst = 2 AS is_misconfigured_usage,
+       concat_ws(' - ', oname, otype, wname) AS job_name_fallback
+FROM uses
+"""
+
+LATEST_RUNS = """
+WITH r AS (
+  SELECT *, COALESCE(http_status BETWEEN 200 AND 299 AND json_valid(body)
+                     AND json_type(body) = 'OBJECT', FALSE) AS is_valid
+  FROM history_responses
+), parsed AS (
+  SELECT *, CASE WHEN is_valid THEN json_extract(CAST(body AS JSON), '$.value[*]') END AS runs
+  FROM r
+), picked AS (
+  SELECT *,
+         CASE WHEN object_type = 'SemanticModel' OR call_kind = 'on_demand' THEN runs[1]
+              ELSE list_filter(runs, lambda x: COALESCE(x->>'status', '') <> 'Cancelled'
+                                     AND (object_type <> 'Dataflow'
+                                          OR COALESCE(x->>'jobType' = 'Refresh', FALSE)))[1]
+         END AS run
+  FROM parsed
+), fields AS (
+  SELECT *,
+         CASE WHEN object_type = 'SemanticModel' THEN run->>'startTime'
+              ELSE run->>'startTimeUtc' END AS s,
+         CASE WHEN object_type = 'SemanticModel' THEN run->>'endTime'
+              ELSE run->>'endTimeUtc' END AS e,
+         CASE WHEN object_type = 'SemanticModel' THEN run->>'serviceExceptionJson'
+              ELSE run->'failureReason'->>'message' END AS err,
+         run->>'status' AS status
+  FROM picked
+)
+SELECT response_id, pipeline_run_id AS execution_id, job_name,
+       CASE WHEN NOT is_valid THEN NULL WHEN run IS NULL THEN requested_at
+            ELSE TRY_CAST(regexp_replace(s, 'Z$', '') AS TIMESTAMP) END AS start_time,
+       CASE WHEN NOT is_valid THEN NULL WHEN run IS NULL THEN requested_at
+            ELSE TRY_CAST(regexp_replace(e, 'Z$', '') AS TIMESTAMP) END AS end_time,
+       CASE WHEN NOT is_valid THEN NULL WHEN run IS NULL THEN 'NeverRun'
+            WHEN status = 'Completed' THEN 'OK'
+            WHEN status IN ('Failed', 'Cancelled') THEN 'Error'
+            WHEN status IN ('InProgress', 'NotStarted', 'Deduped') THEN 'Ongoing'
+            ELSE status END AS result,
+       CASE WHEN is_valid AND run IS NOT NULL THEN err END AS error_message,
+       CASE object_type WHEN 'Dataflow' THEN 'Refresh' WHEN 'DataPipeline' THEN 'Pipeline'
+            WHEN 'CopyJob' THEN 'Execute' WHEN 'SemanticModel' THEN 'DefaultJob'
+            WHEN 'Notebook' THEN 'RunNotebook' ELSE object_type END AS job_type,
+       object_type, is_valid
+FROM fields
+"""
