@@ -112,3 +112,25 @@ SELECT d.job_name,
 FROM refresh_jobs d
 WHERE d.job_name NOT IN (SELECT job_name FROM tree)
 """
+
+
+def _upstream_blockers() -> str:
+    from runledger.plans.cycle_sql import COMPLETED_JOBS, PENDING_JOBS
+    return f"""
+WITH RECURSIVE arcs AS (
+  SELECT DISTINCT lower(job_name) AS s, lower(precedent_job_name) AS d
+  FROM refresh_job_precedence
+), walk(src, dst, distance) USING KEY (src, dst) AS (
+  SELECT s, d, 1 FROM arcs WHERE s IN (SELECT lower(job_name) FROM ({PENDING_JOBS}))
+  UNION
+  SELECT w.src, a.d, w.distance + 1 FROM walk w JOIN arcs a ON a.s = w.dst
+  WHERE NOT EXISTS (SELECT 1 FROM recurring.walk x WHERE x.src = w.src AND x.dst = a.d)
+)
+SELECT src AS job_name, dst AS blocker_name, CAST(distance AS INTEGER) AS distance FROM walk
+WHERE dst <> src AND dst NOT IN (SELECT lower(job_name) FROM ({COMPLETED_JOBS}))
+"""
+
+
+# Breadth-first levels: a keyed recursion that never revisits a (job, name) pair,
+# so each pair keeps the distance of the level that first reached it.
+UPSTREAM_BLOCKERS = _upstream_blockers()
