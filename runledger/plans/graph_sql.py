@@ -1,5 +1,7 @@
 """Reference SQL for the dependency-graph reports, for DuckDB over the same tables."""
 
+from runledger.plans.cycle_sql import COMPLETED_JOBS, PENDING_JOBS
+
 ORPHAN_EDGES = """
 SELECT e.job_name, count(*) AS edge_count
 FROM refresh_job_precedence e
@@ -114,9 +116,9 @@ WHERE d.job_name NOT IN (SELECT job_name FROM tree)
 """
 
 
-def _upstream_blockers() -> str:
-    from runledger.plans.cycle_sql import COMPLETED_JOBS, PENDING_JOBS
-    return f"""
+# Breadth-first levels: a keyed recursion that never revisits a (job, name) pair,
+# so each pair keeps the distance of the level that first reached it.
+UPSTREAM_BLOCKERS = f"""
 WITH RECURSIVE arcs AS (
   SELECT DISTINCT lower(job_name) AS s, lower(precedent_job_name) AS d
   FROM refresh_job_precedence
@@ -129,8 +131,3 @@ WITH RECURSIVE arcs AS (
 SELECT src AS job_name, dst AS blocker_name, CAST(distance AS INTEGER) AS distance FROM walk
 WHERE dst <> src AND dst NOT IN (SELECT lower(job_name) FROM ({COMPLETED_JOBS}))
 """
-
-
-# Breadth-first levels: a keyed recursion that never revisits a (job, name) pair,
-# so each pair keeps the distance of the level that first reached it.
-UPSTREAM_BLOCKERS = _upstream_blockers()
