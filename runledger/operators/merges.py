@@ -63,27 +63,28 @@ def apply_observation_upserts(executions: DataFrame, upserts: DataFrame,
                               unkeyed: DataFrame | None = None) -> DataFrame:
     """Apply per-key upserts to the history; ``unkeyed`` observations are appended.
 
-    One full outer join on the run key: matched rows take the last call's
-    fields, history rows without a call stay as they are (runs without a
-    start never match), and keys seen only in the feed insert one run. The
-    history is scanned once.
+    The history is joined *to* the calls (one row per key), never shuffled
+    against them in a full outer join: when a batch of calls is small next to
+    the history, the planner broadcasts it (by its size estimate, or at run
+    time) and the history streams through map-side. Keys seen only in the
+    feed are found with a semi-join on the two key columns of the history.
+    Runs without a start never match and stay as they are.
     """
-    ex = executions.withColumn("_k", key("job_name")).withColumn("_old", F.lit(True))
-    calls = upserts.select("_k", "start_time", "first", "last").withColumn("_new", F.lit(True))
-    j = ex.join(calls, ["_k", "start_time"], "full_outer")
-    old = F.coalesce(F.col("_old"), F.lit(False))
-    new = F.coalesce(F.col("_new"), F.lit(False))
-
-    def column(c):
-        if c in _RUN_FIELDS:
-            return F.when(new, F.col(f"last.{c}")).otherwise(F.col(c)).alias(c)
-        if c == "job_name":
-            return F.when(old, F.col(c)).otherwise(F.col("first.job_name")).alias(c)
-        if c == "created_at":
-            return F.when(old, F.col(c)).otherwise(F.col("first.logged_at")).alias(c)
-        return F.col(c)
-
-    out = j.select(*[column(c) for c in EXECUTION_COLUMNS])
+    ex = executions.withColumn("_k", key("job_name"))
+    calls = upserts.select("_k", "start_time", "first", "last")
+    hit = calls.select("_k", "start_time", "last").withColumn("_hit", F.lit(True))
+    updated = ex.join(hit, ["_k", "start_time"], "left").select(*[
+        F.when(F.col("_hit"), F.col(f"last.{c}")).otherwise(F.col(c)).alias(c)
+        if c in _RUN_FIELDS else F.col(c) for c in EXECUTION_COLUMNS])
+    seen = (ex.select("_k", "start_time")
+            .join(calls.select("_k", "start_time"), ["_k", "start_time"], "left_semi"))
+    inserted = calls.join(seen, ["_k", "start_time"], "left_anti").select(
+        F.col("last.execution_id").alias("execution_id"), F.col("first.job_name").alias("job_name"),
+        "start_time", F.col("last.end_time").alias("end_time"),
+        F.col("last.result").alias("result"), F.col("last.error_message").alias("error_message"),
+        F.col("first.logged_at").alias("created_at"),
+        F.col("last.object_type").alias("object_type"), F.col("last.job_type").alias("job_type"))
+    out = updated.unionByName(inserted)
     if unkeyed is not None:
         out = out.unionByName(unkeyed_runs(unkeyed))
     return out
