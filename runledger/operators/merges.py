@@ -33,32 +33,45 @@ def _last_non_null(c: str):
 
 # ---- run observations -> run history ----------------------------------------
 
+def observation_upsert_aggs() -> list:
+    """Per run key: the first call (name, time) and the last call's run fields,
+    each with the ``seq`` that chose it."""
+    return [F.min_by(F.struct("job_name", "logged_at"), F.col("seq")).alias("first"),
+            F.min("seq").alias("first_seq"),
+            F.max_by(F.struct(*_RUN_FIELDS), F.col("seq")).alias("last"),
+            F.max("seq").alias("last_seq")]
+
+
+def keyed_observations(observations: DataFrame) -> DataFrame:
+    """Observations that have a run key (job name and start time)."""
+    return observations.where(F.col("start_time").isNotNull() & F.col("job_name").isNotNull())
+
+
 def observation_upserts(observations: DataFrame) -> DataFrame:
     """Per run key ``(_k, start_time)``: the first call (name, time) and the last
     call's run fields. Observations without a job name or start never match
     any run and are not part of this table."""
-    keyed = observations.where(F.col("start_time").isNotNull() & F.col("job_name").isNotNull())
-    return (keyed.groupBy(key("job_name").alias("_k"), "start_time")
-            .agg(F.min_by(F.struct("job_name", "logged_at"), F.col("seq")).alias("first"),
-                 F.min("seq").alias("first_seq"),
-                 F.max_by(F.struct(*_RUN_FIELDS), F.col("seq")).alias("last"),
-                 F.max("seq").alias("last_seq")))
+    return (keyed_observations(observations)
+            .groupBy(key("job_name").alias("_k"), "start_time")
+            .agg(*observation_upsert_aggs()))
 
 
-def combine_observation_upserts(older: DataFrame, newer: DataFrame) -> DataFrame:
-    """Merge two upsert tables (e.g. accumulated state and a new micro-batch).
-
-    The first and last calls are chosen by ``seq``, not by arrival, so the
-    result does not depend on how the feed was split or ordered on arrival.
-    """
-    both = older.unionByName(newer)
-    return (both.groupBy("_k", "start_time")
+def collapse_observation_upserts(rows: DataFrame) -> DataFrame:
+    """One row per run key from several partial upsert rows (e.g. accumulated
+    state and a new micro-batch). First and last calls are chosen by ``seq``,
+    not by arrival, so the result does not depend on how the feed was split
+    or in which order its parts arrived."""
+    return (rows.groupBy("_k", "start_time")
             .agg(F.min_by("first", F.col("first_seq")).alias("first"),
                  F.min("first_seq").alias("first_seq"),
                  F.max_by("last", F.col("last_seq")).alias("last"),
                  F.max("last_seq").alias("last_seq")))
 
 
+def combine_observation_upserts(older: DataFrame, newer: DataFrame) -> DataFrame:
+    return collapse_observation_upserts(older.unionByName(newer))
+
+
 def apply_observation_upserts(executions: DataFrame, upserts: DataFrame,
                               unkeyed: DataFrame | None = None) -> DataFrame:
     """Apply per-key upserts to the history; ``unkeyed`` observations are appended.
@@ -110,26 +123,30 @@ def register_observations(executions: DataFrame, observations: DataFrame) -> Dat
 
 # ---- run observations -> latest state -----------------------------------------
 
+def status_upsert_aggs() -> list:
+    """Per job: first call (spelling, time), last call's run fields, and the last
+    non-null types, each with the ``seq`` that chose it."""
+    return [F.min_by(F.struct("job_name", "logged_at"), F.col("seq")).alias("first"),
+            F.min("seq").alias("first_seq"),
+            F.max_by(F.struct("execution_id", "start_time", "end_time", "result",
+                              "error_message"), F.col("seq")).alias("last"),
+            F.max("seq").alias("last_seq"),
+            _last_non_null("job_type").alias("_jt"),
+            F.max(F.when(F.col("job_type").isNotNull(), F.col("seq"))).alias("_jt_seq"),
+            _last_non_null("object_type").alias("_ot"),
+            F.max(F.when(F.col("object_type").isNotNull(), F.col("seq"))).alias("_ot_seq")]
+
+
 def status_upserts(observations: DataFrame) -> DataFrame:
     """Per job key: first call (spelling, time), last call's run fields, and the
     last non-null types."""
     named = observations.where(F.col("job_name").isNotNull())
-    return (named.groupBy(key("job_name").alias("_k"))
-            .agg(F.min_by(F.struct("job_name", "logged_at"), F.col("seq")).alias("first"),
-                 F.min("seq").alias("first_seq"),
-                 F.max_by(F.struct("execution_id", "start_time", "end_time", "result",
-                                   "error_message"), F.col("seq")).alias("last"),
-                 F.max("seq").alias("last_seq"),
-                 _last_non_null("job_type").alias("_jt"),
-                 F.max(F.when(F.col("job_type").isNotNull(), F.col("seq"))).alias("_jt_seq"),
-                 _last_non_null("object_type").alias("_ot"),
-                 F.max(F.when(F.col("object_type").isNotNull(), F.col("seq"))).alias("_ot_seq")))
+    return named.groupBy(key("job_name").alias("_k")).agg(*status_upsert_aggs())
 
 
-def combine_status_upserts(older: DataFrame, newer: DataFrame) -> DataFrame:
-    """Merge two latest-state upsert tables, choosing every part by ``seq``."""
-    both = older.unionByName(newer)
-    return (both.groupBy("_k")
+def collapse_status_upserts(rows: DataFrame) -> DataFrame:
+    """One row per job from several partial rows, every part chosen by ``seq``."""
+    return (rows.groupBy("_k")
             .agg(F.min_by("first", F.col("first_seq")).alias("first"),
                  F.min("first_seq").alias("first_seq"),
                  F.max_by("last", F.col("last_seq")).alias("last"),
@@ -138,6 +155,10 @@ def combine_status_upserts(older: DataFrame, newer: DataFrame) -> DataFrame:
                  F.max_by("_ot", F.col("_ot_seq")).alias("_ot"), F.max("_ot_seq").alias("_ot_seq")))
 
 
+def combine_status_upserts(older: DataFrame, newer: DataFrame) -> DataFrame:
+    return collapse_status_upserts(older.unionByName(newer))
+
+
 def apply_status_upserts(jobs: DataFrame, upserts: DataFrame) -> DataFrame:
     cur = jobs.distinct().withColumn("_k", key("job_name")).withColumn("_cur", F.lit(True))
     j = cur.join(upserts, "_k", "full_outer")
@@ -175,23 +196,34 @@ def lifecycle_actions(events: DataFrame) -> DataFrame:
             .where(F.col("_act").isin(*LIFECYCLE_ACTIONS)))
 
 
+def finish_summary_aggs() -> list:
+    """Per pipeline run id: the last finish and the last failure (by ``seq``)."""
+    return [F.max_by(F.struct("seq", "logged_at", "_act"), F.col("seq")).alias("lf"),
+            F.max_by(F.struct("seq", "error_message"),
+                     F.when(F.col("_act") == "failure", F.col("seq"))).alias("lfail")]
+
+
+def finishes(events: DataFrame) -> DataFrame:
+    """Success and failure events (actions compared ignoring case)."""
+    return lifecycle_actions(events).where(F.col("_act") != "start")
+
+
 def finish_summary(events: DataFrame) -> DataFrame:
     """Per pipeline run id: the last finish and the last failure (by ``seq``)."""
-    fin = lifecycle_actions(events).where(F.col("_act") != "start")
-    return (fin.groupBy("execution_id")
-            .agg(F.max_by(F.struct("seq", "logged_at", "_act"), F.col("seq")).alias("lf"),
-                 F.max_by(F.struct("seq", "error_message"),
-                          F.when(F.col("_act") == "failure", F.col("seq"))).alias("lfail")))
+    return finishes(events).groupBy("execution_id").agg(*finish_summary_aggs())
 
 
-def combine_finish_summaries(older: DataFrame, newer: DataFrame) -> DataFrame:
-    """Merge two finish summaries; the latest finish and failure win by ``seq``."""
-    both = older.unionByName(newer)
-    return (both.groupBy("execution_id")
+def collapse_finish_summaries(rows: DataFrame) -> DataFrame:
+    """One row per run id from several partial summaries; latest by ``seq`` wins."""
+    return (rows.groupBy("execution_id")
             .agg(F.max_by("lf", F.col("lf.seq")).alias("lf"),
                  F.max_by("lfail", F.col("lfail.seq")).alias("lfail")))
 
 
+def combine_finish_summaries(older: DataFrame, newer: DataFrame) -> DataFrame:
+    return collapse_finish_summaries(older.unionByName(newer))
+
+
 def started_runs(events: DataFrame) -> DataFrame:
     """One new run per start event, remembering the event's ``seq``."""
     return (lifecycle_actions(events).where(F.col("_act") == "start")
@@ -235,16 +267,36 @@ def lifecycle_logging(executions: DataFrame, events: DataFrame) -> DataFrame:
     return close_runs(runs, finish_summary(events))
 
 
+def event_status_aggs() -> list:
+    """Per job: first spelling, the last event, and the last start's time, each
+    with the ``seq`` that chose it."""
+    return [F.min_by("job_name", F.col("seq")).alias("first_name"),
+            F.min("seq").alias("first_seq"),
+            F.max_by(F.struct("seq", "execution_id", "logged_at", "_act", "error_message"),
+                     F.col("seq")).alias("last"),
+            F.max_by("logged_at", F.when(F.col("_act") == "start", F.col("seq")))
+            .alias("last_start_at"),
+            F.max(F.when(F.col("_act") == "start", F.col("seq"))).alias("last_start_seq")]
+
+
+def named_lifecycle_actions(events: DataFrame) -> DataFrame:
+    return lifecycle_actions(events).where(F.col("job_name").isNotNull())
+
+
 def event_status(events: DataFrame) -> DataFrame:
     """Per job key: first spelling, the last event, and the last start's time."""
-    ev = lifecycle_actions(events).where(F.col("job_name").isNotNull())
-    return (ev.groupBy(key("job_name").alias("_k"))
-            .agg(F.min_by("job_name", F.col("seq")).alias("first_name"),
-                 F.max_by(F.struct("seq", "execution_id", "logged_at", "_act", "error_message"),
-                          F.col("seq")).alias("last"),
-                 F.max_by("logged_at", F.when(F.col("_act") == "start", F.col("seq")))
-                 .alias("last_start_at"),
-                 F.max(F.when(F.col("_act") == "start", F.col("seq"))).alias("last_start_seq")))
+    return (named_lifecycle_actions(events).groupBy(key("job_name").alias("_k"))
+            .agg(*event_status_aggs()))
+
+
+def collapse_event_status(rows: DataFrame) -> DataFrame:
+    """One row per job from several partial status rows, chosen by ``seq``."""
+    return (rows.groupBy("_k")
+            .agg(F.min_by("first_name", F.col("first_seq")).alias("first_name"),
+                 F.min("first_seq").alias("first_seq"),
+                 F.max_by("last", F.col("last.seq")).alias("last"),
+                 F.max_by("last_start_at", F.col("last_start_seq")).alias("last_start_at"),
+                 F.max("last_start_seq").alias("last_start_seq")))
 
 
 def apply_event_status(jobs: DataFrame, status: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Streaming jobs over a folder of tables.
 
 Each reads its change feed as a stream (one micro-batch per landed file),
-runs it to the end of the available data, and returns the final table.
-State, checkpoints and per-batch outputs go to a new folder of the shared
-work area; running again over the same folder continues from the checkpoint.
+runs it to the end of the available data, and returns the current table.
+State checkpoints and the per-batch change log go to a new folder of the
+shared work area; starting the same job again over that folder continues
+from the checkpoint.
 """
 
 from __future__ import annotations
@@ -15,35 +16,31 @@ from runledger.session import run_dir
 from runledger.sources.tables import TableSet
 from runledger.streaming import merges as sm
 from runledger.streaming.feeds import table_feed
-from runledger.streaming.store import VersionedStore
 
 
-def _finish(query, store: VersionedStore, table: str, schema) -> DataFrame:
-    query.awaitTermination()
-    return sm.latest_table(store, table, schema)
+def _log(spark: SparkSession, label: str) -> tuple[sm.ChangeLog, str]:
+    root = run_dir(spark, label)
+    return sm.ChangeLog(spark, f"{root}/changes"), f"{root}/checkpoints"
 
 
 def stream_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     t = TableSet(spark, base_dir)
-    root = run_dir(spark, "observation-stream")
-    store = VersionedStore(spark, f"{root}/tables")
-    query = sm.stream_observations(spark, table_feed(spark, base_dir, "run_observations"),
-                                   t.executions, t.jobs, store, f"{root}/checkpoint")
-    return _finish(query, store, sm.EXECUTIONS, schemas.EXECUTIONS)
+    log, checkpoint = _log(spark, "observation-stream")
+    sm.await_all(sm.stream_observations(table_feed(spark, base_dir, "run_observations"),
+                                        log, checkpoint))
+    return sm.current_executions(log, t.executions)
 
 
 def stream_lifecycle_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     t = TableSet(spark, base_dir)
-    root = run_dir(spark, "lifecycle-stream")
-    store = VersionedStore(spark, f"{root}/tables")
-    query = sm.stream_lifecycle_runs(spark, table_feed(spark, base_dir, "lifecycle_events"),
-                                     t.executions, store, f"{root}/checkpoint")
-    return _finish(query, store, sm.EXECUTIONS, schemas.EXECUTIONS)
+    log, checkpoint = _log(spark, "lifecycle-stream")
+    sm.await_all(sm.stream_lifecycle_runs(table_feed(spark, base_dir, "lifecycle_events"),
+                                          log, checkpoint))
+    return sm.current_lifecycle_runs(log, t.executions)
 
 
 def stream_job_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = run_dir(spark, "status-stream")
-    store = VersionedStore(spark, f"{root}/tables")
-    query = sm.stream_job_status(spark, table_feed(spark, base_dir, "lifecycle_events"), store,
-                                 f"{root}/checkpoint")
-    return _finish(query, store, sm.JOBS, schemas.JOBS)
+    log, checkpoint = _log(spark, "status-stream")
+    sm.await_all(sm.stream_job_status(table_feed(spark, base_dir, "lifecycle_events"),
+                                      log, checkpoint))
+    return sm.current_job_status(log, spark.createDataFrame([], schemas.JOBS))

@@ -1,139 +1,206 @@
 """Structured Streaming versions of the run-history and latest-state merges.
 
-No watermark is used: an update may concern a run of any age. The state a
-stream keeps is the per-key aggregate of the calls seen so far (first and
-last call by ``seq``), not the raw calls, and it is combined by ``seq``, so
-the tables after the stream equal the batch merges of all calls in ``seq``
-order whatever the micro-batch split or the arrival order. Each micro-batch
-writes its state and its next tables under its batch id, so a replayed
-micro-batch overwrites its own output, and a restart from the checkpoint
-continues from the last committed version without loss or double apply.
-
-Per-job pipeline status keeps its state in Spark's state store instead:
-a streaming aggregation with one state row per job.
+Each stream keeps its per-key state in Spark's state store: a streaming
+aggregation, in update mode, of the calls seen so far (first and last call
+by ``seq``). No watermark is used, because an update may concern a run of
+any age. Every micro-batch writes only the state rows it changed, into its
+own batch folder of a change log, and then marks the batch committed; a
+replayed micro-batch rewrites exactly that folder, and a restart resumes
+from the checkpoint. The current tables are read as the base table with the
+latest state of every key applied (merge on read), so a micro-batch costs
+the size of its changes, not the size of the history.
+
+Because every part of the state is chosen by ``seq``, the tables equal the
+batch merges of all calls in ``seq`` order whatever the micro-batch split or
+the arrival order of the landed files.
+
+Calls that always insert a row of their own (observations without a run
+key, pipeline start events) are kept as singleton groups of the same
+aggregation, keyed by their ``seq``.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from runledger import schemas
+from runledger.functions.columns import key
 from runledger.operators import merges as m
-from runledger.streaming.store import VersionedStore
-
-EXECUTIONS = "executions"
-JOBS = "jobs"
-
-
-def _previous(store: VersionedStore, table: str, batch_id: int, like: DataFrame
-              ) -> DataFrame | None:
-    return None if batch_id == 0 else store.read(table, batch_id - 1, like.schema)
-
-
-def observation_batch_writer(spark: SparkSession, base_executions: DataFrame,
-                             base_jobs: DataFrame, store: VersionedStore):
-    """The ``foreachBatch`` function that folds one micro-batch of observations
-    into the accumulated state and writes the next run history and state."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        upserts = m.observation_upserts(batch)
-        status = m.status_upserts(batch)
-        unkeyed = batch.where(F.col("start_time").isNull() | F.col("job_name").isNull())
-        prev_up = _previous(store, "observation_upserts", batch_id, upserts)
-        prev_st = _previous(store, "status_upserts", batch_id, status)
-        prev_unkeyed = _previous(store, "unkeyed_observations", batch_id, unkeyed)
-        if prev_up is not None:
-            upserts = m.combine_observation_upserts(prev_up, upserts)
-            status = m.combine_status_upserts(prev_st, status)
-            unkeyed = prev_unkeyed.unionByName(unkeyed).dropDuplicates(["seq"])
-        store.write(upserts, "observation_upserts", batch_id)
-        store.write(status, "status_upserts", batch_id)
-        store.write(unkeyed, "unkeyed_observations", batch_id)
-        state_up = store.read("observation_upserts", batch_id, upserts.schema)
-        state_st = store.read("status_upserts", batch_id, status.schema)
-        state_unkeyed = store.read("unkeyed_observations", batch_id, schemas.RUN_OBSERVATIONS)
-        store.write(m.apply_observation_upserts(base_executions, state_up, state_unkeyed),
-                    EXECUTIONS, batch_id)
-        store.write(m.apply_status_upserts(base_jobs, state_st), JOBS, batch_id)
-        store.commit(batch_id)
-
-    return apply
-
-
-def stream_observations(spark: SparkSession, feed: DataFrame, base_executions: DataFrame,
-                        base_jobs: DataFrame, store: VersionedStore, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Start merging a stream of run observations into history and state."""
-    writer = (feed.writeStream
-              .foreachBatch(observation_batch_writer(spark, base_executions, base_jobs, store))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
 
-def lifecycle_batch_writer(spark: SparkSession, base_executions: DataFrame,
-                           store: VersionedStore):
-    """The ``foreachBatch`` function that keeps run history from pipeline events.
+OBSERVATION_STATE = "observation_state"
+STATUS_STATE = "status_state"
+LIFECYCLE_STATE = "lifecycle_state"
+EVENT_STATUS_STATE = "event_status_state"
 
-    Started runs accumulate (de-duplicated by event ``seq``); finishes
-    accumulate as the last finish and failure per run id, so a finish that
-    arrives in a later micro-batch than its start still closes the run.
-    """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        started = m.started_runs(batch)
-        finishes = m.finish_summary(batch)
-        prev_started = _previous(store, "started_runs", batch_id, started)
-        if prev_started is not None:
-            started = prev_started.unionByName(started).dropDuplicates(["_ins"])
-            finishes = m.combine_finish_summaries(
-                _previous(store, "finishes", batch_id, finishes), finishes)
-        store.write(started, "started_runs", batch_id)
-        store.write(finishes, "finishes", batch_id)
-        runs = base_executions.select(*m.EXECUTION_COLUMNS,
-                                      F.lit(None).cast("long").alias("_ins"))
-        runs = runs.unionByName(store.read("started_runs", batch_id, started.schema))
-        store.write(m.close_runs(runs, store.read("finishes", batch_id, finishes.schema)),
-                    EXECUTIONS, batch_id)
-        store.commit(batch_id)
-
-    return apply
-
-
-def stream_lifecycle_runs(spark: SparkSession, feed: DataFrame, base_executions: DataFrame,
-                          store: VersionedStore, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
-    """Start keeping the run history current from a stream of pipeline events."""
-    writer = (feed.writeStream
-              .foreachBatch(lifecycle_batch_writer(spark, base_executions, store))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+_COMMITS = T.StructType([T.StructField("batch_id", T.LongType(), False)])
 
 
-def stream_job_status(spark: SparkSession, feed: DataFrame, store: VersionedStore,
-                      checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start maintaining per-job latest state from pipeline events.
+class ChangeLog:
+    """Per-micro-batch folders of changed state rows, with commit markers.
 
-    The per-job aggregate lives in the state store (one row per job, restored
-    from the checkpoint on restart); every trigger writes the complete state
-    as the next version of the jobs table.
+    ``<root>/<table>/batch=<id>`` holds the rows a micro-batch changed;
+    ``<root>/_commits/<table>`` lists the batches fully written. Readers only
+    see committed batches, so a half-written folder of a failed attempt is
+    invisible until its replay overwrites and commits it.
     """
-    status = m.event_status(feed)
-    empty_jobs = spark.createDataFrame([], schemas.JOBS)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store.write(m.apply_event_status(empty_jobs, batch), JOBS, batch_id)
-        store.commit(batch_id)
-
-    writer = (status.writeStream.outputMode("complete").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def writer(self, table: str):
+        def write(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(f"{self.root}/{table}/batch={batch_id}")
+            marker = self.spark.createDataFrame([(int(batch_id),)], _COMMITS)
+            marker.write.mode("append").parquet(f"{self.root}/_commits/{table}")
+        return write
+
+    def last_committed(self, table: str) -> int | None:
+        try:
+            commits = self.spark.read.schema(_COMMITS).parquet(f"{self.root}/_commits/{table}")
+        except AnalysisException:
+            return None
+        top = commits.agg(F.max("batch_id")).first()[0]
+        return None if top is None else int(top)
+
+    def read(self, table: str) -> DataFrame | None:
+        """All committed change rows of ``table`` (with their ``batch`` column)."""
+        last = self.last_committed(table)
+        if last is None:
+            return None
+        rows = self.spark.read.parquet(f"{self.root}/{table}")
+        return rows.where(F.col("batch") <= last)
+
+
+def _start(frame: DataFrame, log: ChangeLog, table: str, checkpoint: str,
+           available_now: bool) -> StreamingQuery:
+    writer = (frame.writeStream.outputMode("update")
+              .foreachBatch(log.writer(table))
+              .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{table}"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def latest_table(store: VersionedStore, table: str, schema=None) -> DataFrame | None:
-    version = store.latest()
-    return None if version is None else store.read(table, version, schema)
+# ---- run observations -> run history and latest state ----------------------------
+
+def observation_state(feed: DataFrame) -> DataFrame:
+    """Streaming state of the history merge: per run key the first and last call;
+    calls without a run key are singleton groups keyed by their ``seq`` (``_u``)."""
+    unkeyed = F.col("start_time").isNull() | F.col("job_name").isNull()
+    return (feed.withColumn("_u", F.when(unkeyed, F.col("seq")))
+            .groupBy(key("job_name").alias("_k"), "start_time", "_u")
+            .agg(*m.observation_upsert_aggs()))
+
+
+def status_state(feed: DataFrame) -> DataFrame:
+    """Streaming state of the latest-state merge: per job, as ``status_upserts``."""
+    return (feed.where(F.col("job_name").isNotNull())
+            .groupBy(key("job_name").alias("_k")).agg(*m.status_upsert_aggs()))
+
+
+def stream_observations(feed: DataFrame, log: ChangeLog, checkpoint: str,
+                        available_now: bool = True) -> list[StreamingQuery]:
+    """Start merging a stream of run observations into history and latest state."""
+    return [_start(observation_state(feed), log, OBSERVATION_STATE, checkpoint, available_now),
+            _start(status_state(feed), log, STATUS_STATE, checkpoint, available_now)]
+
+
+def current_executions(log: ChangeLog, base_executions: DataFrame) -> DataFrame:
+    """The run history now: the base table with every key's latest state applied."""
+    rows = log.read(OBSERVATION_STATE)
+    if rows is None:
+        return base_executions.select(*m.EXECUTION_COLUMNS)
+    state = (rows.groupBy("_k", "start_time", "_u")
+             .agg(F.min_by("first", F.col("first_seq")).alias("first"),
+                  F.min("first_seq").alias("first_seq"),
+                  F.max_by("last", F.col("last_seq")).alias("last"),
+                  F.max("last_seq").alias("last_seq")))
+    keyed = state.where(F.col("_u").isNull()).drop("_u")
+    singles = state.where(F.col("_u").isNotNull()).select(
+        F.col("last.execution_id").alias("execution_id"), F.col("first.job_name").alias("job_name"),
+        "start_time", F.col("last.end_time").alias("end_time"),
+        F.col("last.result").alias("result"), F.col("last.error_message").alias("error_message"),
+        F.col("first.logged_at").alias("created_at"),
+        F.col("last.object_type").alias("object_type"), F.col("last.job_type").alias("job_type"))
+    return m.apply_observation_upserts(base_executions, keyed).unionByName(singles)
+
+
+def current_jobs(log: ChangeLog, base_jobs: DataFrame) -> DataFrame:
+    """The latest-state table now: the base table with every job's state applied."""
+    rows = log.read(STATUS_STATE)
+    if rows is None:
+        return base_jobs.select(*m.JOB_COLUMNS)
+    return m.apply_status_upserts(base_jobs, m.collapse_status_upserts(rows.drop("batch")))
+
+
+# ---- pipeline events -> run history -------------------------------------------------
+
+def lifecycle_state(feed: DataFrame) -> DataFrame:
+    """Streaming state of the event merge: per run id the last finish and failure;
+    every start event is a singleton group keyed by its ``seq`` (``_u``)."""
+    acts = m.lifecycle_actions(feed)
+    is_start = F.col("_act") == "start"
+    return (acts.withColumn("_u", F.when(is_start, F.col("seq")))
+            .groupBy("execution_id", "_u")
+            .agg(F.max_by(F.struct("seq", "logged_at", "_act"),
+                          F.when(~is_start, F.col("seq"))).alias("lf"),
+                 F.max_by(F.struct("seq", "error_message"),
+                          F.when(F.col("_act") == "failure", F.col("seq"))).alias("lfail"),
+                 F.min_by(F.struct("job_name", "logged_at"),
+                          F.when(is_start, F.col("seq"))).alias("started")))
+
+
+def stream_lifecycle_runs(feed: DataFrame, log: ChangeLog, checkpoint: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """Start keeping the run history current from a stream of pipeline events."""
+    return _start(lifecycle_state(feed), log, LIFECYCLE_STATE, checkpoint, available_now)
+
+
+def current_lifecycle_runs(log: ChangeLog, base_executions: DataFrame) -> DataFrame:
+    """The run history now: base runs and started runs, closed by the latest
+    finishes of their run id that came after them."""
+    rows = log.read(LIFECYCLE_STATE)
+    base = base_executions.select(*m.EXECUTION_COLUMNS, F.lit(None).cast("long").alias("_ins"))
+    if rows is None:
+        return base.drop("_ins")
+    starts = (rows.where(F.col("_u").isNotNull())
+              .dropDuplicates(["_u"])
+              .select("execution_id", F.col("started.job_name").alias("job_name"),
+                      F.col("started.logged_at").alias("start_time"),
+                      F.lit(None).cast("timestamp_ntz").alias("end_time"),
+                      F.lit(None).cast("string").alias("result"),
+                      F.lit(None).cast("string").alias("error_message"),
+                      F.col("started.logged_at").alias("created_at"),
+                      F.lit(None).cast("string").alias("object_type"),
+                      F.lit(None).cast("string").alias("job_type"),
+                      F.col("_u").alias("_ins")))
+    finished = m.collapse_finish_summaries(
+        rows.where(F.col("_u").isNull() & F.col("lf").isNotNull()).select(
+            "execution_id", "lf", "lfail"))
+    return m.close_runs(base.unionByName(starts), finished)
+
+
+# ---- pipeline events -> latest state ------------------------------------------------
+
+def stream_job_status(feed: DataFrame, log: ChangeLog, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Start maintaining per-job latest state from pipeline events (one state
+    row per job in the state store)."""
+    state = (m.named_lifecycle_actions(feed).groupBy(key("job_name").alias("_k"))
+             .agg(*m.event_status_aggs()))
+    return _start(state, log, EVENT_STATUS_STATE, checkpoint, available_now)
+
+
+def current_job_status(log: ChangeLog, base_jobs: DataFrame) -> DataFrame:
+    rows = log.read(EVENT_STATUS_STATE)
+    if rows is None:
+        return base_jobs.select(*m.JOB_COLUMNS)
+    return m.apply_event_status(base_jobs, m.collapse_event_status(rows.drop("batch")))
+
+
+def await_all(queries) -> None:
+    for query in queries if isinstance(queries, list) else [queries]:
+        query.awaitTermination()

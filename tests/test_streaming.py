@@ -11,7 +11,6 @@ from runledger.operators import merges as m
 from runledger.sources.tables import TableSet
 from runledger.streaming import merges as sm
 from runledger.streaming.feeds import read_feed
-from runledger.streaming.store import VersionedStore
 from tests.conftest import sf_dir
 from tests.oracle import sort_key, spark_rows
 
@@ -25,10 +24,6 @@ def split_feed(table: str, parts: int) -> list:
     return [data.slice(i * size, size) for i in range(parts)]
 
 
-def land(folder: str, name: str, table) -> None:
-    pq.write_table(table, os.path.join(folder, name))
-
-
 def same(a, b):
     assert sorted(spark_rows(a), key=sort_key) == sorted(spark_rows(b), key=sort_key)
 
@@ -39,40 +34,34 @@ def run_two_sessions(spark, table, schema, start_fn, order):
     feed_dir = os.path.join(root, "feed")
     os.makedirs(feed_dir)
     slices = split_feed(table, len(order))
-    store = VersionedStore(spark, os.path.join(root, "tables"))
-    checkpoint = os.path.join(root, "checkpoint")
+    log = sm.ChangeLog(spark, os.path.join(root, "changes"))
+    checkpoint = os.path.join(root, "checkpoints")
     half = len(order) // 2
     for step, group in enumerate((order[:half], order[half:])):
         for idx in group:
-            land(feed_dir, f"part-{step}-{idx}.parquet", slices[idx])
+            pq.write_table(slices[idx], os.path.join(feed_dir, f"part-{step}-{idx}.parquet"))
         feed = read_feed(spark, feed_dir, schema, max_files_per_trigger=1)
-        start_fn(feed, store, checkpoint).awaitTermination()
-    return store
+        sm.await_all(start_fn(feed, log, checkpoint))
+    return log
 
 
 @pytest.mark.parametrize("order", [[0, 1, 2, 3], [2, 0, 3, 1]])
 def test_observation_stream_equals_batch(spark, order):
     t = TableSet(spark, BASE)
-
-    def start(feed, store, checkpoint):
-        return sm.stream_observations(spark, feed, t.executions, t.jobs, store, checkpoint)
-
-    store = run_two_sessions(spark, "run_observations", schemas.RUN_OBSERVATIONS, start, order)
-    assert store.latest() == len(order) - 1
-    same(sm.latest_table(store, sm.EXECUTIONS),
+    log = run_two_sessions(spark, "run_observations", schemas.RUN_OBSERVATIONS,
+                           sm.stream_observations, order)
+    assert log.last_committed(sm.OBSERVATION_STATE) == len(order) - 1
+    same(sm.current_executions(log, t.executions),
          m.register_observations(t.executions, t.run_observations))
-    same(sm.latest_table(store, sm.JOBS), m.merge_job_status(t.jobs, t.run_observations))
+    same(sm.current_jobs(log, t.jobs), m.merge_job_status(t.jobs, t.run_observations))
 
 
 @pytest.mark.parametrize("order", [[0, 1, 2, 3], [3, 1, 0, 2]])
 def test_lifecycle_stream_equals_batch(spark, order):
     t = TableSet(spark, BASE)
-
-    def start(feed, store, checkpoint):
-        return sm.stream_lifecycle_runs(spark, feed, t.executions, store, checkpoint)
-
-    store = run_two_sessions(spark, "lifecycle_events", schemas.LIFECYCLE_EVENTS, start, order)
-    same(sm.latest_table(store, sm.EXECUTIONS),
+    log = run_two_sessions(spark, "lifecycle_events", schemas.LIFECYCLE_EVENTS,
+                           sm.stream_lifecycle_runs, order)
+    same(sm.current_lifecycle_runs(log, t.executions),
          m.lifecycle_logging(t.executions, t.lifecycle_events))
 
 
@@ -80,20 +69,27 @@ def test_lifecycle_stream_equals_batch(spark, order):
 def test_job_status_stream_equals_batch(spark, order):
     t = TableSet(spark, BASE)
     empty = spark.createDataFrame([], schemas.JOBS)
+    log = run_two_sessions(spark, "lifecycle_events", schemas.LIFECYCLE_EVENTS,
+                           sm.stream_job_status, order)
+    same(sm.current_job_status(log, empty), m.job_status_from_events(empty, t.lifecycle_events))
+    same(sm.current_job_status(log, t.jobs), m.job_status_from_events(t.jobs, t.lifecycle_events))
 
-    def start(feed, store, checkpoint):
-        return sm.stream_job_status(spark, feed, store, checkpoint)
 
-    store = run_two_sessions(spark, "lifecycle_events", schemas.LIFECYCLE_EVENTS, start, order)
-    same(sm.latest_table(store, sm.JOBS), m.job_status_from_events(empty, t.lifecycle_events))
+def test_micro_batches_write_only_their_changes(spark):
+    t = TableSet(spark, BASE)
+    log = run_two_sessions(spark, "run_observations", schemas.RUN_OBSERVATIONS,
+                           sm.stream_observations, [0, 1, 2, 3])
+    per_batch = {r["batch"]: r["n"] for r in log.read(sm.OBSERVATION_STATE)
+                 .groupBy("batch").count().withColumnRenamed("count", "n").collect()}
+    total_keys = m.observation_upserts(t.run_observations).count()
+    assert max(per_batch.values()) < total_keys
 
 
 def test_replayed_batch_overwrites_its_output(spark):
-    t = TableSet(spark, BASE)
-    store = VersionedStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    writer = sm.observation_batch_writer(spark, t.executions, t.jobs, store)
-    batch = t.run_observations
-    writer(batch, 0)
-    writer(batch, 0)
-    same(store.read(sm.EXECUTIONS, 0), m.register_observations(t.executions, batch))
-    assert store.latest() == 0
+    log = sm.ChangeLog(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    write = log.writer("t")
+    write(spark.range(5), 0)
+    write(spark.range(2), 0)
+    write(spark.range(3), 1)
+    assert log.read("t").count() == 5
+    assert log.last_committed("t") == 1
