@@ -20,6 +20,9 @@ from runledger.session import work_dir
 
 TREE_INDENT = "  · "
 PATH_SEPARATOR = " > "
+# Bytes assumed per (src, dst) pair of names when deciding whether the set of
+# already-reached pairs is small enough to broadcast.
+PAIR_BYTES = 256
 
 
 class DepthLimitExceeded(RuntimeError):
@@ -135,14 +138,23 @@ def walk(start: DataFrame, arcs: DataFrame, max_steps: int | None = None,
     previous level and keeps those not seen before, so every pair appears once,
     at its smallest distance. ``src`` may be any column type (a name, a struct).
     The distance is constant within a level, so pairs are de-duplicated on
-    ``(src, dst)`` alone and that partitioning also serves the anti-join.
+    ``(src, dst)`` alone. The set of reached pairs is broadcast to the
+    anti-join while its observed size is under the session's broadcast
+    threshold, and shuffled against the new pairs beyond it.
     """
-    frontier, _ = materialize_counted(start.select("src", "dst").distinct())
+    frontier, found = materialize_counted(start.select("src", "dst").distinct())
     levels = [(frontier, start_distance)]
+    reached = found
     steps = 0
     next_arcs = arcs.select(F.col("src").alias("mid"), F.col("dst").alias("next"))
+    limit = _broadcast_pairs(start.sparkSession)
     while max_steps is None or steps < max_steps:
         known = _union_all([lv.select("src", "dst") for lv, _ in levels])
+        # The exact size of the reached set is known from the counts observed
+        # while writing each level: broadcast it only while it is provably
+        # small, otherwise let the anti-join shuffle both sides.
+        if reached <= limit:
+            known = F.broadcast(known)
         grown = (frontier.select("src", F.col("dst").alias("mid"))
                  .join(next_arcs, "mid")
                  .select("src", F.col("next").alias("dst"))
@@ -152,10 +164,21 @@ def walk(start: DataFrame, arcs: DataFrame, max_steps: int | None = None,
         steps += 1
         if found == 0:
             break
+        reached += found
         levels.append((frontier, start_distance + steps))
     return _union_all([lv.withColumn("distance", F.lit(d)) for lv, d in levels])
 
 
+def _broadcast_pairs(spark) -> int:
+    """How many pairs fit under the session's broadcast threshold (0 if disabled)."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    try:
+        size = int(str(threshold).lower().rstrip("b"))
+    except ValueError:
+        size = 10 * 1024 * 1024
+    return max(size, 0) // PAIR_BYTES
+
+
 def reachable_pairs(arcs: DataFrame, sources: DataFrame | None = None,
                     max_steps: int | None = None) -> DataFrame:
     """``(src, dst, distance)`` for every node ``dst`` reachable from ``src`` in

@@ -374,3 +374,17 @@ def test_delete_restore_with_one_hot_job(spark):
     assert got_rejected == sorted(rejected)
     got = sorted(tuple(r) for r in rq.apply_delete_restore(defs, decisions).collect())
     assert got == sorted(expected)
+
+
+def test_walk_without_broadcast_matches(spark):
+    edges = edges_df(spark, [("b", "a"), ("c", "b"), ("a", "c"), ("d", "c"), ("e", "x")])
+    arcs = g.downward_arcs(edges)
+    broadcast = sorted(tuple(r) for r in g.reachable_pairs(arcs).collect())
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = sorted(tuple(r) for r in g.reachable_pairs(arcs).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert broadcast == shuffled
+    assert ("a", "a", 3) in broadcast and ("a", "d", 3) in broadcast
