@@ -20,9 +20,6 @@ from runledger.session import work_dir
 
 TREE_INDENT = "  · "
 PATH_SEPARATOR = " > "
-# Bytes assumed per (src, dst) pair of names when deciding whether the set of
-# already-reached pairs is small enough to broadcast.
-PAIR_BYTES = 256
 
 
 class DepthLimitExceeded(RuntimeError):
@@ -44,6 +41,32 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return written, int(seen.get["rows"])
 
 
+def materialize_measured(df: DataFrame) -> tuple[DataFrame, int, int]:
+    """``materialize`` that also returns the row count and the rows' size in
+    bytes (as compact JSON, an upper bound of their in-memory size), both
+    observed while writing."""
+    work_dir(df.sparkSession)
+    seen = Observation()
+    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    written = df.observe(seen, F.count(F.lit(1)).alias("rows"),
+                         F.coalesce(F.sum(size), F.lit(0)).alias("bytes")).checkpoint(eager=True)
+    metrics = seen.get
+    return written, int(metrics["rows"]), int(metrics["bytes"])
+
+
+def broadcast_limit(spark) -> int:
+    """The session's broadcast threshold in bytes (0 when broadcasting is off)."""
+    threshold = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30}
+    text = threshold.strip().lower().rstrip("b")
+    try:
+        if text and text[-1] in units:
+            return max(int(float(text[:-1]) * units[text[-1]]), 0)
+        return max(int(text), 0)
+    except ValueError:
+        return 10 << 20
+
+
 def _union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
@@ -142,17 +165,16 @@ def walk(start: DataFrame, arcs: DataFrame, max_steps: int | None = None,
     anti-join while its observed size is under the session's broadcast
     threshold, and shuffled against the new pairs beyond it.
     """
-    frontier, found = materialize_counted(start.select("src", "dst").distinct())
+    frontier, found, reached = materialize_measured(start.select("src", "dst").distinct())
     levels = [(frontier, start_distance)]
-    reached = found
     steps = 0
     next_arcs = arcs.select(F.col("src").alias("mid"), F.col("dst").alias("next"))
-    limit = _broadcast_pairs(start.sparkSession)
+    limit = broadcast_limit(start.sparkSession)
     while max_steps is None or steps < max_steps:
         known = _union_all([lv.select("src", "dst") for lv, _ in levels])
-        # The exact size of the reached set is known from the counts observed
-        # while writing each level: broadcast it only while it is provably
-        # small, otherwise let the anti-join shuffle both sides.
+        # The size of the reached set is measured while each level is written:
+        # broadcast it only while it is under the session's threshold,
+        # otherwise let the anti-join shuffle both sides.
         if reached <= limit:
             known = F.broadcast(known)
         grown = (frontier.select("src", F.col("dst").alias("mid"))
@@ -160,25 +182,15 @@ def walk(start: DataFrame, arcs: DataFrame, max_steps: int | None = None,
                  .select("src", F.col("next").alias("dst"))
                  .distinct()
                  .join(known, ["src", "dst"], "left_anti"))
-        frontier, found = materialize_counted(grown)
+        frontier, found, size = materialize_measured(grown)
         steps += 1
         if found == 0:
             break
-        reached += found
+        reached += size
         levels.append((frontier, start_distance + steps))
     return _union_all([lv.withColumn("distance", F.lit(d)) for lv, d in levels])
 
 
-def _broadcast_pairs(spark) -> int:
-    """How many pairs fit under the session's broadcast threshold (0 if disabled)."""
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        size = int(str(threshold).lower().rstrip("b"))
-    except ValueError:
-        size = 10 * 1024 * 1024
-    return max(size, 0) // PAIR_BYTES
-
-
 def reachable_pairs(arcs: DataFrame, sources: DataFrame | None = None,
                     max_steps: int | None = None) -> DataFrame:
     """``(src, dst, distance)`` for every node ``dst`` reachable from ``src`` in
@@ -223,18 +235,22 @@ def upstream_blockers(pending: DataFrame, edges: DataFrame, completed_keys: Data
 def cycle_core(arcs: DataFrame) -> DataFrame:
     """Arcs left after repeatedly removing nodes without an incoming or an
     outgoing arc. Every cycle survives; acyclic chains peel away."""
-    current, size = materialize_counted(arcs)
+    current, size, current_bytes = materialize_measured(arcs)
+    limit = broadcast_limit(arcs.sparkSession)
     while True:
         has_in = current.select(F.col("dst").alias("node")).distinct()
         has_out = current.select(F.col("src").alias("node")).distinct()
         alive = has_in.join(has_out, "node", "left_semi")
+        # Surviving nodes are no larger than the arcs left (each has one).
+        if current_bytes <= limit:
+            alive = F.broadcast(alive)
         trimmed = (current.join(alive.withColumnRenamed("node", "src"), "src", "left_semi")
                    .join(alive.withColumnRenamed("node", "dst"), "dst", "left_semi")
                    .select("src", "dst"))
-        trimmed, new_size = materialize_counted(trimmed)
+        trimmed, new_size, new_bytes = materialize_measured(trimmed)
         if new_size == size:
             return trimmed
-        current, size = trimmed, new_size
+        current, size, current_bytes = trimmed, new_size, new_bytes
 
 
 def dependency_cycles(edges: DataFrame) -> DataFrame:
@@ -276,7 +292,9 @@ def dependency_tree(defs: DataFrame, edges: DataFrame, max_depth: int = 100) ->
     ``DepthLimitExceeded`` instead of being cut.
     """
     d = defs.withColumn("_k", key("job_name"))
-    arcs = _definition_arcs(d, edges)
+    arcs, _, arc_bytes = materialize_measured(_definition_arcs(d, edges))
+    if arc_bytes <= broadcast_limit(defs.sparkSession):
+        arcs = F.broadcast(arcs)
     frontier = materialize(tree_roots(d, edges).select(
         F.array("_k").alias("keys"), F.array("job_name").alias("names"),
         F.col("_k").alias("last"), F.lit(0).alias("level")))
