@@ -49,20 +49,20 @@ def sources_df(spark, pairs):
 
 def readiness_case(spark):
     defs = defs_df(spark, [("A", 1), ("B", 2), ("C", 1), ("D", 3), ("E", 1), ("F", 1),
-                           ("S1", 1), ("S2", 5), ("S3", 5), ("S4", 5), ("X", 1), ("Y", 1),
+                           ("SP1", 1), ("SP2", 5), ("SP3", 5), ("SP4", 5), ("X", 1), ("Y", 1),
                            ("Z", 9)])
     edges = edges_df(spark, [("B", "A"), ("C", "A"), ("D", "B"), ("D", "C"), ("E", "GHOST"),
                              ("X", "Y"), ("Y", "X"), ("ORPHAN", "A")])
-    sources = sources_df(spark, [("S1", "SharePointList"), ("S2", "SharePointList"),
-                                 ("S2", "SharePoint"), ("S3", "sharepointlist"),
-                                 ("S4", "SharePointList"), ("B", "Sql")])
+    sources = sources_df(spark, [("SP1", "SharePointList"), ("SP2", "SharePointList"),
+                                 ("SP2", "SharePoint"), ("SP3", "sharepointlist"),
+                                 ("SP4", "SharePointList"), ("B", "Sql")])
     runs = runs_df(spark, [("A", t("21:50"), t("22:00"), "OK"),
                            ("B", t("21:55"), t("22:05"), "Error"),
                            ("C", t("22:10"), t("22:20"), "OK"),
                            ("C", t("22:30"), t("22:40"), "Error"),
                            ("F", t("22:10"), t("22:15"), "Success"),
-                           ("S1", t("22:01"), t("22:02"), "Error"),
-                           ("S2", t("22:30"), None, "Ongoing")])
+                           ("SP1", t("22:01"), t("22:02"), "Error"),
+                           ("SP2", t("22:30"), None, "Ongoing")])
     return defs, edges, sources, runs
 
 
@@ -74,15 +74,15 @@ def test_readiness_chain(spark):
     defs, edges, sources, runs = readiness_case(spark)
     stats = fr.cycle_stats(runs, CUTOFF)
     assert names(fr.completed_jobs(stats)) == ["A", "C"]
-    assert names(fr.error_jobs(stats)) == ["B", "C", "S1"]
+    assert names(fr.error_jobs(stats)) == ["B", "C", "SP1"]
     pending = fr.pending_jobs(defs, stats)
     attempts = {r["job_name"]: r["attempt_count"] for r in pending.collect()}
-    assert sorted(attempts) == ["B", "D", "E", "F", "S1", "S2", "S3", "S4", "X", "Y", "Z"]
-    assert attempts["S1"] == 1 and sum(attempts.values()) == 1
+    assert sorted(attempts) == ["B", "D", "E", "F", "SP1", "SP2", "SP3", "SP4", "X", "Y", "Z"]
+    assert attempts["SP1"] == 1 and sum(attempts.values()) == 1
     assert names(fr.blocked_jobs(pending, edges, stats)) == ["D", "E", "X", "Y"]
     unblocked = fr.unblocked_jobs(pending, edges, stats)
     backlog = fr.ordered_backlog(fr.ready_jobs(fr.flag_sharepoint(unblocked, sources)))
-    assert [r["job_name"] for r in backlog.collect()] == ["F", "B", "S2", "S3", "Z"]
+    assert [r["job_name"] for r in backlog.collect()] == ["F", "B", "SP2", "SP3", "Z"]
     assert [r["rank"] for r in backlog.collect()] == [1, 2, 3, 4, 5]
 
 
@@ -90,7 +90,7 @@ def test_tree_roots_paths_and_cycle(spark):
     defs, edges, _, _ = readiness_case(spark)
     tree = g.dependency_tree(defs, edges)
     paths = sorted(r["full_path"] for r in tree.collect())
-    assert paths == sorted(["A", "F", "S1", "S2", "S3", "S4", "Z", "A > B", "A > C",
+    assert paths == sorted(["A", "F", "SP1", "SP2", "SP3", "SP4", "Z", "A > B", "A > C",
                             "A > B > D", "A > C > D"])
     deepest = tree.where("full_path = 'A > B > D'").first()
     assert deepest["level"] == 2 and deepest["indented_name"] == "  ·   · D"
