@@ -1,9 +1,9 @@
 """Zone-less timestamp helpers.
 
 All stored instants are ``TIMESTAMP_NTZ`` holding UTC. Literals are built
-from text so that the session time zone never shifts them, and differences
-are taken with ``timestamp_diff``, which does plain calendar arithmetic on
-zone-less values.
+from text so that the session time zone never shifts them, and differences,
+truncation and shifts are computed from date and time fields as wall-clock
+microseconds, which no session time zone can change.
 """
 
 from __future__ import annotations
@@ -32,19 +32,63 @@ def to_local(c, tz: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), col(c))
 
 
+def _epoch_date() -> Column:
+    return F.lit("1970-01-01").cast("date")
+
+
+def wall_micros(c) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp's wall-clock
+    reading, computed from its date and time fields.
+
+    Spark's ``timestamp_diff``, ``date_trunc`` and ``date_format`` read
+    zone-less values through the session time zone around daylight-saving
+    changes; field extraction does not, so all arithmetic goes through this.
+    """
+    c = col(c)
+    days = F.datediff(F.to_date(c), _epoch_date()).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), c)
+    return (days * F.lit(86_400_000_000) + F.hour(c).cast("long") * F.lit(3_600_000_000)
+            + F.minute(c).cast("long") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("long"))
+
+
+def from_wall_micros(us: Column) -> Column:
+    """The zone-less timestamp whose wall-clock reading is ``us`` after 1970-01-01."""
+    days = floor_div(us, 86_400_000_000)
+    rest = us - days * F.lit(86_400_000_000)
+    hours = floor_div(rest, 3_600_000_000)
+    rest = rest - hours * F.lit(3_600_000_000)
+    minutes = floor_div(rest, 60_000_000)
+    rest = rest - minutes * F.lit(60_000_000)
+    day = F.date_add(_epoch_date(), days.cast("int"))
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                hours.cast("int"), minutes.cast("int"),
+                                (rest / F.lit(1_000_000)).cast("decimal(8,6)"))
+
+
+def add_micros(c, micros) -> Column:
+    """``c`` moved by ``micros`` microseconds of wall-clock time."""
+    amount = micros if isinstance(micros, Column) else F.lit(int(micros))
+    return from_wall_micros(wall_micros(c) + amount)
+
+
 def micros_between(start, end) -> Column:
-    return F.timestamp_diff("MICROSECOND", col(start), col(end))
+    return wall_micros(end) - wall_micros(start)
+
+
+_UNIT_MICROS = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000}
 
 
 def boundaries_crossed(unit: str, start, end) -> Column:
     """Number of ``unit`` boundaries between two instants (both truncated first)."""
-    return F.timestamp_diff(unit, F.date_trunc(unit, col(start)), F.date_trunc(unit, col(end)))
+    size = _UNIT_MICROS[unit.lower()]
+    return floor_div(wall_micros(end), size) - floor_div(wall_micros(start), size)
 
 
 def round_half_up_seconds(c) -> Column:
     """Round to the whole second, half a second rounding up."""
-    shifted = F.timestamp_add("MICROSECOND", F.lit(500_000), col(c))
-    return F.date_trunc("second", shifted).cast("timestamp_ntz")
+    return from_wall_micros(floor_div(wall_micros(c) + F.lit(500_000), 1_000_000)
+                            * F.lit(1_000_000))
 
 
 def floor_div(a: Column, b: int) -> Column:
@@ -64,4 +108,5 @@ def ceil_div(a: Column, b: int) -> Column:
 def previous_day_at(now, hour: int) -> Column:
     """``hour``:00 on the calendar day before the date of ``now``."""
     day_before = F.date_sub(F.to_date(ts_lit(now)), 1)
-    return F.timestamp_add("HOUR", F.lit(hour), day_before.cast("timestamp_ntz"))
+    return F.make_timestamp_ntz(F.year(day_before), F.month(day_before),
+                                F.dayofmonth(day_before), F.lit(hour), F.lit(0), F.lit(0))

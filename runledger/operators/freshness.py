@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions.columns import equals_ci, key
 from runledger.functions.ranking import global_rank, rank_small
-from runledger.functions.timecols import previous_day_at, ts_lit
+from runledger.functions.timecols import micros_between, previous_day_at, ts_lit
 
 PENDING_COLUMNS = ["job_name", "workspace_id", "workspace_name", "object_type", "object_id",
                    "object_name", "priority", "attempt_count"]
@@ -247,7 +247,7 @@ def needs_refresh(result: Column, end_time: Column, cutoff, now,
             .when(F.coalesce((r == "ok") & (end_time >= c), F.lit(False)), F.lit(False))
             .when(end_time.isNull(), F.lit(False))
             .otherwise((end_time < c)
-                       | (end_time <= F.timestamp_add("HOUR", F.lit(-backoff_hours), n))))
+                       | (micros_between(end_time, n) >= F.lit(backoff_hours * 3_600_000_000))))
 
 
 def stale_jobs(defs: DataFrame, jobs: DataFrame, cutoff, now, backoff_hours: int = 1) -> DataFrame:

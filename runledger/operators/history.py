@@ -8,15 +8,26 @@ crossed" truncate both ends to the unit before subtracting, so 10:00:59 to
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import equals_ci, key
 from runledger.functions.ranking import rank_small
-from runledger.functions.timecols import boundaries_crossed, micros_between, to_local, ts_lit
+from runledger.functions.timecols import (boundaries_crossed, floor_div, micros_between, to_local,
+                                          ts_lit)
 from runledger.operators.freshness import SHAREPOINT_PREFIX, sharepoint_keys
 
 RUN_TZ = "Asia/Tokyo"
+
+
+def _shift(now, hours: int) -> str:
+    """``now`` (text or datetime) moved by whole hours, as text."""
+    moment = now if isinstance(now, dt.datetime) else dt.datetime.fromisoformat(str(now))
+    return (moment + dt.timedelta(hours=hours)).isoformat(sep=" ")
+
+
 STATE_TZ = "Europe/Warsaw"
 
 
@@ -52,7 +63,9 @@ def executions_enriched(executions: DataFrame, jobs: DataFrame, sources: DataFra
                     to_local("end_time", tz).alias("end_local"),
                     to_local("created_at", tz).alias("created_local"),
                     F.to_date(start_local).alias("start_date"),
-                    F.date_format(start_local, "HH:00:00").alias("start_hour"),
+                    F.when(start_local.isNotNull(),
+                           F.format_string("%02d:00:00", F.hour(start_local)))
+                    .alias("start_hour"),
                     F.when(F.col("_sp"), F.lit("Sharepoint")).otherwise(F.lit("Other"))
                     .alias("datasource")))
 
@@ -127,10 +140,11 @@ def failed_executions(executions: DataFrame) -> DataFrame:
 def stuck_open_runs(executions: DataFrame, now, limit_hours: int = 12) -> DataFrame:
     """Open runs started at least ``limit_hours`` before ``now``, with whole hours open."""
     n = ts_lit(now)
-    limit = F.timestamp_add("HOUR", F.lit(-limit_hours), n)
+    limit = ts_lit(_shift(now, -limit_hours))
     return (executions.where(F.col("end_time").isNull() & (F.col("start_time") <= limit))
             .select("execution_id", "job_name", "start_time", "result",
-                    F.timestamp_diff("HOUR", F.col("start_time"), n).alias("open_hours")))
+                    floor_div(micros_between(F.col("start_time"), n), 3_600_000_000)
+                    .alias("open_hours")))
 
 
 def duration_quantiles_approx(executions: DataFrame, accuracy: int = 100_000) -> DataFrame:

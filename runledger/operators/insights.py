@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import equals_ci, key, smallest
-from runledger.functions.timecols import micros_between, ts_lit
+from runledger.functions.timecols import add_micros, micros_between, ts_lit
 from runledger.operators.graph import downward_arcs, walk
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -63,7 +63,8 @@ def cycle_progress(defs: DataFrame, executions: DataFrame, cutoff, now) -> DataF
             .withColumn("completed_total", F.sum("completed_in_hour").over(running))
             .withColumn("definitions", total.select("definitions").scalar())
             .select("hour_index",
-                    F.timestamp_add("HOUR", F.col("hour_index"), c).alias("hour_start"),
+                    add_micros(c, F.col("hour_index").cast("long") * F.lit(MICROS_PER_HOUR))
+                    .alias("hour_start"),
                     F.col("completed_in_hour").cast("long").alias("completed_in_hour"),
                     F.col("completed_total").cast("long").alias("completed_total"),
                     "definitions",
