@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.llm.storage import documents, save
-from runledger.llm.words import (BASE, BASE_INVERSE, LOWER, Hasher, _power_table, as_lists,
-                                 find_words, mix, pieces, sequence_hash, text_bytes, windows)
+from runledger.llm.words import (LOWER, Hasher, as_lists, find_words, pieces, run_hashes, sequence_hash,
+                                 text_bytes, windows)
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -50,10 +50,7 @@ def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         lines = find_words(data, at, NEWLINE)
         own = np.searchsorted(words.start, np.append(lines.start, len(data)))
         size = np.diff(own)
-        rolled = np.concatenate([np.zeros(1, np.uint64), np.cumsum(
-            folded * _power_table(BASE, len(folded)), dtype=np.uint64)])
-        normal = mix((rolled[own[1:]] - rolled[own[:-1]])
-                     * _power_table(BASE_INVERSE, len(rolled))[own[:-1]] + size.astype(np.uint64))
+        normal = run_hashes(folded, own)
         raw = exact.spans(lines.start, lines.end)
 
         repeated, twice = np.zeros(piece.num_rows, np.int64), np.zeros(piece.num_rows, np.int64)

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.llm.storage import documents
-from runledger.llm.words import LOWER, SPACE, Hasher, Words, as_lists, find_words, pieces, text_bytes
+from runledger.llm.words import (LOWER, PUNCTUATION, Hasher, Words, as_lists, find_words, pieces,
+                                 text_bytes)
 from runledger.sources.tables import table_path
 
 #: Labelled documents that the weights are fitted on, at most.
@@ -37,9 +38,6 @@ MIN_Z = 3.0
 MIN_LOG_ODDS = 2.0
 DRIFT = 0.5
 
-SEPARATOR = SPACE.copy()
-SEPARATOR[[b for b in range(128) if chr(b) in "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"]] = True
-
 
 class Model(NamedTuple):
     units: np.ndarray    # sorted hashes of words and word beginnings
@@ -51,7 +49,7 @@ class Model(NamedTuple):
 def _units(piece: pa.RecordBatch) -> tuple[Words, np.ndarray]:
     """Words of a piece, and for each its own hash and those of its beginnings (0: none)."""
     data, at = text_bytes(piece.column("text"))
-    words = find_words(data, at, SEPARATOR)
+    words = find_words(data, at, PUNCTUATION)
     hasher = Hasher(LOWER[data])
     units = [hasher.spans(words.start, words.end)]
     for length in PREFIXES:
@@ -155,6 +153,18 @@ def find_passages(docs: DataFrame, model: Model, id_column: str = "doc_id",
         "passages array<struct<begin: int, end: int, surplus: double>>").withColumnRenamed("id", id_column)
 
 
+def without_toxic(docs: DataFrame, model: Model, limit: float = TOXIC_FROM, text_column: str = "text"
+                  ) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``limit``; null texts count as empty."""
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = _segment_batches(model)
+        for piece in pieces(batches, text_column):
+            texts = pa.RecordBatch.from_arrays([piece.column(text_column)] * 2, ["id", "text"])
+            scores = next(score(iter([texts]))).column("score").to_numpy()
+            yield piece.filter(pa.array(scores < limit))
+    return docs.mapInArrow(select, docs.schema)
+
+
 def _log_odds(clean: np.ndarray, toxic: np.ndarray, n_clean: float, n_toxic: float
               ) -> tuple[np.ndarray, np.ndarray]:
     """Log-odds ratio under the pooled prior, and how many deviations it lies from 0."""

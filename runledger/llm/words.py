@@ -23,6 +23,10 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+#: White space and ASCII punctuation, where words shall be bare.
+PUNCTUATION = SPACE.copy()
+PUNCTUATION[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
+
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -129,6 +133,14 @@ def sequence_hash(words: np.ndarray, start: np.ndarray, width: int) -> np.ndarra
     return mix(total)
 
 
+def run_hashes(words: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Hash of the words from each edge up to the next, in their order."""
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * _power_table(BASE, len(words)), out=total[1:])
+    return mix((total[edges[1:]] - total[edges[:-1]]) * _power_table(BASE_INVERSE, len(total))[edges[:-1]]
+               + np.diff(edges).astype(np.uint64))
+
+
 def as_lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:
     """A list column holding ``sizes`` consecutive values in each row."""
     at = np.zeros(len(sizes) + 1, np.int32)
