@@ -18,23 +18,22 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the long columns ``a`` and ``b``. Alternates two steps: all
     higher neighbours of a node move to the lowest one, then all lower ones
-    do. The number of links never grows, and a few passes leave a star around
-    each component's lowest node. No node's neighbours meet in one task.
+    do. A few passes leave a star around each component's lowest node. No node's neighbours meet in one task.
     """
     stars = save(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .distinct(), "links")
-    before = None
     while True:
+        leading = stars.select(F.col("b").alias("a")).distinct()
+        twice = stars.groupBy("a").count().where("count > 1").select("a")
+        if stars.join(leading, "a", "left_semi").select("a").unionAll(twice).isEmpty():
+            break
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         higher = (both.join(_lowest(both), "a").where("b > a AND b != low")
-                  .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+                  .select(F.col("b").alias("a"), F.col("low").alias("b"))
+                  .unionByName(_lowest(both).where("a != low").select("a", F.col("low").alias("b"))).distinct())
         lower = (higher.join(_lowest(higher), "a")
-                 .select(F.explode(F.array(F.col("a"), F.col("b"))).alias("a"), F.col("low").alias("b"))
+                 .select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
                  .where("a != b").distinct())
         stars = save(lower, "links")
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     roots = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
