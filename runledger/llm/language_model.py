@@ -35,7 +35,7 @@ SEGMENT_BYTES = 1 << 18
 MAX_FILTER_BYTES = 256 << 20
 PROBES = 4
 LEVEL_BASE = 1.6
-FREQUENT_WORDS = 1 << 16
+FREQUENT_WORDS = 1 << 18
 TUNING_ROWS = 2_000
 #: Candidate weights of the word distribution against the pair counts.
 PRIORS = np.array([10.0, 30.0, 100.0, 300.0, 1e3, 3e3, 1e4, 1e5, 1e6])
@@ -61,11 +61,11 @@ def _tokens(piece: pa.RecordBatch) -> Tokens:
 
 
 def _count_batches(segments: int | None):
-    """Counts per piece: of words, or of pairs (and words again) with their segment."""
+    """Counts per piece: of words, or of pairs with their segment."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text", 4 << 20):
             tokens = _tokens(piece)
-            grams = tokens.words if segments is None else np.concatenate([tokens.words, tokens.pairs])
+            grams = tokens.words if segments is None else tokens.pairs
             gram, n = np.unique(grams, return_counts=True)
             columns = [pa.array(gram.view(np.int64)), pa.array(n)]
             if segments is None:
@@ -252,7 +252,9 @@ def train(texts: DataFrame, counts: DataFrame) -> Model:
     order = np.argsort(words)
     segments = -(-min(tokens, MAX_FILTER_BYTES) // SEGMENT_BYTES)
     parts = min(segments, max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1))
+    segment = F.pmod(F.shiftrightunsigned("gram", 32), F.lit(segments)).cast("int").alias("segment")
     filled = (texts.select("text").mapInArrow(_count_batches(segments), "segment int, gram long, n long")
+              .unionByName(counts.select(segment, "gram", "n"))
               .repartition(parts, "segment").groupBy("segment", "gram").agg(F.sum("n").alias("n"))
               .sortWithinPartitions("segment", F.desc("n"))
               .mapInArrow(_fill_batches, "segment int, bits binary"))

@@ -136,9 +136,9 @@ def link_groups(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     First every node is compared with the heaviest node of each of its
     groups. From then on only nodes in different components matter: groups of
-    up to ``SMALL_GROUP`` nodes are compared pair by pair; in larger ones,
-    each round compares the nodes still outside the group's main component
-    with the heaviest of them and with ``DELEGATES`` nodes of that component,
+    up to ``SMALL_GROUP`` nodes are compared pair by pair. Larger groups with
+    the same heaviest node form a family; each round compares the nodes still
+    outside the family's main component with the heaviest of them and with ``DELEGATES`` nodes of that component,
     the heaviest of as many random parts, until a round finds no link.
     """
     hub = F.max_by("node", F.struct("weight", "node"))
@@ -146,25 +146,26 @@ def link_groups(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     members = save(keys.join(groups, "key"), "key-groups")
     pairs = members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     links = save(confirm(pairs, sets, percent), "confirmed")
+    families = save(members.where(F.col("size") > SMALL_GROUP).select("hub", "node", "weight").distinct(),
+                    "families")
     for turn in range(MAX_ROUNDS):
         found = connected_components(links)
-        placed = (members.join(found, "node", "left")
-                  .withColumn("component", F.coalesce("component", "node")))
+        component = F.coalesce("component", "node").alias("component")
         if turn == 0:
-            small = placed.where(F.col("size") <= SMALL_GROUP).select("key", "node", "component")
+            small = (members.where(F.col("size") <= SMALL_GROUP).join(found, "node", "left")
+                     .select("key", "node", component))
             other = small.select("key", F.col("node").alias("b"), F.col("component").alias("apart"))
             pairs = (small.join(other, "key").where("node < b AND component != apart")
                      .select(F.col("node").alias("a"), "b").distinct())
         else:
-            large = placed.where(F.col("size") > SMALL_GROUP)
-            main = (large.where("node = hub").select("key", F.col("component").alias("main")))
-            outside = large.join(main, "key").where("component != main")
-            chosen = outside.groupBy("key").agg(hub.alias("b"))
+            placed = families.join(found, "node", "left").select("hub", "node", "weight", component)
+            main = placed.where("node = hub").select("hub", F.col("component").alias("main"))
+            outside = placed.join(main, "hub").where("component != main")
+            heaviest = F.max_by("node", F.struct("weight", "node")).alias("b")
+            chosen = outside.groupBy("hub").agg(heaviest)
             slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(DELEGATES))
-            delegates = (placed.select("node", "weight", "component").distinct()
-                         .groupBy(F.col("component").alias("main"), slot.alias("slot"))
-                         .agg(hub.alias("b")))
-            pairs = (outside.join(chosen, "key").select("node", "b")
+            delegates = (placed.groupBy(F.col("component").alias("main"), slot.alias("slot")).agg(heaviest))
+            pairs = (outside.join(chosen, "hub").select("node", "b")
                      .unionByName(outside.select("node", "main").distinct().join(delegates, "main")
                                   .select("node", "b")).where("node != b")
                      .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
