@@ -105,6 +105,23 @@ def picker_items(catalog: DataFrame, defs: DataFrame, types=REFRESHABLE_TYPES,
                                                        "left_semi")
 
 
+def picker_filters(items: DataFrame) -> DataFrame:
+    """What the picker's two lists, ``type`` and ``workspace_name``, still offer.
+
+    One row per list, choice in the other list (``has_choice`` false: none) and
+    offered value, with the number of items behind it. A null workspace name
+    is a value like any other.
+    """
+    def offered(shown: str, other: str):
+        return [F.struct(F.lit(shown).alias("filter"), F.lit(chosen).alias("has_choice"),
+                         (F.col(other) if chosen else F.lit(None).cast("string")).alias("chosen"),
+                         F.col(shown).alias("value")) for chosen in (False, True)]
+
+    rows = F.array(*offered("type", "workspace_name"), *offered("workspace_name", "type"))
+    return (items.select(F.inline(rows)).groupBy("filter", "has_choice", "chosen", "value")
+            .agg(F.count(F.lit(1)).alias("item_count")))
+
+
 def items_by_type(catalog: DataFrame) -> DataFrame:
     return (catalog.groupBy("type").agg(F.count(F.lit(1)).alias("item_count"))
             .orderBy(F.col("type").asc_nulls_first()))

@@ -48,15 +48,19 @@ def executions_enriched(executions: DataFrame, jobs: DataFrame, sources: DataFra
     """Runs with local times, local start date and hour, the item type from the
     latest-state table, and a ``Sharepoint``/``Other`` datasource label.
 
-    Both lookups are one row per job key, so the join keeps one row per run;
-    they are small per-job tables that the planner broadcasts by size, and
-    otherwise a skewed job is split by adaptive skew-join handling.
+    The item types and the labels form one table with a row per job key, so
+    the runs are joined once: adaptive execution splits a job that has very
+    many runs only where a single join reads the shuffle.
     """
-    types = jobs.groupBy(key("job_name").alias("_k")).agg(F.min("object_type").alias("_type"))
-    sp = sharepoint_keys(sources, prefix).withColumn("_sp", F.lit(True))
+    types = jobs.select(key("job_name").alias("_k"), F.col("object_type").alias("_type"),
+                        F.lit(None).cast("boolean").alias("_sp"))
+    sp = sharepoint_keys(sources, prefix).select(
+        "_k", F.lit(None).cast("string").alias("_type"), F.lit(True).alias("_sp"))
+    known = (types.unionByName(sp).groupBy("_k")
+             .agg(F.min("_type").alias("_type"), F.max("_sp").alias("_sp")))
     runs = executions.withColumn("_k", key("job_name"))
     start_local = to_local("start_time", tz)
-    return (runs.join(types, "_k", "left").join(sp, "_k", "left")
+    return (runs.join(known, "_k", "left")
             .select("execution_id", "job_name", "result", "error_message", "job_type",
                     F.col("_type").alias("object_type"),
                     start_local.alias("start_local"),
@@ -70,6 +74,13 @@ def executions_enriched(executions: DataFrame, jobs: DataFrame, sources: DataFra
                     .alias("datasource")))
 
 
+def sharepoint_runs(executions: DataFrame, sources: DataFrame, prefix: str = SHAREPOINT_PREFIX
+                    ) -> DataFrame:
+    """The runs that ``executions_enriched`` labels ``Sharepoint``."""
+    return (executions.withColumn("_k", key("job_name"))
+            .join(sharepoint_keys(sources, prefix).select("_k"), "_k", "left_semi").drop("_k"))
+
+
 def hourly_run_profile(enriched: DataFrame) -> DataFrame:
     """Runs, failures (Error or Failed) and open runs per local date, hour, type, source."""
     failed = equals_ci("result", "error") | equals_ci("result", "failed")

@@ -27,6 +27,10 @@ STATUS_RESULTS = {"Completed": "OK", "Failed": "Error", "Cancelled": "Error",
 ITEM_JOB_TYPES = {"Dataflow": "Refresh", "DataPipeline": "Pipeline", "CopyJob": "Execute",
                   "SemanticModel": "DefaultJob", "Notebook": "RunNotebook"}
 
+# What the log says of a launch that was not due.
+SKIPPED_RESPONSE = '{"skipped":true}'
+SKIPPED_REASON = '{"reason":"trigger condition was false"}'
+
 OBSERVATION_COLUMNS = ["response_id", "execution_id", "job_name", "start_time", "end_time",
                        "result", "error_message", "job_type", "object_type", "is_valid"]
 
@@ -55,15 +59,15 @@ def latest_runs(responses: DataFrame, keep_body: bool = False) -> DataFrame:
     """One observation per response; ``is_valid`` marks 2xx responses whose body
     is a JSON object (others carry no run)."""
     valid = (F.col("http_status").between(200, 299)) & is_json_object("body")
-    body = parse("body", schemas.HISTORY_BODY)
-    runs = F.coalesce(body["value"], F.array().cast("array<" + schemas.HISTORY_RUN.simpleString()
+    runs = F.coalesce(F.col("_runs"), F.array().cast("array<" + schemas.HISTORY_RUN.simpleString()
                                                     + ">"))
     semantic = F.col("object_type") == "SemanticModel"
     unfiltered = F.coalesce(semantic | (F.col("call_kind") == "on_demand"), F.lit(False))
     dataflow = F.coalesce(F.col("object_type") == "Dataflow", F.lit(False))
     eligible = F.filter(runs, lambda r: F.coalesce(r["status"] != "Cancelled", F.lit(True))
                         & (~dataflow | F.coalesce(r["jobType"] == "Refresh", F.lit(False))))
-    run = F.when(unfiltered, F.get(runs, 0)).otherwise(F.get(eligible, 0))
+    picked = F.when(unfiltered, F.get(runs, 0)).otherwise(F.get(eligible, 0))
+    run = F.col("_run")
     sm = F.coalesce(semantic, F.lit(False))
     start = F.when(sm, run["startTime"]).otherwise(run["startTimeUtc"])
     end = F.when(sm, run["endTime"]).otherwise(run["endTimeUtc"])
@@ -73,7 +77,11 @@ def latest_runs(responses: DataFrame, keep_body: bool = False) -> DataFrame:
     def field(on_run: Column, never: Column) -> Column:
         return F.when(~F.col("_valid"), F.lit(None)).when(has_run, on_run).otherwise(never)
 
-    out = responses.withColumn("_valid", valid).select(
+    # Each step has its own column, so a body is parsed once.
+    chosen = (responses.withColumn("_valid", F.coalesce(valid, F.lit(False)))
+              .withColumn("_runs", parse("body", schemas.HISTORY_BODY)["value"])
+              .withColumn("_run", picked))
+    out = chosen.select(
         "response_id", F.col("pipeline_run_id").alias("execution_id"), "job_name",
         field(_instant(start), F.col("requested_at")).cast("timestamp_ntz").alias("start_time"),
         field(_instant(end), F.col("requested_at")).cast("timestamp_ntz").alias("end_time"),
@@ -101,8 +109,12 @@ def attempt_log_rows(runs: DataFrame, log: DataFrame, cutoff, backoff_hours: int
     (``trigger_refresh_post`` or ``trigger_skipped``) judged at the request time.
 
     Ids continue densely from the log's current maximum in response order;
-    the maximum is a scalar subquery, the numbering a distributed rank.
+    the maximum is a scalar subquery, the numbering a distributed rank over the
+    response ids alone, which the bodies join afterwards.
     """
+    steps = F.when(F.col("is_valid"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    ranked = global_rank(runs.select("response_id", F.explode(steps).alias("_step")),
+                         [F.col("response_id").asc(), F.col("_step").asc()], "_n")
     poll = runs.select(
         "response_id", F.lit(0).alias("_step"), F.col("requested_at").alias("logged_at"),
         F.col("execution_id").alias("pipeline_run_id"), "job_name",
@@ -122,11 +134,9 @@ def attempt_log_rows(runs: DataFrame, log: DataFrame, cutoff, backoff_hours: int
         F.when(launch, F.lit("trigger_refresh_post")).otherwise(F.lit("trigger_skipped"))
         .alias("phase"),
         F.col("result").alias("item_status"), F.lit(None).cast("string").alias("http_status"),
-        F.lit(None).cast("string").alias("api_response_json"),
-        F.lit(None).cast("string").alias("error_message"))
-    ranked = global_rank(poll.unionByName(decision),
-                         [F.col("response_id").asc(), F.col("_step").asc()], "_n")
+        F.when(~launch, F.lit(SKIPPED_RESPONSE)).alias("api_response_json"),
+        F.when(~launch, F.lit(SKIPPED_REASON)).alias("error_message"))
     start = log.agg(F.coalesce(F.max("attempt_log_id"), F.lit(0)).alias("m")).select("m").scalar()
-    return ranked.select((start + F.col("_n")).cast("long").alias("attempt_log_id"),
-                         *[f.name for f in schemas.ATTEMPT_LOG.fields
-                           if f.name != "attempt_log_id"]).orderBy("attempt_log_id")
+    return (poll.unionByName(decision).join(ranked, ["response_id", "_step"])
+            .select((start + F.col("_n")).cast("long").alias("attempt_log_id"),
+                    *[f.name for f in schemas.ATTEMPT_LOG.fields if f.name != "attempt_log_id"]))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import equals_ci, key
-from runledger.functions.timecols import ceil_div, micros_between, ts_lit
+from runledger.functions.timecols import ceil_div, micros_between, to_local, ts_lit
 
 AXIS_POINTS = 1440
 STEP_MICROS = 60_000_000
@@ -85,43 +85,45 @@ def active_failed_runs(executions: DataFrame, now, points: int = AXIS_POINTS,
     return active_runs(failed, now, "active_failed_runs", points, step_micros)
 
 
+def timeline_page(executions: DataFrame, now, tz: str, points: int = AXIS_POINTS,
+                  step_micros: int = STEP_MICROS) -> DataFrame:
+    """Active and failed runs per axis point, with the point and the axis bounds in ``tz``."""
+    start = _axis_start(now, points, step_micros)
+    failed = active_failed_runs(executions, now, points, step_micros).drop("point_utc")
+    return (active_runs(executions, now, "active_runs", points, step_micros).join(failed, "point_index")
+            .select("point_utc", to_local("point_utc", tz).alias("point_local"),
+                    to_local(start, tz).alias("axis_min_local"),
+                    to_local(ts_lit(now), tz).alias("axis_max_local"), "active_runs", "active_failed_runs"))
+
+
 def active_runs_by_job(executions: DataFrame, now, points: int = AXIS_POINTS,
                        step_micros: int = STEP_MICROS) -> DataFrame:
     """``(job_name, point_index, active_runs)`` for every job and point with at least
     one run in progress; empty cells are omitted.
 
-    Changes are summed per (job, spelling, index) first, so each window
-    partition holds at most ``points + 1`` rows however many runs a job has;
-    constant stretches are then expanded to their points. The displayed
-    name is the smallest spelling among the runs active at that point; the
-    spellings of a job are numbered in code-point order so that the final
-    aggregation works on integers and stays a hash aggregation.
+    Changes are summed per (job, index) first, so each window partition holds
+    at most ``points + 1`` rows however many runs a job has; constant
+    stretches are then expanded to their points. A job is shown under the
+    smallest spelling among its runs on the axis, the same at every point.
     """
     ranges = covered_ranges(executions, now, points, step_micros).withColumn(
         "_k", key("job_name"))
-    spellings = (ranges.select("_k", "job_name").distinct()
-                 .withColumn("_sid", F.row_number().over(
-                     Window.partitionBy("_k").orderBy("job_name"))))
-    # At most points + 1 change rows per (job, spelling) survive the sum. They
-    # are hash-partitioned by job with an explicit partition count: adaptive
+    # At most points + 1 change rows per job survive the sum. They are
+    # hash-partitioned by job with an explicit partition count: adaptive
     # execution would otherwise fold this small stage into a few tasks right
-    # before the expansion to points multiplies it, and the same partitioning
-    # serves the window and the per-(job, point) aggregation without a shuffle.
+    # before the expansion to points multiplies it.
     partitions = int(executions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    changes = (_deltas(ranges.join(spellings, ["_k", "job_name"]), "_k", "_sid")
-               .groupBy("_k", "_sid", "idx").agg(F.sum("d").alias("d"))
+    changes = (_deltas(ranges, "_k", "job_name").groupBy("_k", "idx")
+               .agg(F.sum("d").alias("d"), F.min("job_name").alias("job_name"))
                .repartition(partitions, "_k"))
-    by_job = Window.partitionBy("_k", "_sid").orderBy("idx")
+    by_job = Window.partitionBy("_k").orderBy("idx")
     stretches = (changes
                  .withColumn("cnt", F.sum("d").over(by_job.rowsBetween(
                      Window.unboundedPreceding, 0)))
                  .withColumn("until", F.lead("idx").over(by_job))
+                 .withColumn("job_name", F.min("job_name").over(Window.partitionBy("_k")))
                  .where((F.col("cnt") > 0) & F.col("until").isNotNull()))
-    cells = stretches.select(
-        "_k", "_sid", "cnt",
-        F.explode(F.sequence(F.col("idx"), F.col("until") - 1)).alias("point_index"))
-    counted = (cells.groupBy("_k", "point_index")
-               .agg(F.min("_sid").alias("_sid"), F.sum("cnt").alias("active_runs")))
-    return (counted.join(spellings, ["_k", "_sid"])
-            .select("job_name", F.col("point_index").cast("int").alias("point_index"),
-                    F.col("active_runs").cast("long").alias("active_runs")))
+    return stretches.select(
+        "job_name", F.explode(F.sequence(F.col("idx"), F.col("until") - 1)).alias("point_index"),
+        F.col("cnt").cast("long").alias("active_runs")).withColumn(
+        "point_index", F.col("point_index").cast("int")).select("job_name", "point_index", "active_runs")

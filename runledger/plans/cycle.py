@@ -52,6 +52,12 @@ class Cycle:
         return fr.ready_jobs(self.unblocked_flagged(), THROTTLE_LIMIT)
 
 
+def _stats_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-job statistics for a report that reads them only once."""
+    t = TableSet(spark, base_dir)
+    return fr.cycle_stats(t.executions, fr.cutoff_instant(fr.current_cutoff(t.control_requests, AS_OF)))
+
+
 def _pending_view(df: DataFrame) -> DataFrame:
     return df.select(*fr.PENDING_COLUMNS)
 
@@ -61,15 +67,15 @@ def current_cutoff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def completed_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fr.completed_jobs(Cycle(spark, base_dir).stats)
+    return fr.completed_jobs(_stats_once(spark, base_dir))
 
 
 def error_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fr.error_jobs(Cycle(spark, base_dir).stats)
+    return fr.error_jobs(_stats_once(spark, base_dir))
 
 
 def failed_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fr.failed_attempts(Cycle(spark, base_dir).stats)
+    return fr.failed_attempts(_stats_once(spark, base_dir))
 
 
 def pending_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,5 +118,6 @@ def backlog_size(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stale_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
-    cyc = Cycle(spark, base_dir)
-    return fr.stale_jobs(cyc.tables.refresh_jobs, cyc.tables.jobs, cyc.cutoff, AS_OF)
+    t = TableSet(spark, base_dir)
+    cutoff = fr.cutoff_instant(fr.current_cutoff(t.control_requests, AS_OF))
+    return fr.stale_jobs(t.refresh_jobs, t.jobs, cutoff, AS_OF)

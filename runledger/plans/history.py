@@ -7,9 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from runledger.operators import history as h
 from runledger.operators import reports as r
 from runledger.operators import timeline as tl
+from runledger.operators import waves
 from runledger.plans.cycle import AS_OF
+from runledger.session import run_dir
+from runledger.sources.sinks import write_table
 from runledger.sources.tables import TableSet
 
+# What the run-history pages are saved with.
+SAVED_SELECTION = {"datasource": ["Sharepoint"]}
+
 
 def active_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return tl.active_runs(TableSet(spark, base_dir).executions, AS_OF)
@@ -33,8 +39,28 @@ def hourly_run_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def facet_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Filter lists of the run-history page with nothing selected yet."""
-    return h.facet_values(executions_enriched(spark, base_dir))
+    """Filter lists of the run-history page as it is saved, with SharePoint runs selected."""
+    return h.facet_values(executions_enriched(spark, base_dir), SAVED_SELECTION)
+
+
+def timeline_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SharePoint runs in progress per minute of the last day, in local time.
+
+    The page's job and start-hour lists, under the same selection, are written
+    beside it.
+    """
+    t = TableSet(spark, base_dir)
+    lists = h.facet_values(executions_enriched(spark, base_dir), SAVED_SELECTION,
+                           ("job_name", "start_hour", "datasource"))
+    write_table(lists.where("facet != 'datasource'"), f"{run_dir(spark, 'timeline')}/lists")
+    shown = h.sharepoint_runs(t.executions, t.refresh_job_sources)
+    return tl.timeline_page(shown, AS_OF, h.RUN_TZ)
+
+
+def refresh_wave_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many jobs each wave of each refresh cycle had ready, launched, refused and skipped."""
+    t = TableSet(spark, base_dir)
+    return waves.refresh_wave_history(t.wave_runs, t.refresh_attempt_log)
 
 
 def jobs_local_time(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ GROUP BY a.point_index, a.point_utc
 """
 
 ACTIVE_RUNS_BY_JOB = f"""
-SELECT min(e.job_name) AS job_name, a.point_index, count(*) AS active_runs
+SELECT min(min(e.job_name)) OVER (PARTITION BY lower(e.job_name)) AS job_name, a.point_index,
+       count(*) AS active_runs
 FROM ({_AXIS}) a
 JOIN executions e
   ON e.start_time IS NOT NULL AND e.start_time <= a.point_utc

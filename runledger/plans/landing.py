@@ -41,13 +41,15 @@ def workspace_list(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_catalog(spark: SparkSession, payload_table: DataFrame, snapshot_root: str
-                 ) -> DataFrame | None:
+                 ) -> DataFrame:
     """Build the catalog from landed pages and publish it as the next version of
     the snapshot at ``snapshot_root``; an empty harvest publishes nothing, so
-    the previous version stays current. Returns the current catalog."""
+    the previous version stays current. Returns the current catalog, which is
+    empty before the first item is found."""
     built = cat.build_catalog(cat.listing_rows(payload_table))
     write_snapshot(built, snapshot_root, keep_previous_if_empty=True)
-    return read_snapshot(spark, snapshot_root, schemas.CATALOG)
+    current = read_snapshot(spark, snapshot_root, schemas.CATALOG)
+    return spark.createDataFrame([], schemas.CATALOG) if current is None else current
 
 
 def catalog_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,6 +65,16 @@ def candidate_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.candidate_items(_catalog(spark, base_dir))
 
 
+def picker_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog items that can still be added as refresh jobs."""
+    return cat.picker_items(_catalog(spark, base_dir), TableSet(spark, base_dir).refresh_jobs)
+
+
+def picker_filters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The picker's type and workspace lists before and after each choice in the other."""
+    return cat.picker_filters(picker_items(spark, base_dir))
+
+
 def registered_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.registered_items(_catalog(spark, base_dir), TableSet(spark, base_dir).refresh_jobs)
 
@@ -146,11 +158,24 @@ def latest_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def append_attempt_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Audit rows for every landed response (the rows a wave appends to the log)."""
+    """Append the audit rows of every landed response to the attempt log's work
+    copy, as a wave does, and return the rows that were appended."""
     t = TableSet(spark, base_dir)
     cutoff = fr.cutoff_instant(fr.current_cutoff(t.control_requests, AS_OF))
     runs = obs.latest_runs(t.history_responses, keep_body=True)
-    return obs.attempt_log_rows(runs, t.refresh_attempt_log, cutoff)
+    return append_attempts(spark, runs, t.refresh_attempt_log, cutoff,
+                           f"{run_dir(spark, 'attempts')}/refresh_attempt_log")
+
+
+def append_attempts(spark: SparkSession, runs: DataFrame, log: DataFrame, cutoff, log_path: str
+                    ) -> DataFrame:
+    """Append the audit rows of ``runs`` to the log's folder; ids continue from ``log``.
+
+    Files already in the folder are left as they are. Returns the new rows.
+    """
+    last = log.agg(F.coalesce(F.max("attempt_log_id"), F.lit(0))).first()[0]
+    append_rows(obs.attempt_log_rows(runs, log, cutoff), log_path)
+    return read_back(spark, log_path, schemas.ATTEMPT_LOG).where(F.col("attempt_log_id") > last)
 
 
 def run_wave(spark: SparkSession, tables: TableSet, out_root: str, batch_id, now=AS_OF,

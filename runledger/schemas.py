@@ -78,7 +78,11 @@ CATALOG = _struct(
 SALES = _struct(
     ("sale_id", S), ("sale_date", TS), ("amount", T.DecimalType(10, 2)), ("created_at", TS))
 
+WAVE_RUNS = _struct(
+    ("wave_id", T.LongType()), ("execution_id", S), ("started_at", TS), ("ready_jobs", T.ArrayType(S)))
+
 TABLES = {
+    "wave_runs": WAVE_RUNS,
     "refresh_jobs": REFRESH_JOBS,
     "refresh_job_precedence": EDGES,
     "refresh_job_sources": JOB_SOURCES,

@@ -19,10 +19,13 @@ from runledger.functions.columns import col
 def json_problem(body) -> Column:
     """``null body``, ``invalid json``, ``not an object`` or null for a JSON object."""
     b = col(body)
-    shape = F.schema_of_variant(F.try_parse_json(b))
+    # Set in brackets, one JSON value is an array of length 1; text after the
+    # value makes it invalid. Neither function limits the size of a body or
+    # minds repeated keys.
+    single = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
     return (F.when(b.isNull(), F.lit("null body"))
-            .when(F.try_parse_json(b).isNull(), F.lit("invalid json"))
-            .when(~shape.startswith("OBJECT"), F.lit("not an object")))
+            .when(~F.coalesce(single, F.lit(False)), F.lit("invalid json"))
+            .when(F.json_object_keys(b).isNull(), F.lit("not an object")))
 
 
 def is_json_object(body) -> Column:

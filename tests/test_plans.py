@@ -25,7 +25,7 @@ PLANS = {name: getattr(mod, name) for mod in (cycle, graph, history, changes, la
 # partition of a ranking, one row per hour of a cycle.
 BOUNDED_GLOBAL_WINDOWS = {"active_runs", "active_failed_runs", "throttled_sharepoint_jobs",
                           "ready_jobs", "ordered_backlog", "recent_executions",
-                          "append_attempt_log", "normalize_column_names", "refresh_wave",
+                          "append_attempt_log", "append_attempts", "normalize_column_names", "refresh_wave",
                           "cycle_progress"}
 
 UNPARTITIONED_WINDOW = re.compile(r"Window \[.*?\], \[\], \[")
