@@ -2,8 +2,9 @@
 
 A document is the set of its three-word shingles. Instead of hashing it
 separately for every table, two small collections of bands are computed, and
-each table's key pairs a band of the first with one of the second: 8 + 8
-bands give 64 tables. Documents that share a key are candidates, and each link
+each table's key pairs a band of the first with one of the second: 12 + 12
+bands give 144 tables, and a link at the threshold is missed by all of them with
+a probability of 0.00002. Documents that share a key are candidates, and each link
 is confirmed on the full sets.
 
 Large groups of near copies would give a quadratic number of pairs, so the
@@ -28,12 +29,12 @@ from runledger.llm.storage import documents, save
 from runledger.llm.words import (LOWER, STEP, Hasher, as_lists, constants, find_words, mix, pieces,
                                  run_hashes, sequence_hash, text_bytes, windows)
 
-BANDS = 8          # in each of the two collections
+BANDS = 12         # in each of the two collections
 BAND_HASHES = 3
 #: Groups up to this size are compared pair by pair where nodes are still apart.
 SMALL_GROUP = 16
 MAX_ROUNDS = 4
-DELEGATES = 16
+DELEGATES = 64
 MULTIPLY = constants(2 * BANDS * BAND_HASHES, 11)
 SALT = constants(2 * BANDS * BAND_HASHES, 12)
 
@@ -139,7 +140,7 @@ def link_groups(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     up to ``SMALL_GROUP`` nodes are compared pair by pair. Larger groups with
     the same heaviest node form a family; each round compares the nodes still
     outside the family's main component with the heaviest of them and with ``DELEGATES`` nodes of that component,
-    the heaviest of as many random parts, until a round finds no link.
+    the heaviest of as many random parts, for two rounds and until one finds no link.
     """
     hub = F.max_by("node", F.struct("weight", "node"))
     groups = keys.groupBy("key").agg(F.count("*").alias("size"), hub.alias("hub")).where("size > 1")
@@ -170,7 +171,7 @@ def link_groups(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                                   .select("node", "b")).where("node != b")
                      .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
         more = save(confirm(pairs, sets, percent), "confirmed")
-        if turn and more.isEmpty():
+        if turn > 1 and more.isEmpty():
             return found
         links = links.unionByName(more)
     return connected_components(links)

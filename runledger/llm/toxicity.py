@@ -33,7 +33,8 @@ TRAINING_ROWS = 20_000
 MODEL_UNITS = 200_000
 TOXIC_FROM = 0.3
 PREFIXES = (2, 3, 4, 5, 6, 8)
-PRIOR_WORDS = 1000.0
+#: Weight of the pooled counts, as a share of the training documents.
+PRIOR_SHARE = 0.07
 MIN_Z = 3.0
 MIN_LOG_ODDS = 2.0
 DRIFT = 0.5
@@ -168,10 +169,9 @@ def without_toxic(docs: DataFrame, model: Model, limit: float = TOXIC_FROM, text
 def _log_odds(clean: np.ndarray, toxic: np.ndarray, n_clean: float, n_toxic: float
               ) -> tuple[np.ndarray, np.ndarray]:
     """Log-odds ratio under the pooled prior, and how many deviations it lies from 0."""
-    prior = PRIOR_WORDS * (clean + toxic) / (n_clean + n_toxic)
+    prior, whole = PRIOR_SHARE * (clean + toxic), PRIOR_SHARE * (n_clean + n_toxic)
     a, b = toxic + prior, clean + prior
-    odds = (np.log(a / (n_toxic + PRIOR_WORDS - a).clip(1))
-            - np.log(b / (n_clean + PRIOR_WORDS - b).clip(1)))
+    odds = np.log(a / (n_toxic + whole - a).clip(1)) - np.log(b / (n_clean + whole - b).clip(1))
     return odds, odds / np.sqrt(1 / a + 1 / b)
 
 
