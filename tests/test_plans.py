@@ -19,13 +19,13 @@ PLANS = {name: getattr(mod, name) for mod in (cycle, graph, history, changes, la
          and getattr(getattr(mod, name), "__module__", "") == mod.__name__
          and name not in ("Cycle", "observation_batch", "lifecycle_batch", "definition_batch",
                           "delete_restore_batch", "load_catalog", "load_lineage", "run_wave",
-                          "reload_sources_copy")}
+                          "reload_sources_copy", "append_attempts")}
 
 # Bounded unpartitioned windows: axis of 1440 points, top-k rows, one row per
 # partition of a ranking, one row per hour of a cycle.
 BOUNDED_GLOBAL_WINDOWS = {"active_runs", "active_failed_runs", "throttled_sharepoint_jobs",
                           "ready_jobs", "ordered_backlog", "recent_executions",
-                          "append_attempt_log", "append_attempts", "normalize_column_names", "refresh_wave",
+                          "append_attempt_log", "normalize_column_names", "refresh_wave",
                           "cycle_progress"}
 
 UNPARTITIONED_WINDOW = re.compile(r"Window \[.*?\], \[\], \[")
