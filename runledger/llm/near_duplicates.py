@@ -34,7 +34,7 @@ BAND_HASHES = 3
 #: Groups up to this size are compared pair by pair where nodes are still apart.
 SMALL_GROUP = 16
 MAX_ROUNDS = 4
-DELEGATES = 64
+DELEGATES = 16
 MULTIPLY = constants(2 * BANDS * BAND_HASHES, 11)
 SALT = constants(2 * BANDS * BAND_HASHES, 12)
 
