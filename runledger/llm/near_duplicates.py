@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.llm.bitmaps import in_bitmap, share_bitmap
-from runledger.llm.components import connected_components
+from runledger.llm.components import connected_components, join_components
 from runledger.llm.storage import documents, save
 from runledger.llm.words import (LOWER, STEP, Hasher, as_lists, constants, find_words, mix, pieces,
                                  run_hashes, sequence_hash, text_bytes, windows)
@@ -139,18 +139,18 @@ def link_groups(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     groups. From then on only nodes in different components matter: groups of
     up to ``SMALL_GROUP`` nodes are compared pair by pair. Larger groups with
     the same heaviest node form a family; each round compares the nodes still
-    outside the family's main component with the heaviest of them and with ``DELEGATES`` nodes of that component,
-    the heaviest of as many random parts, for two rounds and until one finds no link.
+    outside the family's main component with the heaviest of them and with
+    ``DELEGATES`` nodes of that component, the heaviest of as many random
+    parts, for two rounds and until one finds no link.
     """
     hub = F.max_by("node", F.struct("weight", "node"))
     groups = keys.groupBy("key").agg(F.count("*").alias("size"), hub.alias("hub")).where("size > 1")
     members = save(keys.join(groups, "key"), "key-groups")
     pairs = members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    links = save(confirm(pairs, sets, percent), "confirmed")
+    found = connected_components(confirm(pairs, sets, percent))
     families = save(members.where(F.col("size") > SMALL_GROUP).select("hub", "node", "weight").distinct(),
                     "families")
     for turn in range(MAX_ROUNDS):
-        found = connected_components(links)
         component = F.coalesce("component", "node").alias("component")
         if turn == 0:
             small = (members.where(F.col("size") <= SMALL_GROUP).join(found, "node", "left")
@@ -171,10 +171,11 @@ def link_groups(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                                   .select("node", "b")).where("node != b")
                      .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
         more = save(confirm(pairs, sets, percent), "confirmed")
-        if turn > 1 and more.isEmpty():
-            return found
-        links = links.unionByName(more)
-    return connected_components(links)
+        if not more.isEmpty():
+            found = join_components(found, more)
+        elif turn > 1:
+            break
+    return found
 
 
 def find_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

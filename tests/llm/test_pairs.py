@@ -5,7 +5,7 @@ import random
 import pytest
 
 from runledger.llm import decontamination, line_dedup, near_duplicates
-from runledger.llm.components import connected_components
+from runledger.llm.components import connected_components, join_components
 
 
 def _lowest(nodes, links):
@@ -30,6 +30,14 @@ def test_components(spark):
     assert got == _lowest({n for a, b in links if a != b for n in (a, b)}, links)
 
 
+def test_components_with_further_links(spark):
+    rng = random.Random(4)
+    links = [(rng.randrange(120), rng.randrange(120)) for _ in range(80)]
+    first, more = (spark.createDataFrame(part, "a long, b long") for part in (links[:50], links[50:]))
+    got = {r["node"]: r["component"] for r in join_components(connected_components(first), more).collect()}
+    assert got == _lowest({n for a, b in links if a != b for n in (a, b)}, links)
+
+
 def _family(rng, size, length=200):
     base = [f"w{rng.randrange(5000)}" for _ in range(length)]
     for _ in range(size):
