@@ -18,6 +18,8 @@ from runledger.functions.timecols import add_micros, micros_between, ts_lit
 from runledger.operators.graph import downward_arcs, walk
 
 MICROS_PER_HOUR = 3_600_000_000
+#: Into how many parts the runs of one job are dealt where they meet its last run.
+SALTS = 16
 
 
 def datasource_impact(sources: DataFrame, edges: DataFrame) -> DataFrame:
@@ -78,7 +80,8 @@ def job_duration_drift(executions: DataFrame, accuracy: int = 10_000) -> DataFra
 
     The per-job median is a mergeable sketch (``percentile_approx``), so a job
     with a large share of the history is summarised per task before the
-    shuffle instead of being collected into one.
+    shuffle instead of being collected into one. For the same reason its runs
+    meet the last one in ``SALTS`` parts.
     """
     done = (executions.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
                              & (F.col("end_time") >= F.col("start_time")))
@@ -88,7 +91,10 @@ def job_duration_drift(executions: DataFrame, accuracy: int = 10_000) -> DataFra
     last = done.groupBy("_k").agg(
         F.max_by(F.struct("start_time", "seconds"), F.struct("start_time", "seconds"))
         .alias("last"), smallest("job_name").alias("job_name"))
-    earlier = (done.join(last.select("_k", F.col("last.start_time").alias("_last_start")), "_k")
+    salted_last = last.select("_k", F.col("last.start_time").alias("_last_start"),
+                              F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
+    earlier = (done.withColumn("_salt", F.pmod(F.hash("start_time"), F.lit(SALTS)))
+               .join(salted_last, ["_k", "_salt"])
                .where(F.col("start_time") < F.col("_last_start"))
                .groupBy("_k").agg(F.count(F.lit(1)).alias("runs_before"),
                                   F.percentile_approx("seconds", 0.5, accuracy)

@@ -68,10 +68,6 @@ def collapse_observation_upserts(rows: DataFrame) -> DataFrame:
                  F.max("last_seq").alias("last_seq")))
 
 
-def combine_observation_upserts(older: DataFrame, newer: DataFrame) -> DataFrame:
-    return collapse_observation_upserts(older.unionByName(newer))
-
-
 def apply_observation_upserts(executions: DataFrame, upserts: DataFrame,
                               unkeyed: DataFrame | None = None) -> DataFrame:
     """Apply per-key upserts to the history; ``unkeyed`` observations are appended.
@@ -155,10 +151,6 @@ def collapse_status_upserts(rows: DataFrame) -> DataFrame:
                  F.max_by("_ot", F.col("_ot_seq")).alias("_ot"), F.max("_ot_seq").alias("_ot_seq")))
 
 
-def combine_status_upserts(older: DataFrame, newer: DataFrame) -> DataFrame:
-    return collapse_status_upserts(older.unionByName(newer))
-
-
 def apply_status_upserts(jobs: DataFrame, upserts: DataFrame) -> DataFrame:
     cur = jobs.distinct().withColumn("_k", key("job_name")).withColumn("_cur", F.lit(True))
     j = cur.join(upserts, "_k", "full_outer")
@@ -220,10 +212,6 @@ def collapse_finish_summaries(rows: DataFrame) -> DataFrame:
                  F.max_by("lfail", F.col("lfail.seq")).alias("lfail")))
 
 
-def combine_finish_summaries(older: DataFrame, newer: DataFrame) -> DataFrame:
-    return collapse_finish_summaries(older.unionByName(newer))
-
-
 def started_runs(events: DataFrame) -> DataFrame:
     """One new run per start event, remembering the event's ``seq``."""
     return (lifecycle_actions(events).where(F.col("_act") == "start")

@@ -61,32 +61,30 @@ def parsed_precedents(requests: DataFrame) -> DataFrame:
 
 # ---- validation --------------------------------------------------------------------
 
-def definition_request_rejects(requests: DataFrame) -> DataFrame:
-    """Create-or-replace requests that break a rule, with the first rule broken."""
-    req = _action(requests, "create_or_replace")
+def _reject_reason() -> Column:
+    """The first rule that a create-or-replace request breaks, else null."""
     prio = utrim("priority")
     prio_ok = prio.rlike(_INTEGER_TEXT) & prio.try_cast("int").isNotNull()
     name_k = F.lower(utrim("job_name"))
     self_dep = F.exists(precedent_list(F.col("precedent_job_names")),
                         lambda x: F.lower(x) == name_k)
-    reason = None
-    for field in REQUIRED_FIELDS:
-        cond = is_blank(field)
-        reason = (F.when(cond, F.lit(f"blank {field}")) if reason is None
-                  else reason.when(cond, F.lit(f"blank {field}")))
-    reason = (reason.when(~F.coalesce(prio_ok, F.lit(False)),
-                          F.lit("priority must be an integer"))
-              .when(self_dep, F.lit("self dependency")))
-    return (req.select("seq", "job_name", reason.alias("reject_reason"))
+    blank = [F.when(is_blank(field), F.lit(f"blank {field}")) for field in REQUIRED_FIELDS]
+    return F.coalesce(*blank,
+                      F.when(~F.coalesce(prio_ok, F.lit(False)), F.lit("priority must be an integer")),
+                      F.when(self_dep, F.lit("self dependency")))
+
+
+def definition_request_rejects(requests: DataFrame) -> DataFrame:
+    """Create-or-replace requests that break a rule, with the first rule broken."""
+    return (_action(requests, "create_or_replace")
+            .select("seq", "job_name", _reject_reason().alias("reject_reason"))
             .where(F.col("reject_reason").isNotNull()))
 
 
 def accepted_definition_requests(requests: DataFrame) -> DataFrame:
     """Valid create-or-replace requests with trimmed fields, integer priority,
     the edit time rounded to the second, and the key ``_k``."""
-    req = _action(requests, "create_or_replace")
-    rejected = definition_request_rejects(requests).select("seq")
-    ok = req.join(rejected, "seq", "left_anti")
+    ok = _action(requests, "create_or_replace").where(_reject_reason().isNull())
     return ok.select(
         "seq", "logged_at", "update_priority", "precedent_job_names",
         utrim("job_name").alias("job_name"),

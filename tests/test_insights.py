@@ -95,3 +95,15 @@ def test_job_duration_drift(spark):
         assert abs(r["median_before_seconds"] - exact) <= 0.02 * exact + 1e-6
         checked += 1
     assert checked == len(got)
+
+
+def test_runs_of_one_job_meet_its_last_run_in_parts(spark):
+    """Made-up history of a single job: its runs are dealt by job and part."""
+    history = spark.sql("""
+        select 'only job' as job_name, start_time, start_time + interval 5 minutes as end_time
+        from (select timestamp_ntz'2024-01-01' + make_dt_interval(0, cast(id as int)) as start_time
+              from range(2000))""")
+    row = ins.job_duration_drift(history).first()
+    assert (row["runs_before"], row["drift_ratio"]) == (1999, 1.0)
+    plan = ins.job_duration_drift(history)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan
