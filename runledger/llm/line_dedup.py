@@ -1,12 +1,14 @@
 """Removal of passages that a document shares with an earlier one.
 
-Texts are read as lines: up to a line break, the end of a sentence or, where
-text was pasted into a sentence, up to a word in upper case. Documents that
-share line hashes are paired, each with the earliest document that holds the
-line, and their lines are aligned with a patience diff. Common blocks are then
-deleted from the later document; the earliest holder keeps its copy.
-
-Pairing with the earliest holder keeps the number of pairs in proportion to
+Texts are read as lines: up to a line break, the end of a sentence, a word in
+upper case (where text was pasted into a sentence) or one of the words that
+their hash picks, so that text without punctuation has short lines too. Documents
+that share the hash of a run of lines are paired, each with the earliest document
+that holds the run, and their lines are aligned with a patience diff. Common
+blocks are then deleted from the later document; the earliest holder keeps its copy.
+
+A run is as long as the shortest block to delete, so every such block links its
+document to the first holder. That keeps the number of pairs in proportion to
 the lines, however many documents share one.
 """
 
@@ -15,6 +17,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +26,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from runledger.llm.storage import documents, save
-from runledger.llm.words import LOWER, Hasher, as_lists, find_words, pieces, run_hashes, text_bytes
+from runledger.llm.words import LOWER, Hasher, as_lists, find_words, pieces, run_hashes, span_hashes, text_bytes
 
-#: Lines with fewer words are too common to link documents.
-ANCHOR_WORDS = 4
+#: One in so many different words begins a line wherever it stands.
+LINE_STARTERS = 8
 #: Shorter common blocks stay: licence lines, greetings, headings.
 BLOCK_WORDS = 20
 
 
-def _lines(piece: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Hash, number of words and first byte of each line, and each text's first line."""
+class Lines(NamedTuple):
+    words: np.ndarray  # hash of each word
+    edges: np.ndarray  # index of each line's first word, then the number of words
+    start: np.ndarray  # byte where each line begins
+    first: np.ndarray  # index of each text's first line, then the number of lines
+    at: np.ndarray     # byte where each text begins, then the number of bytes
+
+
+def _lines(piece: pa.RecordBatch) -> Lines:
     data, at = text_bytes(piece.column("text"))
     words = find_words(data, at)
+    hashes = Hasher(LOWER[data]).spans(words.start, words.end)
     n = len(words.start)
     breaks = np.concatenate([[0], np.cumsum(data == 10)])
     begins = np.zeros(n, bool)
@@ -43,22 +54,29 @@ def _lines(piece: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         second = data[np.minimum(words.start + 1, len(data) - 1)]
         ended = (last == 46) | (last == 33) | (last == 63)
         upper = ((initial >= 65) & (initial <= 90)) | ((initial == 0xC3) & (second >= 0x80) & (second <= 0x9E))
-        begins = upper.copy()
+        begins = upper | (hashes % np.uint64(LINE_STARTERS) == 0)
         begins[1:] |= ended[:-1] | (breaks[words.start[1:]] > breaks[words.end[:-1]])
         begins[words.first[:-1][words.first[:-1] < n]] = True
     edges = np.append(np.flatnonzero(begins), n)
-    hashes = run_hashes(Hasher(LOWER[data]).spans(words.start, words.end), edges)
-    return hashes, np.diff(edges), words.start[edges[:-1]], np.searchsorted(edges[:-1], words.first), at
-
-
-def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches, "text"):
-        hashes, words, _, first, _ = _lines(piece)
-        yield pa.RecordBatch.from_arrays(
-            [piece.column("id"), piece.column("text_key"),
-             as_lists(hashes.view(np.int64), np.diff(first), pa.int64()),
-             as_lists(words.astype(np.int32), np.diff(first), pa.int32())],
-            ["id", "text_key", "lines", "words"])
+    return Lines(hashes, edges, words.start[edges[:-1]], np.searchsorted(edges[:-1], words.first), at)
+
+
+def _line_batches(least: int):
+    """Hash and number of words of each line, and the hashes of all runs of ``least`` words or just over."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            lines = _lines(piece)
+            sizes = np.diff(lines.first)
+            end = np.searchsorted(lines.edges, lines.edges[:-1] + least)
+            whole = np.flatnonzero(end <= np.repeat(lines.first[1:], sizes))
+            runs = span_hashes(lines.words, lines.edges[whole], lines.edges[end[whole]])
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("id"), piece.column("text_key"),
+                 as_lists(run_hashes(lines.words, lines.edges).view(np.int64), sizes, pa.int64()),
+                 as_lists(np.diff(lines.edges).astype(np.int32), sizes, pa.int32()),
+                 as_lists(runs.view(np.int64), np.diff(np.searchsorted(whole, lines.first)), pa.int64())],
+                ["id", "text_key", "lines", "words", "runs"])
+    return read
 
 
 def patience_align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -104,28 +122,44 @@ def patience_align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(matches)
 
 
+def shortest_runs(lines: list[int | None], size: dict[int, int], least: int) -> Iterator[tuple[int, int]]:
+    """For each line, the shortest run that ends with it and has ``least`` words; all its lines have a size."""
+    begin = total = 0
+    for end, line in enumerate(lines):
+        if line not in size:
+            begin, total = end + 1, 0
+            continue
+        total += size[line]
+        while total - size[lines[begin]] >= least:
+            total -= size[lines[begin]]
+            begin += 1
+        if total >= least:
+            yield begin, end + 1
+
+
 def common_blocks(a: list[int], b: list[int], words: list[int], least: int) -> list[tuple[int, int]]:
     """Runs of ``a``'s lines, begin and end, that stand in ``b`` too and have ``least`` words.
 
-    An alignment keeps the order, so after the blocks of one are taken out of
-    ``a``, the rest is aligned again to find blocks that were moved.
+    An alignment keeps the order and has no place for lines that occur more
+    often in ``a``, so runs of what it leaves are looked up in ``b``.
     """
-    a, found = list(a), []
-    while True:
-        runs: list[list[int]] = []
-        before = (-2, -2)
-        for x, y in patience_align(a, b):
-            if (x, y) == (before[0] + 1, before[1] + 1):
-                runs[-1][1] = x + 1
-            else:
-                runs.append([x, x + 1])
-            before = (x, y)
-        blocks = [(x, y) for x, y in runs if sum(words[x:y]) >= least]
-        if not blocks:
-            return sorted(found)
-        found.extend(blocks)
-        for x, y in blocks:
-            a[x:y] = [None] * (y - x)
+    runs: list[list[int]] = []
+    before = (-2, -2)
+    for x, y in patience_align(a, b):
+        if (x, y) == (before[0] + 1, before[1] + 1):
+            runs[-1][1] = x + 1
+        else:
+            runs.append([x, x + 1])
+        before = (x, y)
+    found = [(x, y) for x, y in runs if sum(words[x:y]) >= least]
+    left: list[int | None] = list(a)
+    for x, y in found:
+        left[x:y] = [None] * (y - x)
+    size = {line: n for line, n in zip(left, words) if line is not None}
+    there = {tuple(b[x:y]) for x, y in shortest_runs(b, size, least)}
+    if there:
+        found.extend((x, y) for x, y in shortest_runs(left, size, least) if tuple(left[x:y]) in there)
+    return sorted(found)
 
 
 def _align_batches(least: int):
@@ -135,7 +169,7 @@ def _align_batches(least: int):
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500).to_pydict()
                 for a, b, words in zip(part["lines"], part["earlier_lines"], part["words"]):
-                    cut = [k for begin, end in common_blocks(a, b, words, least) for k in range(begin, end)]
+                    cut = {k for begin, end in common_blocks(a, b, words, least) for k in range(begin, end)}
                     blocks.extend(cut)
                     sizes.append(len(cut))
             yield pa.RecordBatch.from_arrays(
@@ -144,22 +178,18 @@ def _align_batches(least: int):
     return align
 
 
-def shared_lines(texts: DataFrame, anchor_words: int = ANCHOR_WORDS, block_words: int = BLOCK_WORDS
-                 ) -> DataFrame:
+def shared_lines(texts: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``id``, ``text_key`` and ``cut`` (line numbers to delete) of documents with shared passages."""
     kind = texts.schema["id"].dataType.simpleString()
-    lines = save(texts.mapInArrow(_line_batches, f"id {kind}, text_key long, lines array<long>, words array<int>")
+    lines = save(texts.mapInArrow(_line_batches(block_words), f"id {kind}, text_key long, lines array<long>, "
+                                  "words array<int>, runs array<long>")
                  .dropDuplicates(["id", "text_key"]).withColumn("node", F.monotonically_increasing_id()),
                  "document-lines")
-    anchors = (lines.select("node", F.struct(F.col("id").isNull().alias("last"), "id", "node").alias("order"),
-                            F.explode(F.arrays_zip("lines", "words")).alias("l"))
-               .where(F.col("l.words") >= anchor_words)
-               .select("node", "order", F.col("l.lines").alias("line"), F.col("l.words").alias("size")))
-    holders = (anchors.groupBy("line").agg(F.min("order").alias("first"), F.max("order").alias("final"))
-               .where("first != final").select("line", F.col("first.node").alias("earlier")))
-    pairs = (anchors.select("node", "line", "size").join(holders, "line").where("node != earlier")
-             .groupBy("node", "earlier").agg(F.sum("size").alias("size"))
-             .where(F.col("size") >= block_words // 2).select("node", "earlier"))
+    runs = lines.select("node", F.struct(F.col("id").isNull().alias("last"), "id", "node").alias("order"),
+                        F.explode("runs").alias("run"))
+    holders = (runs.groupBy("run").agg(F.min("order").alias("first"), F.max("order").alias("final"))
+               .where("first != final").select("run", F.col("first.node").alias("earlier")))
+    pairs = runs.select("node", "run").join(holders, "run").where("node != earlier").select("node", "earlier").distinct()
     cuts = (pairs.join(lines.select("node", "lines", "words"), "node")
             .join(lines.select(F.col("node").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")
             .select("node", "lines", "words", "earlier_lines")
@@ -175,7 +205,8 @@ def _cut_batches(column: str, names: list[str]):
             texts, removed = piece.column(column), np.zeros(piece.num_rows, np.int64)
             if changed.any():
                 one = pa.RecordBatch.from_arrays([texts], ["text"])
-                _, words, start, first, at = _lines(one)
+                _, line_edges, start, first, at = _lines(one)
+                words = np.diff(line_edges)
                 raw, _ = text_bytes(texts)
                 left = texts.to_pylist()
                 for row in np.flatnonzero(changed).tolist():

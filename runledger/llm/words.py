@@ -133,12 +133,17 @@ def sequence_hash(words: np.ndarray, start: np.ndarray, width: int) -> np.ndarra
     return mix(total)
 
 
-def run_hashes(words: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Hash of the words from each edge up to the next, in their order."""
+def span_hashes(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the words from each start up to its end, in their order."""
     total = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(words * _power_table(BASE, len(words)), out=total[1:])
-    return mix((total[edges[1:]] - total[edges[:-1]]) * _power_table(BASE_INVERSE, len(total))[edges[:-1]]
-               + np.diff(edges).astype(np.uint64))
+    return mix((total[end] - total[start]) * _power_table(BASE_INVERSE, len(total))[start]
+               + (end - start).astype(np.uint64))
+
+
+def run_hashes(words: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Hash of the words from each edge up to the next, in their order."""
+    return span_hashes(words, edges[:-1], edges[1:])
 
 
 def as_lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:

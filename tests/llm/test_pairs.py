@@ -114,3 +114,26 @@ def test_shared_passages_go_from_later_documents(spark):
         assert got[k]["removed_words"] == 54
     assert got[9]["text"] in ("", licence) and got[None]["text"] == ""
     assert got[10]["text"] is None and got[11]["text"] == ""
+
+
+def test_repeated_lines_are_found_after_the_alignment():
+    blocks = line_dedup.common_blocks([1, 2, 3, 9, 1, 2, 3], [8, 1, 2, 3], [10] * 7, 20)
+    assert {k for begin, end in blocks for k in range(begin, end)} == {0, 1, 2, 4, 5, 6}
+    assert line_dedup.common_blocks([1, 2], [2, 1], [10, 10], 20) == []
+
+
+def test_passages_in_text_without_punctuation(spark):
+    rng = random.Random(5)
+
+    def words(n):
+        return [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+
+    passage = words(150)
+    rows = [(k, " ".join(words(40) + passage + words(40))) for k in range(4)]
+    got = line_dedup.remove_shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    known = {tuple(passage[k:k + 50]) for k in range(101)}
+    for row in got:
+        left = row["text"].split()
+        found = known & {tuple(left[k:k + 50]) for k in range(len(left) - 49)}
+        assert len(found) == (101 if row["doc_id"] == 0 else 0)
+        assert left[:40] == rows[row["doc_id"]][1].split()[:40]
