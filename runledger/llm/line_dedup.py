@@ -7,9 +7,11 @@ that share the hash of a run of lines are paired, each with the earliest documen
 that holds the run, and their lines are aligned with a patience diff. Common
 blocks are then deleted from the later document; the earliest holder keeps its copy.
 
-A run is as long as the shortest block to delete, so every such block links its
-document to the first holder. That keeps the number of pairs in proportion to
-the lines, however many documents share one.
+A run is as long as the shortest block to delete. Of every few neighbouring runs
+the one with the lowest hash is shared (winnowing), which picks the same ones
+wherever a passage stands: a passage of a few lines more than the shortest block
+always links its document to a first holder. That keeps the number of pairs in
+proportion to the lines, however many documents share one.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from runledger.llm.words import LOWER, Hasher, as_lists, find_words, pieces, run
 
 #: One in so many different words begins a line wherever it stands.
 LINE_STARTERS = 8
+#: Of so many neighbouring runs of lines, the one with the lowest hash is shared.
+NEIGHBOURS = 4
 #: Shorter common blocks stay: licence lines, greetings, headings.
 BLOCK_WORDS = 20
 
@@ -61,8 +65,19 @@ def _lines(piece: pa.RecordBatch) -> Lines:
     return Lines(hashes, edges, words.start[edges[:-1]], np.searchsorted(edges[:-1], words.first), at)
 
 
+def lowest_of_neighbours(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Which values are the lowest of ``NEIGHBOURS`` in a row, or of those up to their owner's end."""
+    lowest = values.copy()
+    for k in range(1, NEIGHBOURS):
+        np.minimum(lowest[:-k], values[k:], out=lowest[:-k], where=owner[k:] == owner[:-k])
+    chosen = values == lowest
+    for k in range(1, NEIGHBOURS):
+        chosen[k:] |= (owner[k:] == owner[:-k]) & (values[k:] == lowest[:-k])
+    return chosen
+
+
 def _line_batches(least: int):
-    """Hash and number of words of each line, and the hashes of all runs of ``least`` words or just over."""
+    """Hash and number of words of each line, and the hashes of runs of ``least`` words or just over."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
             lines = _lines(piece)
@@ -70,11 +85,14 @@ def _line_batches(least: int):
             end = np.searchsorted(lines.edges, lines.edges[:-1] + least)
             whole = np.flatnonzero(end <= np.repeat(lines.first[1:], sizes))
             runs = span_hashes(lines.words, lines.edges[whole], lines.edges[end[whole]])
+            owner = np.searchsorted(lines.first, whole, side="right") - 1
+            chosen = lowest_of_neighbours(runs, owner)
+            shared = np.bincount(owner[chosen], minlength=piece.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [piece.column("id"), piece.column("text_key"),
                  as_lists(run_hashes(lines.words, lines.edges).view(np.int64), sizes, pa.int64()),
                  as_lists(np.diff(lines.edges).astype(np.int32), sizes, pa.int32()),
-                 as_lists(runs.view(np.int64), np.diff(np.searchsorted(whole, lines.first)), pa.int64())],
+                 as_lists(runs[chosen].view(np.int64), shared, pa.int64())],
                 ["id", "text_key", "lines", "words", "runs"])
     return read
 
@@ -183,19 +201,19 @@ def shared_lines(texts: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     kind = texts.schema["id"].dataType.simpleString()
     lines = save(texts.mapInArrow(_line_batches(block_words), f"id {kind}, text_key long, lines array<long>, "
                                   "words array<int>, runs array<long>")
-                 .dropDuplicates(["id", "text_key"]).withColumn("node", F.monotonically_increasing_id()),
-                 "document-lines")
+                 .withColumn("node", F.xxhash64("id", "text_key")), "document-lines")
     runs = lines.select("node", F.struct(F.col("id").isNull().alias("last"), "id", "node").alias("order"),
                         F.explode("runs").alias("run"))
-    holders = (runs.groupBy("run").agg(F.min("order").alias("first"), F.max("order").alias("final"))
-               .where("first != final").select("run", F.col("first.node").alias("earlier")))
+    holders = (runs.groupBy("run").agg(F.min("order").alias("first"), F.count("*").alias("size"))
+               .where("size > 1").select("run", F.col("first.node").alias("earlier")))
     pairs = runs.select("node", "run").join(holders, "run").where("node != earlier").select("node", "earlier").distinct()
-    cuts = (pairs.join(lines.select("node", "lines", "words"), "node")
-            .join(lines.select(F.col("node").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")
+    texts_once = lines.select("node", "lines", "words").dropDuplicates(["node"])
+    cuts = (pairs.join(texts_once, "node")
+            .join(texts_once.select(F.col("node").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")
             .select("node", "lines", "words", "earlier_lines")
             .mapInArrow(_align_batches(block_words), "node long, cut array<int>").where(F.size("cut") > 0)
             .groupBy("node").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("cut")))).alias("cut")))
-    return lines.select("node", "id", "text_key").join(cuts, "node").select("id", "text_key", "cut")
+    return lines.select("node", "id", "text_key").distinct().join(cuts, "node").select("id", "text_key", "cut")
 
 
 def _cut_batches(column: str, names: list[str]):
