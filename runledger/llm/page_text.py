@@ -27,7 +27,7 @@ from runledger.llm.words import pieces
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|svg|iframe|object|head|title|textarea|select)\b"
+    r"|<(script|style|template|noscript|svg|iframe|object|title|textarea|select)\b"
     r"(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)", re.S | re.I)
@@ -118,7 +118,7 @@ def read_blocks(source: str) -> list[Block]:
                 if stack[k][0] == tag:
                     del stack[k:]
                     break
-        elif tag not in VOID:
+        elif tag not in VOID and tag != "head":  # a head may end without a tag, so nothing is placed in it
             if len(stack) > 1 and stack[-1][0] in SIBLINGS.get(tag, ()):
                 stack.pop()
             elif stack[-1][0] == "p":

@@ -129,6 +129,8 @@ def test_main_text():
       <div id="comments"><p>What a lovely recipe, I will make it again.</p></div><footer>&copy; us</footer>"""
     assert page_text.main_text(page) == "Fish & chips\n\nFry the fish. Then the chips.\n\nEat."
     assert page_text.main_text("") == page_text.main_text("<p>") == ""
+    for head in ("<head>", '<head class="social">'):  # an end tag may be left out
+        assert page_text.main_text(page.replace("<head>", head).replace("</head>", "")) == page_text.main_text(page)
 
 
 def test_url_rules(spark):
