@@ -10,8 +10,8 @@ is confirmed on the full sets.
 Large groups of near copies would give a quadratic number of pairs, so the
 work goes by components instead of pairs. Equal sets are one node from the
 start. In every group that shares a key, each node is first compared with the
-group's most typical one; only nodes that this leaves apart are compared
-further. See ``link_groups`` for how groups of any size are finished.
+group's most typical one; nodes that this leaves apart are then compared with
+every other that can still be similar. See ``link_groups``.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ BANDS = 12         # in each of the two collections
 BAND_HASHES = 3
 #: Groups up to this size are compared pair by pair where nodes are still apart.
 SMALL_GROUP = 16
-MAX_ROUNDS = 4
-DELEGATES = 16
+#: Shingles are counted on so many places to tell the rare ones.
+COUNT_PLACES = 1 << 20
 MULTIPLY = constants(2 * BANDS * BAND_HASHES, 11)
 SALT = constants(2 * BANDS * BAND_HASHES, 12)
 
@@ -132,50 +132,90 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.size("left") + F.size("right") - both)).select("a", "b"))
 
 
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles fall on each place of a table of fixed size."""
+    count = np.zeros(COUNT_PLACES, np.int64)
+    for batch in batches:
+        shingles = batch.column("shingles").flatten().to_numpy().view(np.uint64)
+        np.add.at(count, shingles % np.uint64(COUNT_PLACES), 1)
+    used = np.flatnonzero(count)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(count[used])], ["place", "n"])
+
+
+def _rarest_batches(counts, percent: int):
+    """Each set's rarest shingles, as many as a similar set cannot all lack, with their rank in it."""
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("shingles")
+            shingles = lists.flatten().to_numpy().view(np.uint64)
+            sizes = lists.value_lengths().to_numpy().astype(np.int64)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((shingles, counts.value[shingles % np.uint64(COUNT_PLACES)], owner))
+            rank = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            kept = np.flatnonzero(rank <= (sizes - -(-percent * sizes // 100))[owner])
+            rows = pa.array(owner[kept])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(name).take(rows) for name in ("node", "component", "outside")),
+                 pa.array(sizes[owner[kept]]), pa.array(rank[kept]), pa.array(shingles[order][kept].view(np.int64))],
+                ["node", "component", "outside", "size", "rank", "shingle"])
+    return pick
+
+
+def possible_links(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (``a``, ``b``) of different components that can have the similarity, one of them ``outside``.
+
+    In any common order of the shingles, two similar sets share one of the
+    first few, and enough follow it in both. With the rarest first, few other
+    pairs do, so nothing is left out and yet most pairs are never formed.
+    """
+    spark = nodes.sparkSession
+    chosen = save(nodes.join(sets, "node"), "outside-sets")
+    found = (chosen.select("shingles").mapInArrow(_count_shingles, "place long, n long")
+             .groupBy("place").agg(F.sum("n").alias("n")).toPandas())
+    counts = np.zeros(COUNT_PLACES, np.int64)
+    counts[found["place"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    rarest = save(chosen.mapInArrow(
+        _rarest_batches(spark.sparkContext.broadcast(counts), percent),
+        "node long, component long, outside boolean, size long, rank long, shingle long"), "rarest-shingles")
+    left, right = rarest.where("outside").alias("x"), rarest.alias("y")
+    enough = F.expr(f"{100 + percent} * least(x.size - x.rank, y.size - y.rank) >= {percent} * (x.size + y.size)")
+    once = F.expr("x.component != y.component AND (x.node < y.node OR NOT y.outside)")
+    return (left.join(right, (F.col("x.shingle") == F.col("y.shingle")) & once & enough)
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+
+
 def link_groups(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of all linked nodes.
 
     First every node is compared with the heaviest node of each of its
     groups. From then on only nodes in different components matter: groups of
     up to ``SMALL_GROUP`` nodes are compared pair by pair. Larger groups with
-    the same heaviest node form a family; each round compares the nodes still
-    outside the family's main component with the heaviest of them and with
-    ``DELEGATES`` nodes of that component, the heaviest of as many random
-    parts, for two rounds and until one finds no link.
+    the same heaviest node form a family; the nodes still outside its main
+    component are compared with every node of a family that can be similar.
     """
     hub = F.max_by("node", F.struct("weight", "node"))
     groups = keys.groupBy("key").agg(F.count("*").alias("size"), hub.alias("hub")).where("size > 1")
     members = save(keys.join(groups, "key"), "key-groups")
     pairs = members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     found = connected_components(confirm(pairs, sets, percent))
-    families = save(members.where(F.col("size") > SMALL_GROUP).select("hub", "node", "weight").distinct(),
-                    "families")
-    for turn in range(MAX_ROUNDS):
-        component = F.coalesce("component", "node").alias("component")
-        if turn == 0:
-            small = (members.where(F.col("size") <= SMALL_GROUP).join(found, "node", "left")
-                     .select("key", "node", component))
-            other = small.select("key", F.col("node").alias("b"), F.col("component").alias("apart"))
-            pairs = (small.join(other, "key").where("node < b AND component != apart")
-                     .select(F.col("node").alias("a"), "b").distinct())
-        else:
-            placed = families.join(found, "node", "left").select("hub", "node", "weight", component)
-            main = placed.where("node = hub").select("hub", F.col("component").alias("main"))
-            outside = placed.join(main, "hub").where("component != main")
-            heaviest = F.max_by("node", F.struct("weight", "node")).alias("b")
-            chosen = outside.groupBy("hub").agg(heaviest)
-            slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(DELEGATES))
-            delegates = (placed.groupBy(F.col("component").alias("main"), slot.alias("slot")).agg(heaviest))
-            pairs = (outside.join(chosen, "hub").select("node", "b")
-                     .unionByName(outside.select("node", "main").distinct().join(delegates, "main")
-                                  .select("node", "b")).where("node != b")
-                     .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
-        more = save(confirm(pairs, sets, percent), "confirmed")
-        if not more.isEmpty():
-            found = join_components(found, more)
-        elif turn > 1:
-            break
-    return found
+
+    component = F.coalesce("component", "node").alias("component")
+    small = (members.where(F.col("size") <= SMALL_GROUP).join(found, "node", "left")
+             .select("key", "node", component))
+    other = small.select("key", F.col("node").alias("b"), F.col("component").alias("apart"))
+    pairs = (small.join(other, "key").where("node < b AND component != apart")
+             .select(F.col("node").alias("a"), "b").distinct())
+    found = join_components(found, save(confirm(pairs, sets, percent), "confirmed"))
+
+    placed = (members.where(F.col("size") > SMALL_GROUP).select("hub", "node").distinct()
+              .join(found, "node", "left").select("hub", "node", component))
+    main = placed.where("node = hub").select("hub", F.col("component").alias("main"))
+    placed = save(placed.join(main, "hub").withColumn("outside", F.col("component") != F.col("main")), "families")
+    unsettled = placed.where("outside").select("hub").distinct()
+    nodes = (placed.join(unsettled, "hub", "left_semi").groupBy("node", "component")
+             .agg(F.max("outside").alias("outside")))
+    more = save(confirm(possible_links(nodes, sets, percent), sets, percent), "confirmed")
+    return join_components(found, more)
 
 
 def find_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -209,5 +249,5 @@ def find_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Near-duplicate groups of all documents."""
-    return find_duplicates(documents(spark, folder))
+    """Near-duplicate groups of all documents, by three-word shingles at 85%."""
+    return find_duplicates(documents(spark, folder), width=3, percent=85)

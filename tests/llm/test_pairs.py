@@ -47,25 +47,47 @@ def _family(rng, size, length=200):
         yield " ".join(copy)
 
 
+def _sets(texts, width):
+    for text in texts:
+        words = (text or "").lower().split()
+        yield {tuple(words[k:k + width]) for k in range(max(1, len(words) - width + 1))} if words else set()
+
+
+def _components(sets, percent):
+    links = [(a, b) for a in range(len(sets)) for b in range(a)
+             if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    return _lowest(range(len(sets)), links)
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(2)
     texts = [t for size in (60, 5, 2, 1, 1, 1) for t in _family(rng, size)]
     texts += [texts[3], texts[3].upper(), "two words", "Two  words", "", None, "  "]
     rng.shuffle(texts)
     table = spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)], "doc_id long, text string, node int")
-    sets = []
-    for text in texts:
-        words = (text or "").lower().split()
-        sets.append({tuple(words[k:k + 3]) for k in range(max(1, len(words) - 2))} if words else set())
-    links = [(a, b) for a in range(len(texts)) for b in range(a)
-             if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
-    expected = _lowest(range(len(texts)), links)
-    rows = near_duplicates.find_duplicates(table).collect()
+    sets = list(_sets(texts, 3))
+    expected = _components(sets, 85)
+    rows = near_duplicates.find_duplicates(table, width=3, percent=85).collect()
     assert {r["doc_id"]: r["component_id"] for r in rows} == expected
     assert all(r["kept"] == (expected[r["doc_id"]] == r["doc_id"]) for r in rows)
     assert all(r["n_shingles"] == len(sets[r["doc_id"]]) for r in rows)
 
 
+def test_links_to_untypical_members_of_a_large_family(spark):
+    sets = {k: {*range(100), 1000 + k} for k in range(40)}
+    for k in range(40):  # the second of each two is similar to the first alone
+        first = {*range(100)} - {*range(k, k + 7)} | {2000 + 20 * k + n for n in range(7)}
+        second = first - {*range(k + 10, k + 17)} | {2000 + 20 * k + n for n in range(7, 14)}
+        sets[100 + k], sets[200 + k] = first, second
+    keys = spark.createDataFrame([(1, node, 500 - node) for node in sets], "key long, node long, weight long")
+    table = spark.createDataFrame([(n, sorted(s)) for n, s in sets.items()], "node long, shingles array<long>")
+    nodes = list(sets)
+    expected = _components([sets[n] for n in nodes], 85)
+    found = {r["node"]: r["component"] for r in near_duplicates.link_groups(keys, table, 85).collect()}
+    assert found == {nodes[k]: nodes[low] for k, low in expected.items()}
+    assert set(found.values()) == {0}
+
+
 def test_leaks_survive_substitutions(spark):
     rng = random.Random(3)
 
