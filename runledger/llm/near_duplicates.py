@@ -1,10 +1,10 @@
 """Near-duplicate documents by MinHash with tensored banding.
 
-A document is the set of its three-word shingles. Instead of hashing it
+A document is the set of its shingles, runs of a few words. Instead of hashing it
 separately for every table, two small collections of bands are computed, and
 each table's key pairs a band of the first with one of the second: 12 + 12
 bands give 144 tables, and a link at the threshold is missed by all of them with
-a probability of 0.00002. Documents that share a key are candidates, and each link
+a probability of 0.00002 at 85% and 0.0004 at 80%. Documents that share a key are candidates, and each link
 is confirmed on the full sets.
 
 Large groups of near copies would give a quadratic number of pairs, so the
@@ -219,7 +219,7 @@ def link_groups(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def find_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    width: int = 3, percent: int = 85) -> DataFrame:
+                    width: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: id, ``n_shingles``, ``component_id``, ``kept``.
 
     Documents are linked if their sets of ``width``-word shingles (A-Z

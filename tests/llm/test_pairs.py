@@ -59,15 +59,16 @@ def _components(sets, percent):
     return _lowest(range(len(sets)), links)
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("width, percent, chosen", [(3, 85, {"width": 3, "percent": 85}), (5, 80, {})])
+def test_near_duplicates_equal_brute_force(spark, width, percent, chosen):
     rng = random.Random(2)
     texts = [t for size in (60, 5, 2, 1, 1, 1) for t in _family(rng, size)]
     texts += [texts[3], texts[3].upper(), "two words", "Two  words", "", None, "  "]
     rng.shuffle(texts)
     table = spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)], "doc_id long, text string, node int")
-    sets = list(_sets(texts, 3))
-    expected = _components(sets, 85)
-    rows = near_duplicates.find_duplicates(table, width=3, percent=85).collect()
+    sets = list(_sets(texts, width))
+    expected = _components(sets, percent)
+    rows = near_duplicates.find_duplicates(table, **chosen).collect()
     assert {r["doc_id"]: r["component_id"] for r in rows} == expected
     assert all(r["kept"] == (expected[r["doc_id"]] == r["doc_id"]) for r in rows)
     assert all(r["n_shingles"] == len(sets[r["doc_id"]]) for r in rows)
