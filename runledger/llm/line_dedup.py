@@ -7,11 +7,9 @@ that share the hash of a run of lines are paired, each with the earliest documen
 that holds the run, and their lines are aligned with a patience diff. Common
 blocks are then deleted from the later document; the earliest holder keeps its copy.
 
-A run is as long as the shortest block to delete. Of every few neighbouring runs
-the one with the lowest hash is shared (winnowing), which picks the same ones
-wherever a passage stands: a passage of a few lines more than the shortest block
-always links its document to a first holder. That keeps the number of pairs in
-proportion to the lines, however many documents share one.
+A run is as long as the shortest block to delete, and one begins with every line.
+Each document is aligned only with the first holders of its runs, which keeps the
+number of pairs in proportion to the lines, however many documents share one.
 """
 
 from __future__ import annotations
@@ -27,13 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from runledger.llm.bitmaps import in_bitmap, share_bitmap
 from runledger.llm.storage import documents, save
 from runledger.llm.words import LOWER, Hasher, as_lists, find_words, pieces, run_hashes, span_hashes, text_bytes
 
 #: One in so many different words begins a line wherever it stands.
 LINE_STARTERS = 8
-#: Of so many neighbouring runs of lines, the one with the lowest hash is shared.
-NEIGHBOURS = 4
 #: Shorter common blocks stay: licence lines, greetings, headings.
 BLOCK_WORDS = 20
 
@@ -65,17 +62,6 @@ def _lines(piece: pa.RecordBatch) -> Lines:
     return Lines(hashes, edges, words.start[edges[:-1]], np.searchsorted(edges[:-1], words.first), at)
 
 
-def lowest_of_neighbours(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Which values are the lowest of ``NEIGHBOURS`` in a row, or of those up to their owner's end."""
-    lowest = values.copy()
-    for k in range(1, NEIGHBOURS):
-        np.minimum(lowest[:-k], values[k:], out=lowest[:-k], where=owner[k:] == owner[:-k])
-    chosen = values == lowest
-    for k in range(1, NEIGHBOURS):
-        chosen[k:] |= (owner[k:] == owner[:-k]) & (values[k:] == lowest[:-k])
-    return chosen
-
-
 def _line_batches(least: int):
     """Hash and number of words of each line, and the hashes of runs of ``least`` words or just over."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,17 +72,29 @@ def _line_batches(least: int):
             whole = np.flatnonzero(end <= np.repeat(lines.first[1:], sizes))
             runs = span_hashes(lines.words, lines.edges[whole], lines.edges[end[whole]])
             owner = np.searchsorted(lines.first, whole, side="right") - 1
-            chosen = lowest_of_neighbours(runs, owner)
-            shared = np.bincount(owner[chosen], minlength=piece.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [piece.column("id"), piece.column("text_key"),
                  as_lists(run_hashes(lines.words, lines.edges).view(np.int64), sizes, pa.int64()),
                  as_lists(np.diff(lines.edges).astype(np.int32), sizes, pa.int32()),
-                 as_lists(runs[chosen].view(np.int64), shared, pa.int64())],
+                 as_lists(runs.view(np.int64), np.bincount(owner, minlength=piece.num_rows), pa.int64())],
                 ["id", "text_key", "lines", "words", "runs"])
     return read
 
 
+def _repeated_batches(bitmap):
+    """One row for each run of a document that is in the map."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = batch.column("runs")
+            values = runs.flatten().to_numpy().view(np.uint64)
+            found = in_bitmap(bitmap, values)
+            rows = pa.array(np.repeat(np.arange(batch.num_rows), runs.value_lengths().to_numpy())[found])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(rows), batch.column("node").take(rows),
+                 pa.array(values[found].view(np.int64))], ["id", "node", "run"])
+    return find
+
+
 def patience_align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     """Pairs of equal positions in both lists, ascending in both.
 
@@ -202,8 +200,11 @@ def shared_lines(texts: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     lines = save(texts.mapInArrow(_line_batches(block_words), f"id {kind}, text_key long, lines array<long>, "
                                   "words array<int>, runs array<long>")
                  .withColumn("node", F.xxhash64("id", "text_key")), "document-lines")
-    runs = lines.select("node", F.struct(F.col("id").isNull().alias("last"), "id", "node").alias("order"),
-                        F.explode("runs").alias("run"))
+    repeated = share_bitmap(lines.select(F.explode("runs").alias("run")).groupBy("run").count()
+                            .where("count > 1").select("run"))
+    runs = (lines.select("id", "node", "runs")
+            .mapInArrow(_repeated_batches(repeated), f"id {kind}, node long, run long")
+            .select("node", "run", F.struct(F.col("id").isNull().alias("last"), "id", "node").alias("order")))
     holders = (runs.groupBy("run").agg(F.min("order").alias("first"), F.count("*").alias("size"))
                .where("size > 1").select("run", F.col("first.node").alias("earlier")))
     pairs = runs.select("node", "run").join(holders, "run").where("node != earlier").select("node", "earlier").distinct()

@@ -139,6 +139,22 @@ def test_shared_passages_go_from_later_documents(spark):
     assert got[10]["text"] is None and got[11]["text"] == ""
 
 
+def test_short_passages_between_other_lines(spark):
+    rng = random.Random(7)
+
+    def lines(n):
+        return [" ".join(["Word", *(f"s{rng.randrange(10 ** 6)}" for _ in range(5))]) + "." for _ in range(n)]
+
+    rows, own = [], {}
+    for k in range(40):
+        passage, own[100 + k] = lines(4), lines(12)
+        rows += [(k, " ".join([*lines(6), *passage, *lines(6)])),
+                 (100 + k, " ".join([*own[100 + k][:6], *passage, *own[100 + k][6:]]))]
+    got = line_dedup.remove_shared_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in got.where("doc_id >= 100").collect()} == {
+        k: " ".join(left) for k, left in own.items()}
+
+
 def test_repeated_lines_are_found_after_the_alignment():
     blocks = line_dedup.common_blocks([1, 2, 3, 9, 1, 2, 3], [8, 1, 2, 3], [10] * 7, 20)
     assert {k for begin, end in blocks for k in range(begin, end)} == {0, 1, 2, 4, 5, 6}
