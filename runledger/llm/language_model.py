@@ -36,7 +36,6 @@ MAX_FILTER_BYTES = 256 << 20
 PROBES = 4
 LEVEL_BASE = 1.6
 FREQUENT_WORDS = 1 << 18
-TUNING_ROWS = 2_000
 #: Candidate weights of the word distribution against the pair counts.
 PRIORS = np.array([10.0, 30.0, 100.0, 300.0, 1e3, 3e3, 1e4, 1e5, 1e6])
 END = constants(1, 7)
@@ -264,9 +263,7 @@ def train(texts: DataFrame, counts: DataFrame) -> Model:
     discount = once / (once + 2 * twice) if once else 0.5
     model = Model(spark.sparkContext.broadcast(bytes(bits)), segments, words[order],
                   frequent["n"].to_numpy(float)[order], tokens, max(distinct, 1), discount, PRIORS[-1])
-    share = min(1.0, TUNING_ROWS / max(texts.count(), 1))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * share))
-    totals = (sample.select("text").mapInArrow(_tune_batches(model), "prior int, total double")
+    totals = (texts.select("text").mapInArrow(_tune_batches(model), "prior int, total double")
               .groupBy("prior").agg(F.sum("total").alias("total")).collect())
     best = max(totals, key=lambda r: r["total"])["prior"] if totals else len(PRIORS) - 1
     return model._replace(prior=float(PRIORS[best]))
