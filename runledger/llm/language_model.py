@@ -9,8 +9,9 @@ is never too low, and too high by a level with the small probability of a
 false positive.
 
 The filter takes one byte per training token up to ``MAX_FILTER_BYTES``, the
-bound of what is broadcast. Beyond it each segment takes its most frequent
-grams first and leaves out its rarest, which then back off to single words.
+bound of what is broadcast. Each segment takes its most frequent grams first;
+those that do not fit go to a table, in which a join looks up what the filter
+does not know, so no count is lost however large the corpus is.
 
 Beside the model's score, every text gets an exact add-one-half unigram score.
 The most frequent words (a bounded table) are looked up in the tasks, all
@@ -97,14 +98,18 @@ def _bits(gram: np.ndarray, level: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _fill_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Build the segments of a partition; rows come by segment, highest counts first."""
+    """Build the segments of a partition; rows come by segment, highest counts first.
+
+    Grams that do not fit are given in lists beside the segments.
+    """
     capacity = int(8 * SEGMENT_BYTES * np.log(2) / PROBES)
+    names = ["segment", "bits", "grams", "levels"]
     current, bits, used = -1, np.zeros(0, bool), 0
 
     def finished() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array([current], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary())],
-            ["segment", "bits"])
+            [pa.array([current], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary()),
+             pa.array([None], pa.list_(pa.int64())), pa.array([None], pa.list_(pa.int32()))], names)
 
     for batch in batches:
         segment = batch.column("segment").to_numpy()
@@ -119,7 +124,13 @@ def _fill_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     yield finished()
                 current, bits, used = int(segment[a]), np.zeros(8 * SEGMENT_BYTES, bool), 0
             filled = used + np.cumsum(level[a:b])
-            b = a + int(np.searchsorted(filled, capacity, side="right"))
+            end, b = b, a + int(np.searchsorted(filled, capacity, side="right"))
+            if b < end:
+                one = np.array([end - b])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([current], pa.int32()), pa.array([None], pa.binary()),
+                     as_lists(gram[b:end].view(np.int64), one, pa.int64()),
+                     as_lists(level[b:end].astype(np.int32), one, pa.int32())], names)
             if b > a:
                 used = int(filled[b - a - 1])
                 repeated = np.repeat(gram[a:b], level[a:b])
@@ -139,11 +150,16 @@ class Model(NamedTuple):
     tokens: int             # training tokens
     distinct: int           # distinct training tokens
     discount: float         # taken from every known word's count for the unknown ones
-    prior: float            # weight of the word distribution against the pair counts
+    left_level: int         # highest level of a gram that did not fit into the filter (0: all fitted)
 
 
-def probe(model: Model, bits: np.ndarray, gram: np.ndarray) -> np.ndarray:
-    """The count of each gram as the filter knows it (0: absent)."""
+class Found(NamedTuple):
+    grams: np.ndarray   # sorted grams from the table of those that did not fit, and their levels
+    levels: np.ndarray
+
+
+def probe(model: Model, bits: np.ndarray, gram: np.ndarray, more: Found | None = None) -> np.ndarray:
+    """The level of each gram as the filter, or else ``more``, knows it (0: absent)."""
     unique, inverse = np.unique(gram, return_inverse=True)
     offset = _segment(unique, model.segments).astype(np.int64) * SEGMENT_BYTES
     level = np.zeros(len(unique), np.int64)
@@ -153,7 +169,10 @@ def probe(model: Model, bits: np.ndarray, gram: np.ndarray) -> np.ndarray:
         if not len(alive):
             break
         level[alive] = k
-    return LEVEL_COUNT[level][inverse]
+    if more is not None and len(more.grams):
+        at = np.minimum(np.searchsorted(more.grams, unique), len(more.grams) - 1)
+        level = np.where(more.grams[at] == unique, np.maximum(level, more.levels[at]), level)
+    return level[inverse]
 
 
 def _surviving(bits: np.ndarray, gram: np.ndarray, offset: np.ndarray, alive: np.ndarray, level: int
@@ -175,39 +194,65 @@ def _frequent(model: Model, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return known, np.where(known, model.counts[at], 0)
 
 
-def _probabilities(model: Model, bits: np.ndarray, tokens: Tokens, priors: np.ndarray, seen: int
-                   ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """log10 P(token | the one before) for each prior; which words are frequent, and their counts.
+class Counts(NamedTuple):
+    word: np.ndarray    # of each token, of the one before it, and of both as a pair
+    before: np.ndarray
+    pair: np.ndarray
+    known: np.ndarray   # whether the token is a frequent word, and then its exact count
+    exact: np.ndarray
+
+
+def _look_up(model: Model, bits: np.ndarray, tokens: Tokens, more: Found | None) -> Counts:
+    words = np.append(tokens.words, END)
+    known, exact = _frequent(model, words)
+    count = exact.copy()
+    count[~known] = LEVEL_COUNT[probe(model, bits, words[~known], more)]
+    before = np.concatenate([count[-1:], count[:-2]])
+    before[tokens.first[:-1]] = count[-1]
+    return Counts(count[:-1], before, LEVEL_COUNT[probe(model, bits, tokens.pairs, more)], known[:-1], exact[:-1])
+
+
+def _totals(model: Model, counts: Counts, starts: np.ndarray, seen: int) -> np.ndarray:
+    """Each text's sum of log10 P(token | the one before), one column for each of ``PRIORS``.
 
     The pair count is smoothed by the word distribution, in which all unknown
     words share what the discount takes from the known ones. ``seen`` is 1
     for texts that the counts contain: it takes their own share out again.
     """
-    words = np.append(tokens.words, END)
-    known, exact = _frequent(model, words)
-    count = exact.copy()
-    count[~known] = probe(model, bits, words[~known])
-    pair = np.maximum(probe(model, bits, tokens.pairs) - seen, 0)
-    of_before = np.concatenate([count[-1:], count[:-2]])
-    starts = tokens.first[:-1]
-    of_before[starts] = count[-1]
-    of_before = np.maximum(of_before - seen, 0)
-    own = np.maximum(count[:-1] - seen, 0)
+    before = np.maximum(counts.before - seen, 0)
+    own = np.maximum(counts.word - seen, 0)
     word = np.where(own > 0, np.maximum(own - model.discount, 0.1),
                     model.discount * model.distinct) / model.tokens
-    pair = np.minimum(pair, of_before)
-    smoothed = (pair + priors[:, None] * word) / (of_before + priors[:, None])
-    return np.log10(smoothed), known[:-1], exact[:-1]
+    pair = np.minimum(np.maximum(counts.pair - seen, 0), before)
+    return np.stack([np.add.reduceat(np.log10((pair + prior * word) / (before + prior)), starts)
+                     for prior in PRIORS], axis=1)
 
 
-def _tune_batches(model: Model):
-    def tune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _missing_batches(model: Model):
+    """The grams of each text whose counts may be in the table of those that did not fit."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(model.filter.value, np.uint8)
         for piece in pieces(batches, "text"):
-            total = _probabilities(model, bits, _tokens(piece), PRIORS, 1)[0].sum(1)
+            tokens = _tokens(piece)
+            rare = ~_frequent(model, tokens.words)[0]
+            owner = np.repeat(np.arange(piece.num_rows), np.diff(tokens.first))
+            gram, owner = np.append(tokens.pairs, tokens.words[rare]), np.append(owner, owner[rare])
+            low = probe(model, bits, gram) <= model.left_level
+            gram, owner = gram[low], owner[low]
+            order = np.lexsort((gram, owner))
+            gram, owner = gram[order], owner[order]
+            new = np.ones(len(gram), bool)
+            new[1:] = (gram[1:] != gram[:-1]) | (owner[1:] != owner[:-1])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(PRIORS), dtype=np.int32)), pa.array(total)], ["prior", "total"])
-    return tune
+                [piece.column("text_key").take(pa.array(owner[new])), pa.array(gram[new].view(np.int64))],
+                ["text_key", "gram"])
+    return find
+
+
+def _found(piece: pa.RecordBatch) -> Found:
+    rows = piece.column("more").flatten()
+    grams, at = np.unique(rows.field("gram").to_numpy(zero_copy_only=False).view(np.uint64), return_index=True)
+    return Found(grams, rows.field("level").to_numpy(zero_copy_only=False)[at])
 
 
 def _score_batches(model: Model):
@@ -216,16 +261,19 @@ def _score_batches(model: Model):
         whole = np.log10(model.tokens + 0.5 * (model.distinct + 1))
         for piece in pieces(batches, "text"):
             tokens = _tokens(piece)
-            logs, known, exact = _probabilities(model, bits, tokens, np.array([model.prior]), 0)
-            starts = tokens.first[:-1]
-            base = np.where(known, np.log10(exact + 0.5) - whole, 0)
+            counts = _look_up(model, bits, tokens, _found(piece) if model.left_level else None)
+            starts, known = tokens.first[:-1], counts.known
+            base = np.where(known, np.log10(counts.exact + 0.5) - whole, 0)
             rare = np.add.reduceat((~known).astype(np.int64), starts)
             size = np.diff(tokens.first)
+            each = np.full(piece.num_rows, len(PRIORS))
             yield pa.RecordBatch.from_arrays(
-                [piece.column("id"), pa.array(size), pa.array(size - rare),
-                 pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(logs[0], starts)),
+                [piece.column("id"), piece.column("training"), pa.array(size), pa.array(size - rare),
+                 pa.array(np.add.reduceat(base, starts)),
+                 as_lists(_totals(model, counts, starts, 0).ravel(), each, pa.float64()),
+                 as_lists(_totals(model, counts, starts, 1).ravel(), each, pa.float64()),
                  as_lists(tokens.words[~known].view(np.int64), rare, pa.int64())],
-                ["id", "n_tokens", "n_frequent", "frequent_score", "score", "rare"])
+                ["id", "training", "n_tokens", "n_frequent", "frequent_score", "scores", "fits", "rare"])
     return score
 
 
@@ -235,8 +283,8 @@ def count_words(texts: DataFrame) -> DataFrame:
             .groupBy("gram").agg(F.sum("n").alias("n")))
 
 
-def train(texts: DataFrame, counts: DataFrame) -> Model:
-    """Build the filter from the training ``texts`` and their word ``counts``.
+def train(texts: DataFrame, counts: DataFrame) -> tuple[Model, DataFrame]:
+    """The filter of the training ``texts`` and their word ``counts``, and the grams that did not fit.
 
     The driver receives the segments (``MAX_FILTER_BYTES`` at most) and the
     ``FREQUENT_WORDS`` most frequent words, and broadcasts both.
@@ -252,21 +300,29 @@ def train(texts: DataFrame, counts: DataFrame) -> Model:
     segments = -(-min(tokens, MAX_FILTER_BYTES) // SEGMENT_BYTES)
     parts = min(segments, max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1))
     segment = F.pmod(F.shiftrightunsigned("gram", 32), F.lit(segments)).cast("int").alias("segment")
-    filled = (texts.select("text").mapInArrow(_count_batches(segments), "segment int, gram long, n long")
-              .unionByName(counts.select(segment, "gram", "n"))
-              .repartition(parts, "segment").groupBy("segment", "gram").agg(F.sum("n").alias("n"))
-              .sortWithinPartitions("segment", F.desc("n"))
-              .mapInArrow(_fill_batches, "segment int, bits binary"))
+    grams = (texts.select("text").mapInArrow(_count_batches(segments), "segment int, gram long, n long")
+             .unionByName(counts.select(segment, "gram", "n"))
+             .repartition(parts, "segment").groupBy("segment", "gram").agg(F.sum("n").alias("n"))
+             .sortWithinPartitions("segment", F.desc("n")))
+    filled = save(grams.mapInArrow(_fill_batches, "segment int, bits binary, grams array<long>, levels array<int>"),
+                  "filter-segments")
     bits = bytearray(segments * SEGMENT_BYTES)
-    for row in filled.toLocalIterator():
+    for row in filled.where("bits IS NOT NULL").select("segment", "bits").toLocalIterator():
         bits[row[0] * SEGMENT_BYTES:(row[0] + 1) * SEGMENT_BYTES] = row[1]
     discount = once / (once + 2 * twice) if once else 0.5
-    model = Model(spark.sparkContext.broadcast(bytes(bits)), segments, words[order],
-                  frequent["n"].to_numpy(float)[order], tokens, max(distinct, 1), discount, PRIORS[-1])
-    totals = (texts.select("text").mapInArrow(_tune_batches(model), "prior int, total double")
-              .groupBy("prior").agg(F.sum("total").alias("total")).collect())
-    best = max(totals, key=lambda r: r["total"])["prior"] if totals else len(PRIORS) - 1
-    return model._replace(prior=float(PRIORS[best]))
+    left = (filled.where("grams IS NOT NULL").select(F.explode(F.arrays_zip("grams", "levels")).alias("g"))
+            .select(F.col("g.grams").alias("gram"), F.col("g.levels").alias("level")))
+    highest = filled.agg(F.max(F.array_max("levels"))).first()[0] or 0
+    return Model(spark.sparkContext.broadcast(bytes(bits)), segments, words[order],
+                 frequent["n"].to_numpy(float)[order], tokens, max(distinct, 1), discount, highest), left
+
+
+def with_left_grams(texts: DataFrame, model: Model, left: DataFrame) -> DataFrame:
+    """``texts`` with ``more``, those of their grams that did not fit into the filter."""
+    keyed = texts.withColumn("text_key", F.xxhash64("text"))
+    found = (keyed.select("text_key", "text").mapInArrow(_missing_batches(model), "text_key long, gram long")
+             .join(left, "gram").groupBy("text_key").agg(F.collect_set(F.struct("gram", "level")).alias("more")))
+    return keyed.join(found, "text_key", "left").drop("text_key")
 
 
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id",
@@ -283,10 +339,14 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id",
                         F.coalesce(training, F.lit(False)).alias("training"))
     learnt = texts.where("training").select("text")
     counts = save(count_words(learnt), "word-counts")
-    model = train(learnt, counts)
-    scored = save(texts.select("id", "text").mapInArrow(
-        _score_batches(model), f"id {kind}, n_tokens long, n_frequent long, frequent_score double, "
-        "score double, rare array<long>").withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    model, left = train(learnt, counts)
+    if model.left_level:
+        texts = with_left_grams(texts, model, left)
+    scored = save(texts.mapInArrow(
+        _score_batches(model), f"id {kind}, training boolean, n_tokens long, n_frequent long, "
+        "frequent_score double, scores array<double>, fits array<double>, rare array<long>").withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    fits = scored.where("training").agg(*(F.sum(F.col("fits")[k]) for k in range(len(PRIORS)))).first()
+    best = len(PRIORS) - 1 if fits[0] is None else int(np.argmax(fits))
     whole = float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
     count = F.coalesce("n", F.lit(0))
     rare = (scored.select("row", F.explode("rare").alias("gram")).join(counts, "gram", "left")
@@ -297,7 +357,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id",
                     (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
                     F.lit(model.tokens).cast("long").alias("train_tokens"),
                     (F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
-                    "score"))
+                    F.col("scores")[best].alias("score")))
 
 
 def held_out(id_column: str) -> Column:

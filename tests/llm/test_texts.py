@@ -97,6 +97,16 @@ def test_unigram_scores_are_exact(docs):
         assert r["base_score"] == pytest.approx(base) and r["score"] < 0
 
 
+def test_scores_do_not_depend_on_the_size_of_the_filter(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = [(k, " ".join(f"w{n}" for n in rng.integers(0, 5000, 10_000))) for k in range(80)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    large = {r["doc_id"]: r["score"] for r in language_model.score_texts(table, F.lit(True)).collect()}
+    monkeypatch.setattr(language_model, "MAX_FILTER_BYTES", language_model.SEGMENT_BYTES)
+    small = {r["doc_id"]: r["score"] for r in language_model.score_texts(table, F.lit(True)).collect()}
+    assert small == pytest.approx(large, rel=0.01)
+
+
 def test_maximal_segments():
     scores = np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5.0])
     assert toxicity.maximal_segments(scores) == [(0, 1, 4), (2, 3, 3), (4, 11, 7)]
