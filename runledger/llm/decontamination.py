@@ -27,6 +27,9 @@ from runledger.sources.tables import table_path
 
 #: Five words each. Together they meet every 13-word overlap with up to two substitutions.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 3, 5))
+#: Four words each, for items under 13 words: they meet every one that agrees in 80%.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
+SHORTEST = 5
 OVERLAP = 13
 SIMILARITY = 0.8
 
@@ -51,10 +54,13 @@ def _seeds(words: np.ndarray, first: np.ndarray, mask: tuple[int, ...], number:
 def _item_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches, "text"):
         words, first = _folded_words(piece)
-        seeds, places, bits, sizes = [], [], [], np.zeros(piece.num_rows, np.int64)
-        found = [_seeds(words, first, mask, k) for k, mask in enumerate(MASKS)]
+        seeds, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        sizes = np.zeros(piece.num_rows, np.int64)
+        found = [_seeds(words, first, mask, k) for k, mask in enumerate(MASKS + SHORT_MASKS)]
         for row, (a, b) in enumerate(zip(first, first[1:])):
-            for at, seed in found:
+            if b - a < SHORTEST:
+                continue
+            for at, seed in found[len(MASKS):] if b - a < OVERLAP else found[:len(MASKS)]:
                 own = slice(*np.searchsorted(at, (a, b)))
                 seeds.append(seed[own])
                 places.append(at[own] - a)
@@ -67,15 +73,15 @@ def _item_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             ["id", "words", "seeds", "places"])
 
 
-def _hit_batches(bitmap):
+def _hit_batches(bitmap, masks: tuple[tuple[int, ...], ...]):
     """Stretches of a document around the positions whose seeds are in the map."""
-    reach = OVERLAP + max(mask[-1] for mask in MASKS)
+    reach = OVERLAP + max(mask[-1] for mask in masks)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
             words, first = _folded_words(piece)
             hits, seeds = [], []
-            for number, mask in enumerate(MASKS):
+            for number, mask in enumerate(masks):
                 at, seed = _seeds(words, first, mask, number)
                 hit = in_bitmap(bitmap, seed)
                 hits.append(at[hit])
@@ -162,8 +168,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
         .withColumn("item_row", F.monotonically_increasing_id()),
         "benchmark-seeds")
     shared = share_bitmap(items.select(F.explode("seeds").alias("seed")))
+    short = not items.where(F.size("words").between(SHORTEST, OVERLAP - 1)).isEmpty()
     hits = save(picked(docs, id_column).mapInArrow(
-        _hit_batches(shared), f"id {kind}, begin long, stretch array<long>, seeds array<long>, "
+        _hit_batches(shared, MASKS + SHORT_MASKS if short else MASKS), f"id {kind}, begin long, stretch array<long>, seeds array<long>, "
         "places array<int>").withColumn("row", F.monotonically_increasing_id()), "seed-hits")
     seeds = items.select("item_row", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(
         "item_row", F.col("s.seeds").alias("seed"), F.col("s.places").alias("place"))

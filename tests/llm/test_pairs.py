@@ -1,6 +1,7 @@
 """Operators that compare documents, against brute force. All texts are made up for the tests."""
 
 import random
+from itertools import combinations
 
 import pytest
 
@@ -111,6 +112,20 @@ def test_leaks_survive_substitutions(spark):
     assert decontamination.find_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_short_items_with_substitutions_at_all_places(spark):
+    items = {n: [f"i{n}x{k}" for k in range(n)] for n in range(4, 13)}
+    rows, expected = [], set()
+    for n, item in items.items():
+        for places in combinations(range(n), n // 5):
+            words = ["changed" if k in places else word for k, word in enumerate(item)]
+            if n > 4:
+                expected.add((len(rows), n))
+            rows.append((len(rows), " ".join(["before", *words, "after"])))
+    benchmark = spark.createDataFrame([(n, " ".join(i)) for n, i in items.items()], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
+
+
 @pytest.mark.parametrize("a, b, matches", [
     ([1, 2, 3, 4], [1, 2, 9, 3, 4], [(0, 0), (1, 1), (2, 3), (3, 4)]),
     ([7, 1, 7, 2, 7], [8, 1, 8, 2, 8], [(1, 1), (3, 3)]), ([], [1], []), ([1, 1], [1, 1, 1], [(0, 0), (1, 1)])])
