@@ -24,13 +24,15 @@ DEFINITION_COLUMNS = ["job_name", "workspace_id", "workspace_name", "object_type
                       "object_name", "priority", "deleted", "last_modified_by",
                       "last_modified_on"]
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
+#: Stands for the time before the first request.
+BEFORE_ALL = -(2 ** 63)
 
 
 def _action(requests: DataFrame, *actions: str) -> DataFrame:
     return requests.where(F.col("action").isin(*actions))
 
 
-def _ci_distinct(arr: Column) -> Column:
+def distinct_ci(arr: Column) -> Column:
     """Drop later repeats ignoring case, keeping the first spelling and order."""
     return F.filter(arr, lambda x, i: ~F.exists(F.slice(arr, 1, i),
                                                 lambda y: F.lower(y) == F.lower(x)))
@@ -48,7 +50,7 @@ def _sorted_ci(arr: Column) -> Column:
 def precedent_list(text) -> Column:
     """Pipe-delimited text -> trimmed names without blanks or case-insensitive repeats."""
     pieces = F.transform(F.split(F.coalesce(text, F.lit("")), r"\|"), utrim)
-    return _ci_distinct(F.filter(pieces, lambda x: x != F.lit("")))
+    return distinct_ci(F.filter(pieces, lambda x: x != F.lit("")))
 
 
 def parsed_precedents(requests: DataFrame) -> DataFrame:
@@ -183,10 +185,10 @@ def edit_precedents(edges: DataFrame, requests: DataFrame) -> DataFrame:
                    lambda x: x.isNotNull())
     removed = F.filter(cur, lambda x: ~F.exists(sel, lambda y: F.lower(y) == F.lower(x)))
     mode = F.col("precedent_mode")
-    result = (F.when(mode == "No Change", _ci_distinct(cur))
-              .when(mode == "Append", _ci_distinct(F.concat(cur, sel)))
-              .when(mode == "Remove", _ci_distinct(removed))
-              .when(mode == "Replace", _ci_distinct(sel))
+    result = (F.when(mode == "No Change", distinct_ci(cur))
+              .when(mode == "Append", distinct_ci(F.concat(cur, sel)))
+              .when(mode == "Remove", distinct_ci(removed))
+              .when(mode == "Replace", distinct_ci(sel))
               .when(mode == "Clear", F.array().cast("array<string>")))
     return j.select("seq", "job_name", "precedent_mode",
                     F.array_join(_sorted_ci(result), "|").alias("new_precedents"))
@@ -194,9 +196,13 @@ def edit_precedents(edges: DataFrame, requests: DataFrame) -> DataFrame:
 
 # ---- soft delete and restore -----------------------------------------------------------
 
-def delete_restore_decisions(defs: DataFrame, requests: DataFrame) -> DataFrame:
+def delete_restore_decisions(defs: DataFrame, requests: DataFrame,
+                             created: DataFrame | None = None) -> DataFrame:
     """Every delete/restore request with ``reject_reason`` (null when accepted).
 
+    ``created`` (``_k``, ``created_seq``) names jobs that have no definition in
+    ``defs`` but get one from the request ``created_seq`` on.
+
     Rejected: blank name or editor, unknown job, delete of a deleted job,
     restore of an active job. The state a request sees is its job's state
     after the previous valid request of the same job: a delete always leaves
@@ -212,11 +218,14 @@ def delete_restore_decisions(defs: DataFrame, requests: DataFrame) -> DataFrame:
                    utrim("modified_by").alias("modified_by"))
            .withColumn("_k", F.lower("job_name")))
     known = defs.select(key("job_name").alias("_k"), F.col("deleted").alias("_d0"),
-                        F.lit(True).alias("_known"))
+                        F.lit(BEFORE_ALL).alias("_since"))
+    if created is not None:
+        known = known.unionByName(created.select(
+            "_k", F.lit(None).cast("date").alias("_d0"), F.col("created_seq").alias("_since")))
     j = req.join(known, "_k", "left")
     blank_name = is_blank("job_name")
     blank_by = is_blank("modified_by")
-    is_known = F.coalesce(F.col("_known"), F.lit(False))
+    is_known = F.coalesce(F.col("_since") < F.col("seq"), F.lit(False))
     valid = j.where(~blank_name & ~blank_by & is_known)
     invalid = j.where(~(~blank_name & ~blank_by & is_known))
     ranked = global_rank(valid, [F.col("_k").asc(), F.col("seq").asc()], "_r")

@@ -12,11 +12,13 @@ the batch overwrites its own folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.operators import merges as m
+from runledger.operators import replay
 from runledger.operators import requests as rq
-from runledger.operators.graph import materialize
+from runledger.operators.graph import materialize, precedent_name_lists
 from runledger.session import run_dir
 from runledger.sources.sinks import read_back, write_batch_output
 from runledger.sources.tables import TableSet
@@ -147,6 +149,33 @@ def delete_restore_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return out["refresh_jobs"].select(*rq.DEFINITION_COLUMNS)
 
 
+# ---- the whole request log -----------------------------------------------------------------
+
+def replay_batch(spark: SparkSession, defs: DataFrame, edges: DataFrame, requests: DataFrame,
+                 out_root: str, batch_id) -> dict:
+    """Apply one batch of mixed requests; write the rejects, definitions and edges."""
+    saves = materialize(rq.accepted_definition_requests(requests))
+    found = replay.decide(defs, edges, requests, saves)
+    found = found._replace(states=materialize(found.states), edits=materialize(found.edits))
+    defs_path = write_batch_output(replay.resulting_definitions(defs, found), out_root, "refresh_jobs", batch_id)
+    next_defs = read_back(spark, defs_path, schemas.REFRESH_JOBS)
+    edges_path = write_batch_output(replay.resulting_edges(next_defs, edges, found),
+                                    out_root, "refresh_job_precedence", batch_id)
+    return {"refresh_jobs": next_defs,
+            "refresh_job_precedence": read_back(spark, edges_path, schemas.EDGES),
+            "rejects": read_back(spark, write_batch_output(found.rejects, out_root, "rejects", batch_id))}
+
+
+def replay_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The job configuration rebuilt from the complete request log, with each job's precedents."""
+    t = TableSet(spark, base_dir)
+    out = replay_batch(spark, t.refresh_jobs, t.refresh_job_precedence, t.control_requests,
+                       run_dir(spark, "replay"), 0)
+    lists = precedent_name_lists(out["refresh_jobs"], out["refresh_job_precedence"])
+    return (out["refresh_jobs"].select(*rq.DEFINITION_COLUMNS)
+            .join(lists.select("job_name", F.col("precedents_pipe").alias("precedents")), "job_name"))
+
+
 def on_demand_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     t = TableSet(spark, base_dir)
     return rq.on_demand_requests(t.control_requests, t.refresh_jobs, t.udf_config)

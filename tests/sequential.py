@@ -277,3 +277,36 @@ def edit_precedents(edges, requests):
         kept.sort(key=lambda x: (low(x), x))
         out.append((r["seq"], r["job_name"], mode, "|".join(kept)))
     return out
+
+
+def replay(defs, edges, requests):
+    """All request kinds, one at a time: definitions with their precedents, and rejected ``seq``."""
+    state = {low(d["job_name"]): dict(d) for d in defs}
+    lists, rejected = {}, []
+    for e in edges:
+        lists.setdefault(low(e["job_name"]), []).append(e["precedent_job_name"])
+    for r in by_seq(requests):
+        if r["action"] == "create_or_replace":
+            if reject_reason(r) is not None:
+                rejected.append(r["seq"])
+                continue
+            rows = apply_definitions(list(state.values()), [r])
+            state = {low(row[0]): dict(zip(DEF_COLS, row)) for row in rows}
+            lists[low(utrim(r["job_name"]))] = parse_precedents(r["precedent_job_names"])
+        elif r["action"] in ("delete", "restore"):
+            rows, refused = delete_restore(list(state.values()), [r])
+            state = {low(row[0]): dict(zip(DEF_COLS, row)) for row in rows}
+            rejected += refused
+        elif r["action"] == "edit_precedents":
+            k = low(r["job_name"])
+            current = [{"job_name": r["job_name"], "precedent_job_name": p} for p in lists.get(k, [])]
+            text = edit_precedents(current, [r])[0][3]
+            names = None if text is None else [n for n in text.split("|") if n]
+            if blank(r["modified_by"]) or k not in state or names is None or k in map(low, names):
+                rejected.append(r["seq"])
+                continue
+            lists[k] = names
+            state[k].update(last_modified_by=utrim(r["modified_by"]), last_modified_on=round_second(r["logged_at"]))
+    rows = [(*(s[c] for c in DEF_COLS), "|".join(sorted(lists.get(k, []), key=lambda p: (low(p), p))))
+            for k, s in state.items()]
+    return rows, rejected
