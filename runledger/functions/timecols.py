@@ -87,8 +87,9 @@ def boundaries_crossed(unit: str, start, end) -> Column:
 
 def round_half_up_seconds(c) -> Column:
     """Round to the whole second, half a second rounding up."""
-    return from_wall_micros(floor_div(wall_micros(c) + F.lit(500_000), 1_000_000)
-                            * F.lit(1_000_000))
+    c = col(c) + F.expr("INTERVAL '0.5' SECOND")
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.day(c), F.hour(c), F.minute(c),
+                                F.second(c).cast("decimal(8,6)"))
 
 
 def floor_div(a: Column, b: int) -> Column:

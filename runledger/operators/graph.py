@@ -12,7 +12,7 @@ instead of the whole walk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import key
@@ -32,12 +32,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize`` that also returns the row count, observed while writing
-    (no second job to test for emptiness)."""
+def materialize_counted(df: DataFrame, count: Column | None = None) -> tuple[DataFrame, int]:
+    """``materialize`` that also returns the row count, or another count given as
+    an aggregate, observed while writing (no second job to test for emptiness)."""
     work_dir(df.sparkSession)
     seen = Observation()
-    written = df.observe(seen, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    rows = F.count(F.lit(1)) if count is None else count
+    written = df.observe(seen, rows.alias("rows")).checkpoint(eager=True)
     return written, int(seen.get["rows"])
 
 
@@ -230,6 +231,26 @@ def upstream_blockers(pending: DataFrame, edges: DataFrame, completed_keys: Data
                     F.col("distance").cast("int").alias("distance")))
 
 
+def spread_lowest(arcs: DataFrame, values: DataFrame) -> DataFrame:
+    """``node`` and the lowest ``low`` of itself and all nodes that lead to it.
+
+    ``arcs`` has ``src`` and ``dst``; ``values`` has each node once, with its
+    own value ``low`` of any type that can be ordered. Only nodes whose value
+    fell in one step pass it on in the next.
+    """
+    state = materialize(values.select("node", "low", F.lit(True).alias("fell")))
+    while True:
+        offers = (arcs.join(state.where("fell").select(F.col("node").alias("src"), "low"), "src")
+                  .groupBy(F.col("dst").alias("node")).agg(F.min("low").alias("offer")))
+        fell = F.coalesce(F.col("offer") < F.col("low"), F.lit(False))
+        state, changed = materialize_counted(
+            state.join(offers, "node", "left")
+            .select("node", F.when(fell, F.col("offer")).otherwise(F.col("low")).alias("low"), fell.alias("fell")),
+            F.count_if("fell"))
+        if not changed:
+            return state.select("node", "low")
+
+
 # ---- cycles -----------------------------------------------------------------
 
 def cycle_core(arcs: DataFrame) -> DataFrame:
@@ -256,16 +277,29 @@ def cycle_core(arcs: DataFrame) -> DataFrame:
 def dependency_cycles(edges: DataFrame) -> DataFrame:
     """Names on a dependency cycle, with their strongly connected component.
 
-    A name is on a cycle when it reaches itself. Its component is the set of
-    names it reaches and is reached from; ``cycle_id`` is the component's
-    smallest name and ``cycle_size`` its size. The walk runs only over the
-    cycle core, which holds every cycle.
+    ``cycle_id`` is the component's smallest name and ``cycle_size`` its size.
+    Every node of the cycle core gets the smallest name that leads to it. Nodes
+    that lead back to that name over nodes with the same one are its
+    component. What is left is trimmed and treated alike, so a long cycle
+    costs as many rows as it has edges, not as it has pairs of nodes.
     """
-    reach = reachable_pairs(cycle_core(downward_arcs(edges))).select("src", "dst")
-    back = reach.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    mutual = reach.join(back, ["src", "dst"], "inner")
-    return (mutual.groupBy(F.col("src").alias("job_name"))
-            .agg(F.min("dst").alias("cycle_id"), F.count(F.lit(1)).alias("cycle_size")))
+    arcs = cycle_core(downward_arcs(edges))
+    loops = arcs.where("src = dst").select(F.col("src").alias("job_name"), F.lit(True).alias("loop"))
+    found = arcs.where("false").select(F.col("src").alias("job_name"), F.col("dst").alias("cycle_id"))
+    while not arcs.isEmpty():
+        names = spread_lowest(arcs, arcs.select(F.col("src").alias("node"), F.col("src").alias("low")).distinct())
+        of_src = names.select(F.col("node").alias("src"), F.col("low").alias("name"))
+        of_dst = names.select(F.col("node").alias("dst"), F.col("low").alias("name"))
+        back = materialize(arcs.join(of_src, "src").join(of_dst, ["dst", "name"])
+                           .select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        apart = spread_lowest(back, names.select("node", (F.col("node") != F.col("low")).alias("low")))
+        members = materialize(apart.where("NOT low").select("node").join(names, "node"))
+        found = found.unionByName(members.select(F.col("node").alias("job_name"), F.col("low").alias("cycle_id")))
+        arcs = cycle_core(arcs.join(members.select(F.col("node").alias("src")), "src", "left_anti")
+                          .join(members.select(F.col("node").alias("dst")), "dst", "left_anti").select("src", "dst"))
+    sizes = found.groupBy("cycle_id").agg(F.count(F.lit(1)).alias("cycle_size"))
+    return (found.join(sizes, "cycle_id").join(loops, "job_name", "left")
+            .where("cycle_size > 1 OR loop").select("job_name", "cycle_id", "cycle_size"))
 
 
 # ---- the dependency tree -----------------------------------------------------

@@ -168,13 +168,13 @@ def tag_jobs(jobs: DataFrame, accepted: DataFrame, job_type: str = "Fabric") ->
 
 # ---- precedent edits from the report --------------------------------------------------
 
-def edit_precedents(edges: DataFrame, requests: DataFrame) -> DataFrame:
-    """New precedent list per edit request, from its mode and selection.
+def edited_lists(edges: DataFrame, requests: DataFrame) -> DataFrame:
+    """``new_list`` per edit request, from its mode and selection.
 
     ``No Change`` keeps the current list, ``Append`` adds the selection,
     ``Remove`` takes it away, ``Replace`` uses it, ``Clear`` empties; an
     unknown mode gives null. Names compare ignoring case, the current
-    spelling wins, and the list is sorted ignoring case and joined by '|'.
+    spelling wins, and the list is sorted ignoring case.
     """
     current = (edges.groupBy(key("job_name").alias("_k"))
                .agg(F.sort_array(F.collect_list("precedent_job_name")).alias("_cur")))
@@ -190,8 +190,13 @@ def edit_precedents(edges: DataFrame, requests: DataFrame) -> DataFrame:
               .when(mode == "Remove", distinct_ci(removed))
               .when(mode == "Replace", distinct_ci(sel))
               .when(mode == "Clear", F.array().cast("array<string>")))
-    return j.select("seq", "job_name", "precedent_mode",
-                    F.array_join(_sorted_ci(result), "|").alias("new_precedents"))
+    return j.select("seq", "job_name", "_k", "precedent_mode", _sorted_ci(result).alias("new_list"))
+
+
+def edit_precedents(edges: DataFrame, requests: DataFrame) -> DataFrame:
+    """The list of ``edited_lists`` joined by '|'."""
+    return edited_lists(edges, requests).select(
+        "seq", "job_name", "precedent_mode", F.array_join("new_list", "|").alias("new_precedents"))
 
 
 # ---- soft delete and restore -----------------------------------------------------------

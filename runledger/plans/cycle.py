@@ -15,7 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.operators import freshness as fr
+from runledger.operators import cycles
 from runledger.operators.graph import materialize
+from runledger.session import run_dir
+from runledger.sources.sinks import write_batch_output
 from runledger.sources.tables import TableSet
 
 AS_OF = "2026-03-31 00:00:00"
@@ -121,3 +124,20 @@ def stale_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
     t = TableSet(spark, base_dir)
     cutoff = fr.cutoff_instant(fr.current_cutoff(t.control_requests, AS_OF))
     return fr.stale_jobs(t.refresh_jobs, t.jobs, cutoff, AS_OF)
+
+
+def cycle_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All cycles that a stored cutoff opened; the stored cutoff itself is written as a table."""
+    t = TableSet(spark, base_dir)
+    none = spark.createDataFrame([], "cutoff_utc timestamp_ntz")
+    write_batch_output(fr.apply_cutoff_changes(none, t.control_requests), run_dir(spark, "cutoff"),
+                       "cutoff_override", 0)
+    return cycles.cycle_history(t.control_requests, t.executions)
+
+
+def precedent_edit_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    cyc = Cycle(spark, base_dir)
+    t = cyc.tables
+    pending = fr.flag_sharepoint(cyc.pending(), t.refresh_job_sources)
+    return cycles.precedent_edit_impact(t.control_requests, t.refresh_job_precedence, pending, cyc.stats,
+                                        THROTTLE_LIMIT)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runledger.operators import freshness as fr
 from runledger.operators import insights as ins
-from runledger.plans.cycle import AS_OF
+from runledger.operators import upstream as up
+from runledger.plans.cycle import AS_OF, Cycle
 from runledger.sources.tables import TableSet
 
 
@@ -24,3 +25,14 @@ def cycle_progress(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def job_duration_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return ins.job_duration_drift(TableSet(spark, base_dir).executions)
+
+
+def data_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = TableSet(spark, base_dir)
+    return up.data_freshness(t.refresh_jobs, t.refresh_job_precedence, t.executions)
+
+
+def completion_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    cyc = Cycle(spark, base_dir)
+    return up.completion_forecast(cyc.pending(), cyc.tables.refresh_job_precedence,
+                                  cyc.stats.where("successes > 0").select("_k"), cyc.executions)
