@@ -42,15 +42,20 @@ def observation_upsert_aggs() -> list:
             F.max("seq").alias("last_seq")]
 
 
+def named_runs(calls: DataFrame) -> DataFrame:
+    """Calls that name their job and run; the history never holds others, so they are rejected."""
+    return calls.where(F.col("job_name").isNotNull() & F.col("execution_id").isNotNull())
+
+
 def keyed_observations(observations: DataFrame) -> DataFrame:
-    """Observations that have a run key (job name and start time)."""
-    return observations.where(F.col("start_time").isNotNull() & F.col("job_name").isNotNull())
+    """Accepted observations that have a run key (job name and start time)."""
+    return named_runs(observations).where(F.col("start_time").isNotNull())
 
 
 def observation_upserts(observations: DataFrame) -> DataFrame:
     """Per run key ``(_k, start_time)``: the first call (name, time) and the last
-    call's run fields. Observations without a job name or start never match
-    any run and are not part of this table."""
+    call's run fields. Observations without a start never match any run and
+    are not part of this table."""
     return (keyed_observations(observations)
             .groupBy(key("job_name").alias("_k"), "start_time")
             .agg(*observation_upsert_aggs()))
@@ -100,8 +105,8 @@ def apply_observation_upserts(executions: DataFrame, upserts: DataFrame,
 
 
 def unkeyed_runs(observations: DataFrame) -> DataFrame:
-    """Observations without start time or job name: each inserts its own run."""
-    return (observations.where(F.col("start_time").isNull() | F.col("job_name").isNull())
+    """Accepted observations without start time: each inserts its own run."""
+    return (named_runs(observations).where(F.col("start_time").isNull())
             .select(*[F.col("logged_at").alias(c) if c == "created_at" else F.col(c)
                       for c in EXECUTION_COLUMNS]))
 
@@ -112,7 +117,8 @@ def register_observations(executions: DataFrame, observations: DataFrame) -> Dat
     A match updates every existing row of the key (repeats included) with the
     last call's id, end, result, error and types; name, start and creation
     time stay. A new key inserts one row named and timestamped by its first
-    call. Observations without a start (or name) always insert.
+    call. Observations without a start always insert; those without a job
+    name or run id are rejected.
     """
     return apply_observation_upserts(executions, observation_upserts(observations), observations)
 
@@ -213,8 +219,9 @@ def collapse_finish_summaries(rows: DataFrame) -> DataFrame:
 
 
 def started_runs(events: DataFrame) -> DataFrame:
-    """One new run per start event, remembering the event's ``seq``."""
-    return (lifecycle_actions(events).where(F.col("_act") == "start")
+    """One new run per start event, remembering the event's ``seq``; a start
+    without job name or run id is rejected."""
+    return (named_runs(lifecycle_actions(events)).where(F.col("_act") == "start")
             .select("execution_id", "job_name", F.col("logged_at").alias("start_time"),
                     F.lit(None).cast("timestamp_ntz").alias("end_time"),
                     F.lit(None).cast("string").alias("result"),

@@ -20,7 +20,7 @@ def _blank(col: str) -> str:
 REGISTER_OBSERVATIONS = """
 WITH keyed AS (
   SELECT *, lower(job_name) AS k FROM run_observations
-  WHERE start_time IS NOT NULL AND job_name IS NOT NULL
+  WHERE start_time IS NOT NULL AND job_name IS NOT NULL AND execution_id IS NOT NULL
 ), agg AS (
   SELECT k, start_time,
          arg_min(struct_pack(job_name := job_name, logged_at := logged_at), seq) AS f,
@@ -46,7 +46,8 @@ WHERE NOT EXISTS (SELECT 1 FROM ex e WHERE e.k = a.k AND e.start_time = a.start_
 UNION ALL
 SELECT execution_id, job_name, start_time, end_time, result, error_message, logged_at,
        object_type, job_type
-FROM run_observations WHERE start_time IS NULL OR job_name IS NULL
+FROM run_observations
+WHERE start_time IS NULL AND job_name IS NOT NULL AND execution_id IS NOT NULL
 """
 
 MERGE_JOB_STATUS = """
@@ -87,7 +88,7 @@ WITH ev AS (
          object_type, job_type, CAST(NULL AS BIGINT) AS ins FROM executions
   UNION ALL
   SELECT execution_id, job_name, logged_at, NULL, NULL, NULL, logged_at, NULL, NULL, seq
-  FROM ev WHERE act = 'start'
+  FROM ev WHERE act = 'start' AND execution_id IS NOT NULL AND job_name IS NOT NULL
 )
 SELECT r.execution_id, r.job_name, r.start_time,
        CASE WHEN f.lf.seq > COALESCE(r.ins, -1) THEN f.lf.logged_at ELSE r.end_time END

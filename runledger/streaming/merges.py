@@ -89,8 +89,7 @@ def _start(frame: DataFrame, log: ChangeLog, table: str, checkpoint: str,
 def observation_state(feed: DataFrame) -> DataFrame:
     """Streaming state of the history merge: per run key the first and last call;
     calls without a run key are singleton groups keyed by their ``seq`` (``_u``)."""
-    unkeyed = F.col("start_time").isNull() | F.col("job_name").isNull()
-    return (feed.withColumn("_u", F.when(unkeyed, F.col("seq")))
+    return (m.named_runs(feed).withColumn("_u", F.when(F.col("start_time").isNull(), F.col("seq")))
             .groupBy(key("job_name").alias("_k"), "start_time", "_u")
             .agg(*m.observation_upsert_aggs()))
 
@@ -141,9 +140,9 @@ def current_jobs(log: ChangeLog, base_jobs: DataFrame) -> DataFrame:
 def lifecycle_state(feed: DataFrame) -> DataFrame:
     """Streaming state of the event merge: per run id the last finish and failure;
     every start event is a singleton group keyed by its ``seq`` (``_u``)."""
-    acts = m.lifecycle_actions(feed)
     is_start = F.col("_act") == "start"
-    return (acts.withColumn("_u", F.when(is_start, F.col("seq")))
+    named = F.col("job_name").isNotNull() & F.col("execution_id").isNotNull()
+    return (m.lifecycle_actions(feed).where(~is_start | named).withColumn("_u", F.when(is_start, F.col("seq")))
             .groupBy("execution_id", "_u")
             .agg(F.max_by(F.struct("seq", "logged_at", "_act"),
                           F.when(~is_start, F.col("seq"))).alias("lf"),

@@ -51,8 +51,10 @@ def register_observations(executions, observations):
         if r["start_time"] is not None and r["job_name"] is not None:
             index.setdefault((low(r["job_name"]), r["start_time"]), []).append(r)
     for o in by_seq(observations):
+        if o["job_name"] is None or o["execution_id"] is None:
+            continue
         k = (low(o["job_name"]), o["start_time"])
-        if o["start_time"] is not None and o["job_name"] is not None and k in index:
+        if o["start_time"] is not None and k in index:
             for r in index[k]:
                 for c in ("execution_id", "end_time", "result", "error_message", "job_type",
                           "object_type"):
@@ -61,7 +63,7 @@ def register_observations(executions, observations):
             new = {c: o.get(c) for c in EXEC_COLS}
             new["created_at"] = o["logged_at"]
             runs.append(new)
-            if o["start_time"] is not None and o["job_name"] is not None:
+            if o["start_time"] is not None:
                 index.setdefault(k, []).append(new)
     return [tuple(r[c] for c in EXEC_COLS) for r in runs]
 
@@ -95,6 +97,8 @@ def lifecycle_logging(executions, events):
     for e in by_seq(events):
         act = low(e["action"])
         if act == "start":
+            if e["job_name"] is None or e["execution_id"] is None:
+                continue
             new = {c: None for c in EXEC_COLS}
             new.update(execution_id=e["execution_id"], job_name=e["job_name"],
                        start_time=e["logged_at"], created_at=e["logged_at"])
