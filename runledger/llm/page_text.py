@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,7 +26,7 @@ from runledger.llm.words import pieces
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|svg|iframe|object|title|textarea|select)\b"
+    r"|<(script|style|template|noscript|svg|iframe|object|title|textarea)\b"
     r"(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)", re.S | re.I)
@@ -38,16 +37,29 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Opening one of these ends an open one of the same group in the same container.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
             "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "fieldset"}
+BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "fieldset", "option"}
+#: Names that tell how a page is laid out, not what an element holds.
+LAYOUT_NAMES = re.compile(r"(?:^|\s)(?:(?:has|no|with|without|is)[_-]\S*|\S*[_-](?:open|closed|fixed|static|sticky|"
+                          r"enabled|disabled|on|off|layout))(?=\s|$)", re.I)
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|foot|"
     r"gdpr|menu|modal|nav\w*|newsletter|notice|pagination|pager|popup|promo\w*|"
     r"recommend\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|"
     r"tags|toolbar|widget|complementary|contentinfo|navigation|search|alert)(?:$|[\s_-])", re.I)
-#: Outside an article these are the site's; inside, they hold its title.
 HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead|topbar)(?:$|[\s_-])", re.I)
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story|text|body)(?:$|[\s_-])", re.I)
 SURE = 1000
+HEADER = -1
+#: These may end without a tag, so nothing is placed in them.
+UNHELD = {"head", "select", "optgroup"}
+
+
+class Container(NamedTuple):
+    """An element that holds blocks."""
+
+    parent: int
+    tag: str
+    mark: int  # what its own tag and names say: below 0 boilerplate, above 0 content
 
 
 class Block(NamedTuple):
@@ -55,40 +67,33 @@ class Block(NamedTuple):
     path: tuple[int, ...]  # numbers of the containers around it, from the outside in
     tag: str
     linked: int            # characters inside links
-    kind: int              # what the containers say: below 0 boilerplate, above 0 content
 
 
-def _standing(tag: str, attributes: str, outer: int) -> int:
-    """What an element says about the text in it, given what surrounds it."""
-    if outer <= -SURE:
-        return outer
+def _mark(tag: str, attributes: str) -> int:
     names = " ".join(m.strip("\"'") for m in NAMES.findall(attributes)) if "=" in attributes else ""
-    if tag in BOILERPLATE_TAGS or (names and tag not in ("html", "body", "article", "main")
-                                   and BOILERPLATE_NAMES.search(names)):
-        return -SURE
-    if outer < 40 and HEADER_NAMES.search(names):
+    names = LAYOUT_NAMES.sub(" ", names)
+    if tag in BOILERPLATE_TAGS or (names and tag not in ("html", "body", "main") and BOILERPLATE_NAMES.search(names)):
         return -SURE
-    if tag == "header":
-        return outer if outer >= 40 else -SURE
+    if tag == "header" or HEADER_NAMES.search(names):
+        return HEADER
     if tag == "article":
         return 60
-    if tag == "main" or (names and CONTENT_NAMES.search(names)):
-        return max(outer, 40)
-    return outer
+    return 40 if tag == "main" or CONTENT_NAMES.search(names) else 0
 
 
-def read_blocks(source: str) -> list[Block]:
-    """The text blocks of a page in page order."""
+def read_blocks(source: str) -> tuple[list[Block], list[Container]]:
+    """The text blocks of a page in page order, and all containers."""
     found: list[Block] = []
+    containers = [Container(0, "", 0)]
     texts: list[str] = []
-    linked = links = number = 0
-    stack = [("", 0, 0)]  # tag, number, standing
+    linked = links = 0
+    stack = [("", 0)]  # tag and number
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(texts)).split())
         if text:
-            found.append(Block(text, tuple(s[1] for s in stack[1:]), stack[-1][0], linked, stack[-1][2]))
+            found.append(Block(text, tuple(s[1] for s in stack[1:]), stack[-1][0], linked))
         texts.clear()
         linked = 0
 
@@ -118,24 +123,51 @@ def read_blocks(source: str) -> list[Block]:
                 if stack[k][0] == tag:
                     del stack[k:]
                     break
-        elif tag not in VOID and tag != "head":  # a head may end without a tag, so nothing is placed in it
-            if len(stack) > 1 and stack[-1][0] in SIBLINGS.get(tag, ()):
-                stack.pop()
-            elif stack[-1][0] == "p":
+        elif tag not in VOID and tag not in UNHELD:
+            if len(stack) > 1 and (stack[-1][0] in ("p", "option") or stack[-1][0] in SIBLINGS.get(tag, ())):
                 stack.pop()
-            number += 1
-            stack.append((tag, number, _standing(tag, token[4] or "", stack[-1][2])))
+            containers.append(Container(stack[-1][1], tag, _mark(tag, token[4] or "")))
+            stack.append((tag, len(containers) - 1))
     texts.append(source[position:])
     close_block()
+    return found, containers
+
+
+def standings(blocks: list[Block], containers: list[Container]) -> list[int]:
+    """What all containers around a text say about it, for each container.
+
+    Names are chosen freely, and some sites put the whole page into a form.
+    An element that is marked as boilerplate but holds most of the page's text
+    and its heading or article is a wrapper, and its mark does not count.
+    """
+    plain, heart = [0] * len(containers), [False] * len(containers)
+    for k, (_, tag, mark) in enumerate(containers):
+        heart[k] = tag == "h1" or (tag in ("article", "main") and mark > 0)
+    for block in blocks:
+        plain[block.path[-1] if block.path else 0] += max(len(block.text) - block.linked, 0)
+    for k in range(len(containers) - 1, 0, -1):
+        plain[containers[k].parent] += plain[k]
+        heart[containers[k].parent] |= heart[k]
+    found = [0] * len(containers)
+    for k, (parent, tag, mark) in enumerate(containers[1:], 1):
+        outer = found[parent]
+        if outer <= -SURE:
+            found[k] = outer
+        elif mark == HEADER:  # outside an article it is the site's; inside, it holds the title
+            found[k] = outer if outer >= 40 else -SURE
+        elif mark < 0:
+            found[k] = outer if heart[k] and 2 * plain[k] > plain[0] else -SURE
+        else:
+            found[k] = max(outer, mark)
     return found
 
 
-def costs(block: Block) -> int:
+def costs(block: Block, standing: int) -> int:
     """How much dearer it is to call the block boilerplate than content (below 0: cheaper)."""
-    if block.kind <= -SURE:
+    if standing <= -SURE:
         return -SURE
     length = len(block.text)
-    score = block.kind + min(length, 400) // 10 - 12
+    score = standing + min(length, 400) // 10 - 12
     if re.search(r"[.!?:;](?:\s|$)", block.text):
         score += 8
     if re.fullmatch(r"h[1-6]", block.tag):
@@ -151,64 +183,80 @@ def label(gain: list[int], edges: list[tuple[int, int, int]]) -> list[bool]:
 
     ``gain`` is the capacity from the content terminal (positive) or to the
     boilerplate terminal (negative), ``edges`` are (node, node, capacity) in
-    both directions. Flow runs along shortest paths from each node with
-    supply; nodes from which no demand can be reached any more are settled.
+    both directions. Each round finds the distances from all nodes with
+    supply and then fills every path that leads away from them, so the rounds
+    are few however long the page is.
     """
     supply = list(gain)
-    room: list[dict[int, int]] = [{} for _ in gain]
+    out: list[list[int]] = [[] for _ in gain]
+    to: list[int] = []
+    room: list[int] = []  # edge k leads back as edge k ^ 1
     for a, b, capacity in edges:
-        room[a][b] = room[a].get(b, 0) + capacity
-        room[b][a] = room[b].get(a, 0) + capacity
-    content = [False] * len(gain)
-    for source in range(len(gain)):
-        while supply[source] > 0 and not content[source]:
-            came = {source: source}
-            queue = deque([source])
-            sink = -1
-            while queue and sink < 0:
-                node = queue.popleft()
-                for other, left in room[node].items():
-                    if left > 0 and other not in came and not content[other]:
-                        came[other] = node
-                        if supply[other] < 0:
-                            sink = other
-                            break
-                        queue.append(other)
-            if sink < 0:
-                for node in came:
-                    content[node] = True
-                break
-            flow, node = min(supply[source], -supply[sink]), sink
-            while node != source:
-                flow, node = min(flow, room[came[node]][node]), came[node]
-            node = sink
-            while node != source:
-                room[came[node]][node] -= flow
-                room[node][came[node]] = room[node].get(came[node], 0) + flow
-                node = came[node]
-            supply[source] -= flow
-            supply[sink] += flow
-    return content
+        out[a].append(len(to))
+        out[b].append(len(to) + 1)
+        to += [b, a]
+        room += [capacity, capacity]
+    while True:
+        queue = [node for node, left in enumerate(supply) if left > 0]
+        level = [-1] * len(gain)
+        for node in queue:
+            level[node] = 0
+        sources, demand = list(queue), False
+        for node in queue:
+            demand = demand or supply[node] < 0
+            for edge in out[node]:
+                if room[edge] > 0 and level[to[edge]] < 0:
+                    level[to[edge]] = level[node] + 1
+                    queue.append(to[edge])
+        if not demand:
+            return [distance >= 0 for distance in level]
+        turn = [0] * len(gain)
+        for source in sources:
+            node, path = source, []
+            while supply[source] > 0:
+                if supply[node] < 0:
+                    flow = min(supply[source], -supply[node], *[room[edge] for edge in path])
+                    for edge in path:
+                        room[edge] -= flow
+                        room[edge ^ 1] += flow
+                    supply[source] -= flow
+                    supply[node] += flow
+                    node, path = source, []
+                elif turn[node] == len(out[node]):
+                    if not path:
+                        break
+                    node = to[path.pop() ^ 1]
+                    turn[node] += 1
+                else:
+                    edge = out[node][turn[node]]
+                    if room[edge] > 0 and level[to[edge]] == level[node] + 1:
+                        path.append(edge)
+                        node = to[edge]
+                    else:
+                        turn[node] += 1
 
 
 def main_text(source: str) -> str:
     """The blocks on the content side of the cut, joined by blank lines."""
-    blocks = read_blocks(source)
-    gain = [costs(block) for block in blocks]
+    blocks, containers = read_blocks(source)
+    standing = standings(blocks, containers)
+    gain = [costs(block, standing[block.path[-1] if block.path else 0]) for block in blocks]
     edges = []
-    containers: dict[int, int] = {}
+    hubs: dict[int, int] = {}
     for k, block in enumerate(blocks):
         near = block.path[:-1][-1:]
-        if k:
+        if gain[k] <= -SURE:  # says nothing about its neighbours
+            continue
+        if k and gain[k - 1] > -SURE:
             before = blocks[k - 1].path
             shared = sum(1 for a, b in zip(before, block.path) if a == b)
             apart = max(len(before), len(block.path)) - shared
             edges.append((k - 1, k, 16 // (1 + apart)))
         if near:
-            if near[0] not in containers:
-                containers[near[0]] = len(gain)
+            if near[0] not in hubs:
+                hubs[near[0]] = len(gain)
                 gain.append(0)
-            edges.append((k, containers[near[0]], 6))
+            edges.append((k, hubs[near[0]], 6))
     content = label(gain, edges)
     return "\n\n".join(block.text for block, keep in zip(blocks, content) if keep)
 

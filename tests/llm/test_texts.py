@@ -3,8 +3,11 @@
 import base64
 import math
 import os
+import random
 import re
 from collections import Counter, defaultdict
+from hashlib import sha256
+from itertools import product
 
 import numpy as np
 import pytest
@@ -49,6 +52,11 @@ def test_byte_bpe_equals_the_library_and_round_trips(docs):
         text = TEXTS[r["doc_id"]] or ""
         assert r["ids"] == library.encode_ordinary(text)
         assert bytes(r["decoded"]) == text.encode()
+    for r in byte_bpe.round_trip_digests(docs, path).where("doc_id IS NOT NULL").collect():
+        text = TEXTS[r["doc_id"]] or ""
+        ids = library.encode_ordinary(text)
+        packed = b"".join(i.to_bytes(4, "little") for i in ids)
+        assert tuple(r)[1:] == (len(ids), sha256(packed).hexdigest(), sha256(text.encode()).hexdigest())
 
 
 def _plain_counts(text):
@@ -161,3 +169,33 @@ def test_empty_tables(docs):
     assert line_rules.judge_documents(none).count() == 0
     assert byte_bpe.encode_texts(none, os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)).count() == 0
     assert language_model.score_texts(none, F.lit(True)).count() == 0
+
+
+ARTICLE = ("<h1>Bread</h1><p>Mix the flour with water, and wait for an hour before you go on.</p>"
+           "<p>Then knead the dough. It should be smooth and soft when you are done with it.</p>")
+
+
+@pytest.mark.parametrize("body", [
+    "<div class='layout has-sidebar'>%s</div>", "<div class='page no-sidebar'>%s</div>", "<div class='box widget'>%s</div>",
+    "<div class='content comments-open'>%s</div>", "<div class='site nav-fixed'>%s</div>",
+    "<form id='aspnetForm'>%s</form>", "<select><option>one<option>two%s"])
+@pytest.mark.parametrize("article", [ARTICLE, f"<article>{ARTICLE}</article>", f"<div class=text>{ARTICLE}</div>"])
+def test_layouts_keep_their_article(body, article):
+    comments = "<section id=comments><h2>Comments</h2><article class=comment>" + "I made it, and liked it. " * 40 + "</article></section>"
+    page = f"<nav><a href=x>Home</a></nav>{body % (article + comments)}<div class=footer>Imprint and more</div>"
+    assert page_text.main_text(page).split("\n\n") == [
+        part for part in re.split(r"</?(?:h1|p)>", ARTICLE) if part]
+
+
+def test_cut_equals_the_cheapest_of_all():
+    for seed in range(200):
+        pick = random.Random(seed)
+        n = pick.randrange(1, 9)
+        gain = [pick.randrange(-9, 10) for _ in range(n)]
+        edges = [(a, b, pick.randrange(7)) for a in range(n) for b in range(a) if pick.random() < 0.5]
+
+        def price(side):
+            return (sum(abs(g) for g, content in zip(gain, side) if g and content != (g > 0))
+                    + sum(capacity for a, b, capacity in edges if side[a] != side[b]))
+        cheapest = min(price(side) for side in product([False, True], repeat=n))
+        assert price(page_text.label(gain, edges)) == cheapest
