@@ -16,6 +16,10 @@ from tests import payload_reference as ref
 from tests.conftest import DATA_ROOT
 
 
+#: What the log holds for a launch that was not made.
+SKIPPED = ('{"skipped":true}', '{"reason":"trigger condition was false"}')
+
+
 def rows(base, name):
     return pq.read_table(os.path.join(base, f"{name}.parquet")).to_pylist()
 
@@ -105,7 +109,7 @@ def test_attempt_log_rows(spark, base):
                 launch = end < cutoff or end <= now - dt.timedelta(hours=1)
             expected.append((run[1], run[2], None, None, run[8],
                              "trigger_refresh_post" if launch else "trigger_skipped", run[5],
-                             None, None, None, resp["requested_at"]))
+                             None, *((None, None) if launch else SKIPPED), resp["requested_at"]))
     assert [r[0] for r in got] == list(range(start + 1, start + 1 + len(expected)))
     reshaped = [(r[2], r[3], r[4], r[5], r[6], r[7], r[8], r[9], r[10], r[11], r[1])
                 for r in got]
