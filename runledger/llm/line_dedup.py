@@ -26,13 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from runledger.llm.bitmaps import in_bitmap, share_bitmap
-from runledger.llm.storage import documents, save
+from runledger.llm.storage import documents, save, unused_names
 from runledger.llm.words import LOWER, Hasher, as_lists, find_words, pieces, run_hashes, span_hashes, text_bytes
 
 #: One in so many different words begins a line wherever it stands.
 LINE_STARTERS = 8
 #: Shorter common blocks stay: licence lines, greetings, headings.
 BLOCK_WORDS = 20
+#: Runs that make up more than one in so many of all runs are frequent.
+FREQUENT_RUNS = 2000
 
 
 class Lines(NamedTuple):
@@ -62,37 +64,47 @@ def _lines(piece: pa.RecordBatch) -> Lines:
     return Lines(hashes, edges, words.start[edges[:-1]], np.searchsorted(edges[:-1], words.first), at)
 
 
-def _line_batches(least: int):
-    """Hash and number of words of each line, and the hashes of runs of ``least`` words or just over."""
+def _runs(lines: Lines, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of ``least`` words or just over, and the text that each is in."""
+    end = np.searchsorted(lines.edges, lines.edges[:-1] + least)
+    whole = np.flatnonzero(end <= np.repeat(lines.first[1:], np.diff(lines.first)))
+    return (span_hashes(lines.words, lines.edges[whole], lines.edges[end[whole]]),
+            np.searchsorted(lines.first, whole, side="right") - 1)
+
+
+def _run_batches(least: int):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            yield pa.RecordBatch.from_arrays([pa.array(_runs(_lines(piece), least)[0].view(np.int64))], ["run"])
+    return read
+
+
+def _line_batches(least: int, repeated):
+    """Hash and number of words of each line, and the repeated runs, of texts that have any."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
             lines = _lines(piece)
+            runs, owner = _runs(lines, least)
+            found = in_bitmap(repeated, runs)
+            counts = np.bincount(owner[found], minlength=piece.num_rows)
             sizes = np.diff(lines.first)
-            end = np.searchsorted(lines.edges, lines.edges[:-1] + least)
-            whole = np.flatnonzero(end <= np.repeat(lines.first[1:], sizes))
-            runs = span_hashes(lines.words, lines.edges[whole], lines.edges[end[whole]])
-            owner = np.searchsorted(lines.first, whole, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [piece.column("id"), piece.column("text_key"),
+                [piece.column("id"), piece.column("node"),
                  as_lists(run_hashes(lines.words, lines.edges).view(np.int64), sizes, pa.int64()),
                  as_lists(np.diff(lines.edges).astype(np.int32), sizes, pa.int32()),
-                 as_lists(runs.view(np.int64), np.bincount(owner, minlength=piece.num_rows), pa.int64())],
-                ["id", "text_key", "lines", "words", "runs"])
+                 as_lists(runs[found].view(np.int64), counts, pa.int64())],
+                ["id", "node", "lines", "words", "runs"]).filter(pa.array(counts > 0))
     return read
 
 
-def _repeated_batches(bitmap):
-    """One row for each run of a document that is in the map."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _wanted_batches(wanted, column: str, inside: bool = True):
+    """The rows whose hash is in the map, or those whose hash is not."""
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = batch.column("runs")
-            values = runs.flatten().to_numpy().view(np.uint64)
-            found = in_bitmap(bitmap, values)
-            rows = pa.array(np.repeat(np.arange(batch.num_rows), runs.value_lengths().to_numpy())[found])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(rows), batch.column("node").take(rows),
-                 pa.array(values[found].view(np.int64))], ["id", "node", "run"])
-    return find
+            chosen = np.full(batch.num_rows, not inside)
+            chosen[in_bitmap(wanted, batch.column(column).to_numpy().view(np.uint64))] = inside
+            yield batch.filter(pa.array(chosen))
+    return pick
 
 
 def patience_align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -194,33 +206,49 @@ def _align_batches(least: int):
     return align
 
 
+def first_holders(runs: DataFrame) -> DataFrame:
+    """Pairs (``node``, ``earlier``) of each document with the first one that holds one of its runs.
+
+    Few runs can make up more than a small part of all, so these are sent to
+    all tasks, and no task gets all documents with a very frequent one.
+    """
+    holders = save(runs.groupBy("run").agg(F.min("order").alias("first"), F.count("*").alias("size"))
+                   .where("size > 1").select("run", "size", F.col("first.node").alias("earlier")), "run-holders")
+    often = runs.count() / FREQUENT_RUNS
+    frequent = F.broadcast(holders.where(F.col("size") > often).select("run", "earlier"))
+    others = runs.join(frequent.select("run"), "run", "left_anti").join(holders.where(F.col("size") <= often), "run")
+    found = runs.join(frequent, "run").select("node", "earlier").unionByName(others.select("node", "earlier"))
+    return found.where("node != earlier").distinct()
+
+
 def shared_lines(texts: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``id``, ``text_key`` and ``cut`` (line numbers to delete) of documents with shared passages."""
+    """``node`` and ``cut`` (line numbers to delete) of documents with shared passages.
+
+    ``texts`` has ``id``, ``text`` and ``node``, which tells documents apart.
+    """
     kind = texts.schema["id"].dataType.simpleString()
-    lines = save(texts.mapInArrow(_line_batches(block_words), f"id {kind}, text_key long, lines array<long>, "
-                                  "words array<int>, runs array<long>")
-                 .withColumn("node", F.xxhash64("id", "text_key")), "document-lines")
-    repeated = share_bitmap(lines.select(F.explode("runs").alias("run")).groupBy("run").count()
-                            .where("count > 1").select("run"))
-    runs = (lines.select("id", "node", "runs")
-            .mapInArrow(_repeated_batches(repeated), f"id {kind}, node long, run long")
-            .select("node", "run", F.struct(F.col("id").isNull().alias("last"), "id", "node").alias("order")))
-    holders = (runs.groupBy("run").agg(F.min("order").alias("first"), F.count("*").alias("size"))
-               .where("size > 1").select("run", F.col("first.node").alias("earlier")))
-    pairs = runs.select("node", "run").join(holders, "run").where("node != earlier").select("node", "earlier").distinct()
-    texts_once = lines.select("node", "lines", "words").dropDuplicates(["node"])
-    cuts = (pairs.join(texts_once, "node")
-            .join(texts_once.select(F.col("node").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")
+    repeated = share_bitmap(texts.select("text").mapInArrow(_run_batches(block_words), "run long")
+                            .groupBy("run").count().where("count > 1").select("run"))
+    lines = save(texts.mapInArrow(_line_batches(block_words, repeated), f"id {kind}, node long, lines array<long>, "
+                                  "words array<int>, runs array<long>"), "document-lines")
+    runs = lines.select("node", F.struct(F.col("id").isNull().alias("last"), "id", "node").alias("order"),
+                        F.explode("runs").alias("run"))
+    pairs = save(first_holders(runs), "document-pairs")
+    paired = share_bitmap(pairs.select(F.explode(F.array("node", "earlier")).alias("node")).distinct())
+    lists = (lines.select("node", "lines", "words")
+             .mapInArrow(_wanted_batches(paired, "node"), "node long, lines array<long>, words array<int>")
+             .dropDuplicates(["node"]))
+    return (pairs.join(lists, "node")
+            .join(lists.select(F.col("node").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")
             .select("node", "lines", "words", "earlier_lines")
             .mapInArrow(_align_batches(block_words), "node long, cut array<int>").where(F.size("cut") > 0)
             .groupBy("node").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("cut")))).alias("cut")))
-    return lines.select("node", "id", "text_key").distinct().join(cuts, "node").select("id", "text_key", "cut")
 
 
-def _cut_batches(column: str, names: list[str]):
+def _cut_batches(column: str, cut_column: str, names: list[str]):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, column):
-            changed = piece.column("removed_lines").is_valid().to_numpy(zero_copy_only=False)
+            changed = piece.column(cut_column).is_valid().to_numpy(zero_copy_only=False)
             texts, removed = piece.column(column), np.zeros(piece.num_rows, np.int64)
             if changed.any():
                 one = pa.RecordBatch.from_arrays([texts], ["text"])
@@ -230,7 +258,7 @@ def _cut_batches(column: str, names: list[str]):
                 left = texts.to_pylist()
                 for row in np.flatnonzero(changed).tolist():
                     gone = np.zeros(first[row + 1] - first[row], bool)
-                    gone[piece.column("removed_lines")[row].as_py()] = True
+                    gone[piece.column(cut_column)[row].as_py()] = True
                     own = start[first[row]:first[row + 1]]
                     edges = np.append(own, at[row + 1])
                     kept = [raw[at[row]:edges[0]].tobytes()]
@@ -254,15 +282,20 @@ def remove_shared_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     column named ``removed_words`` in ``docs`` is replaced.
     """
     docs = docs.drop("removed_words")
-    key = F.xxhash64(F.col(text_column))
-    texts = docs.where(F.length(text_column) > 0).select(
-        F.col(id_column).alias("id"), F.col(text_column).alias("text"), key.alias("text_key"))
-    found = shared_lines(texts, block_words=block_words).select(
-        F.col("id").alias("cut_id"), F.col("text_key").alias("cut_key"), F.col("cut").alias("removed_lines"))
-    joined = docs.join(found, F.col(id_column).eqNullSafe(F.col("cut_id")) & (key == F.col("cut_key")), "left")
+    node, cut = unused_names(docs, "node", "cut")
+    keyed = docs.withColumn(node, F.when(F.length(text_column) > 0, F.xxhash64(id_column, F.xxhash64(text_column))))
+    texts = keyed.where(F.col(node).isNotNull()).select(
+        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(node).alias("node"))
+    found = save(shared_lines(texts, block_words), "shared-lines").select(
+        F.col("node").alias(node), F.col("cut").alias(cut))
+    # Only texts that may lose a line are dealt out by key; the others stay where they are.
+    changing, rows = share_bitmap(found.select(node)), keyed.withColumn(node, F.coalesce(node, F.lit(0)))
+    changed = (rows.mapInArrow(_wanted_batches(changing, node), rows.schema).join(found, node, "left")
+               .select(*docs.columns, cut))
+    kept = rows.mapInArrow(_wanted_batches(changing, node, inside=False), rows.schema)
     schema = StructType([*docs.schema.fields, StructField("removed_words", LongType())])
-    return (joined.select(*docs.columns, "removed_lines")
-            .mapInArrow(_cut_batches(text_column, docs.columns), schema))
+    return (changed.mapInArrow(_cut_batches(text_column, cut, docs.columns), schema)
+            .unionByName(kept.select(*docs.columns, F.lit(0).cast("long").alias("removed_words"))))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

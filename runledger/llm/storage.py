@@ -19,6 +19,17 @@ def save(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, each with underscores added until ``df`` has no such column."""
+    taken, found = {column.lower() for column in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        found.append(name)
+    return found
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
 

@@ -191,3 +191,13 @@ def test_passages_in_text_without_punctuation(spark):
         found = known & {tuple(left[k:k + 50]) for k in range(len(left) - 49)}
         assert len(found) == (101 if row["doc_id"] == 0 else 0)
         assert left[:40] == rows[row["doc_id"]][1].split()[:40]
+
+
+def test_columns_of_the_user_come_back(spark):
+    passage = " ".join(f"word{k}" for k in range(40))
+    rows = [(k, passage if k < 3 else None, "mine", 5, k) for k in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, cut string, node int, removed_lines long")
+    found = {r.doc_id: r for r in line_dedup.remove_shared_passages(docs).collect()}
+    assert {k: r.text for k, r in found.items()} == {0: passage, 1: "", 2: "", 3: None, 4: None}
+    assert all((r.cut, r.node, r.removed_lines) == ("mine", 5, k) for k, r in found.items())
+    assert line_dedup.remove_shared_passages(docs.limit(0)).collect() == []
