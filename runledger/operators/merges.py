@@ -66,11 +66,22 @@ def collapse_observation_upserts(rows: DataFrame) -> DataFrame:
     state and a new micro-batch). First and last calls are chosen by ``seq``,
     not by arrival, so the result does not depend on how the feed was split
     or in which order its parts arrived."""
-    return (rows.groupBy("_k", "start_time")
-            .agg(F.min_by("first", F.col("first_seq")).alias("first"),
-                 F.min("first_seq").alias("first_seq"),
-                 F.max_by("last", F.col("last_seq")).alias("last"),
-                 F.max("last_seq").alias("last_seq")))
+    return rows.groupBy("_k", "start_time").agg(*collapse_observation_aggs())
+
+
+def collapse_observation_aggs() -> list:
+    return [F.min_by("first", F.col("first_seq")).alias("first"), F.min("first_seq").alias("first_seq"),
+            F.max_by("last", F.col("last_seq")).alias("last"), F.max("last_seq").alias("last_seq")]
+
+
+def inserted_runs(calls: DataFrame) -> DataFrame:
+    """The run that each row of upserts adds if the history has none with its key."""
+    return calls.select(
+        F.col("last.execution_id").alias("execution_id"), F.col("first.job_name").alias("job_name"),
+        "start_time", F.col("last.end_time").alias("end_time"),
+        F.col("last.result").alias("result"), F.col("last.error_message").alias("error_message"),
+        F.col("first.logged_at").alias("created_at"),
+        F.col("last.object_type").alias("object_type"), F.col("last.job_type").alias("job_type"))
 
 
 def apply_observation_upserts(executions: DataFrame, upserts: DataFrame,
@@ -92,12 +103,7 @@ def apply_observation_upserts(executions: DataFrame, upserts: DataFrame,
         if c in _RUN_FIELDS else F.col(c) for c in EXECUTION_COLUMNS])
     seen = (ex.select("_k", "start_time")
             .join(calls.select("_k", "start_time"), ["_k", "start_time"], "left_semi"))
-    inserted = calls.join(seen, ["_k", "start_time"], "left_anti").select(
-        F.col("last.execution_id").alias("execution_id"), F.col("first.job_name").alias("job_name"),
-        "start_time", F.col("last.end_time").alias("end_time"),
-        F.col("last.result").alias("result"), F.col("last.error_message").alias("error_message"),
-        F.col("first.logged_at").alias("created_at"),
-        F.col("last.object_type").alias("object_type"), F.col("last.job_type").alias("job_type"))
+    inserted = inserted_runs(calls.join(seen, ["_k", "start_time"], "left_anti"))
     out = updated.unionByName(inserted)
     if unkeyed is not None:
         out = out.unionByName(unkeyed_runs(unkeyed))

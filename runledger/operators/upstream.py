@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import equals_ci, key
-from runledger.functions.timecols import floor_div, micros_between
+from runledger.functions.timecols import micros_between
 from runledger.operators.graph import (downward_arcs, materialize, materialize_counted, spread_lowest,
                                        upward_arcs)
 

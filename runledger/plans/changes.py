@@ -22,19 +22,23 @@ from runledger.operators.graph import materialize, precedent_name_lists
 from runledger.session import run_dir
 from runledger.sources.sinks import read_back, write_batch_output
 from runledger.sources.tables import TableSet
+from runledger.streaming.merges import RunTables
 
 
 # ---- run observations ---------------------------------------------------------
 
 def observation_batch(spark: SparkSession, executions: DataFrame, jobs: DataFrame,
                       observations: DataFrame, out_root: str, batch_id) -> dict:
-    """Write the next run history and latest state for one batch of observations."""
-    ex_path = write_batch_output(m.register_observations(executions, observations),
-                                 out_root, "executions", batch_id)
-    jobs_path = write_batch_output(m.merge_job_status(jobs, observations),
-                                   out_root, "jobs", batch_id)
-    return {"executions": read_back(spark, ex_path, schemas.EXECUTIONS),
-            "jobs": read_back(spark, jobs_path, schemas.JOBS)}
+    """Merge one batch of observations into the run history and latest state under ``out_root``.
+
+    ``executions`` and ``jobs`` are the tables before the first batch there.
+    Only the start dates and jobs that the batch touches are written.
+    """
+    tables = RunTables(spark, out_root, executions, jobs)
+    observations = materialize(observations)
+    tables.add_observations(observations, batch_id)
+    tables.add_status_calls(observations, batch_id)
+    return {"executions": tables.current_executions(), "jobs": tables.current_jobs()}
 
 
 def register_observations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,12 +57,13 @@ def merge_job_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lifecycle_batch(spark: SparkSession, executions: DataFrame, jobs: DataFrame,
                     events: DataFrame, out_root: str, batch_id) -> dict:
-    """Write the next run history and latest state for one batch of pipeline events."""
-    ex_path = write_batch_output(m.lifecycle_logging(executions, events),
-                                 out_root, "executions", batch_id)
+    """Merge one batch of pipeline events into the run history and latest state under
+    ``out_root``; of the history, only the start dates of runs that it opens or closes are written."""
+    tables = RunTables(spark, out_root, executions)
+    tables.add_events(events, batch_id)
     jobs_path = write_batch_output(m.job_status_from_events(jobs, events),
                                    out_root, "jobs", batch_id)
-    return {"executions": read_back(spark, ex_path, schemas.EXECUTIONS),
+    return {"executions": tables.current_executions(),
             "jobs": read_back(spark, jobs_path, schemas.JOBS)}
 
 

@@ -15,14 +15,13 @@ from runledger import schemas
 from runledger.operators import catalog as cat
 from runledger.operators import freshness as fr
 from runledger.operators import lineage as lin
-from runledger.operators import merges as m
 from runledger.operators import observations as obs
 from runledger.operators.graph import materialize
+from runledger.plans.changes import observation_batch
 from runledger.plans.cycle import AS_OF, THROTTLE_LIMIT
 from runledger.session import run_dir
 from runledger.sources import payloads
-from runledger.sources.sinks import (append_rows, read_back, read_snapshot,
-                                     write_batch_output, write_snapshot, write_table)
+from runledger.sources.sinks import append_rows, read_back, read_snapshot, write_snapshot, write_table
 from runledger.sources.tables import TableSet
 
 
@@ -189,10 +188,7 @@ def run_wave(spark: SparkSession, tables: TableSet, out_root: str, batch_id, now
     # audit rows all read the written result.
     runs = materialize(obs.latest_runs(tables.history_responses, keep_body=True))
     feed = obs.as_observations(runs)
-    ex_path = write_batch_output(m.register_observations(tables.executions, feed),
-                                 out_root, "executions", batch_id)
-    write_batch_output(m.merge_job_status(tables.jobs, feed), out_root, "jobs", batch_id)
-    executions = read_back(spark, ex_path, schemas.EXECUTIONS)
+    executions = observation_batch(spark, tables.executions, tables.jobs, feed, out_root, batch_id)["executions"]
     cutoff = fr.cutoff_instant(fr.current_cutoff(tables.control_requests, now))
     if log_path is not None:
         append_rows(obs.attempt_log_rows(runs, tables.refresh_attempt_log, cutoff), log_path)

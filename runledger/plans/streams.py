@@ -2,7 +2,7 @@
 
 Each reads its change feed as a stream (one micro-batch per landed file),
 runs it to the end of the available data, and returns the current table.
-State checkpoints and the per-batch change log go to a new folder of the
+Checkpoints and the tables or change log of each batch go to a new folder of the
 shared work area; starting the same job again over that folder continues
 from the checkpoint.
 """
@@ -25,18 +25,20 @@ def _log(spark: SparkSession, label: str) -> tuple[sm.ChangeLog, str]:
 
 def stream_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     t = TableSet(spark, base_dir)
-    log, checkpoint = _log(spark, "observation-stream")
-    sm.await_all(sm.stream_observations(table_feed(spark, base_dir, "run_observations"),
-                                        log, checkpoint))
-    return sm.current_executions(log, t.executions)
+    root = run_dir(spark, "observation-stream")
+    tables = sm.RunTables(spark, root, t.executions, t.jobs)
+    sm.await_all(sm.stream_observations(table_feed(spark, base_dir, "run_observations"), tables,
+                                        f"{root}/checkpoints"))
+    return tables.current_executions()
 
 
 def stream_lifecycle_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     t = TableSet(spark, base_dir)
-    log, checkpoint = _log(spark, "lifecycle-stream")
-    sm.await_all(sm.stream_lifecycle_runs(table_feed(spark, base_dir, "lifecycle_events"),
-                                          log, checkpoint))
-    return sm.current_lifecycle_runs(log, t.executions)
+    root = run_dir(spark, "lifecycle-stream")
+    tables = sm.RunTables(spark, root, t.executions)
+    sm.await_all(sm.stream_lifecycle_runs(table_feed(spark, base_dir, "lifecycle_events"), tables,
+                                          f"{root}/checkpoints"))
+    return tables.current_executions()
 
 
 def stream_job_status(spark: SparkSession, base_dir: str) -> DataFrame:

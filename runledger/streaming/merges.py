@@ -1,38 +1,38 @@
 """Structured Streaming versions of the run-history and latest-state merges.
 
-Each stream keeps its per-key state in Spark's state store: a streaming
-aggregation, in update mode, of the calls seen so far (first and last call
-by ``seq``). No watermark is used, because an update may concern a run of
-any age. Every micro-batch writes only the state rows it changed, into its
-own batch folder of a change log, and then marks the batch committed; a
-replayed micro-batch rewrites exactly that folder, and a restart resumes
-from the checkpoint. The current tables are read as the base table with the
-latest state of every key applied (merge on read), so a micro-batch costs
-the size of its changes, not the size of the history.
+The merges into run history and latest state keep what they need to know of
+all calls so far in tables beside the result: for each run or job its first
+and last call by ``seq``. A micro-batch adds its calls to these and writes the
+parts of ``executions`` (by start date) and ``jobs`` (by a hash of the name)
+that they touch; all other parts keep their files. No call is too late, and
+nothing grows in memory. A replayed micro-batch overwrites its own output, and
+a restart resumes from the checkpoint.
+
+The stream of pipeline events into the latest state keeps one row per job in
+Spark's state store, and writes the rows that a micro-batch changes to a
+change log, which is applied to the base table when it is read.
 
 Because every part of the state is chosen by ``seq``, the tables equal the
 batch merges of all calls in ``seq`` order whatever the micro-batch split or
 the arrival order of the landed files.
-
-Calls that always insert a row of their own (observations without a run
-key, pipeline start events) are kept as singleton groups of the same
-aggregation, keyed by their ``seq``.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from runledger.functions.columns import key
+from runledger.functions.timecols import ts_lit
 from runledger.operators import merges as m
+from runledger.operators.graph import materialize
+from runledger.streaming.store import PartTable
 
-OBSERVATION_STATE = "observation_state"
-STATUS_STATE = "status_state"
-LIFECYCLE_STATE = "lifecycle_state"
+JOB_PARTS = 64
+NO_DATE = "none"
 EVENT_STATUS_STATE = "event_status_state"
 
 _COMMITS = T.StructType([T.StructField("batch_id", T.LongType(), False)])
@@ -84,102 +84,129 @@ def _start(frame: DataFrame, log: ChangeLog, table: str, checkpoint: str,
     return writer.start()
 
 
-# ---- run observations -> run history and latest state ----------------------------
+# ---- tables that a stream keeps current ---------------------------------------------
 
-def observation_state(feed: DataFrame) -> DataFrame:
-    """Streaming state of the history merge: per run key the first and last call;
-    calls without a run key are singleton groups keyed by their ``seq`` (``_u``)."""
-    return (m.named_runs(feed).withColumn("_u", F.when(F.col("start_time").isNull(), F.col("seq")))
-            .groupBy(key("job_name").alias("_k"), "start_time", "_u")
-            .agg(*m.observation_upsert_aggs()))
+def start_date() -> Column:
+    """The part of the run history that a run is in."""
+    return F.coalesce(F.to_date("start_time").cast("string"), F.lit(NO_DATE))
 
 
-def status_state(feed: DataFrame) -> DataFrame:
-    """Streaming state of the latest-state merge: per job, as ``status_upserts``."""
-    return (feed.where(F.col("job_name").isNotNull())
-            .groupBy(key("job_name").alias("_k")).agg(*m.status_upsert_aggs()))
+def job_part() -> Column:
+    return F.pmod(F.xxhash64(key("job_name")), F.lit(JOB_PARTS)).cast("string")
 
 
-def stream_observations(feed: DataFrame, log: ChangeLog, checkpoint: str,
-                        available_now: bool = True) -> list[StreamingQuery]:
-    """Start merging a stream of run observations into history and latest state."""
-    return [_start(observation_state(feed), log, OBSERVATION_STATE, checkpoint, available_now),
-            _start(status_state(feed), log, STATUS_STATE, checkpoint, available_now)]
+def _parts(df: DataFrame, part: Column) -> list[str]:
+    return [row[0] for row in df.select(part).distinct().collect()]
 
 
-def current_executions(log: ChangeLog, base_executions: DataFrame) -> DataFrame:
-    """The run history now: the base table with every key's latest state applied."""
-    rows = log.read(OBSERVATION_STATE)
-    if rows is None:
-        return base_executions.select(*m.EXECUTION_COLUMNS)
-    state = (rows.groupBy("_k", "start_time", "_u")
-             .agg(F.min_by("first", F.col("first_seq")).alias("first"),
-                  F.min("first_seq").alias("first_seq"),
-                  F.max_by("last", F.col("last_seq")).alias("last"),
-                  F.max("last_seq").alias("last_seq")))
-    keyed = state.where(F.col("_u").isNull()).drop("_u")
-    singles = state.where(F.col("_u").isNotNull()).select(
-        F.col("last.execution_id").alias("execution_id"), F.col("first.job_name").alias("job_name"),
-        "start_time", F.col("last.end_time").alias("end_time"),
-        F.col("last.result").alias("result"), F.col("last.error_message").alias("error_message"),
-        F.col("first.logged_at").alias("created_at"),
-        F.col("last.object_type").alias("object_type"), F.col("last.job_type").alias("job_type"))
-    return m.apply_observation_upserts(base_executions, keyed).unionByName(singles)
-
-
-def current_jobs(log: ChangeLog, base_jobs: DataFrame) -> DataFrame:
-    """The latest-state table now: the base table with every job's state applied."""
-    rows = log.read(STATUS_STATE)
-    if rows is None:
-        return base_jobs.select(*m.JOB_COLUMNS)
-    return m.apply_status_upserts(base_jobs, m.collapse_status_upserts(rows.drop("batch")))
+def _with(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    return new if old is None else old.unionByName(new)
 
 
-# ---- pipeline events -> run history -------------------------------------------------
+class RunTables:
+    """The run history and the latest state, kept current under one root folder.
 
-def lifecycle_state(feed: DataFrame) -> DataFrame:
-    """Streaming state of the event merge: per run id the last finish and failure;
-    every start event is a singleton group keyed by its ``seq`` (``_u``)."""
-    is_start = F.col("_act") == "start"
-    named = F.col("job_name").isNotNull() & F.col("execution_id").isNotNull()
-    return (m.lifecycle_actions(feed).where(~is_start | named).withColumn("_u", F.when(is_start, F.col("seq")))
-            .groupBy("execution_id", "_u")
-            .agg(F.max_by(F.struct("seq", "logged_at", "_act"),
-                          F.when(~is_start, F.col("seq"))).alias("lf"),
-                 F.max_by(F.struct("seq", "error_message"),
-                          F.when(F.col("_act") == "failure", F.col("seq"))).alias("lfail"),
-                 F.min_by(F.struct("job_name", "logged_at"),
-                          F.when(is_start, F.col("seq"))).alias("started")))
+    ``executions`` and ``jobs`` are the tables at the start. Parts that no
+    call touched are still read from them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, executions: DataFrame, jobs: DataFrame | None = None):
+        self.base_executions, self.base_jobs = executions, jobs
+        for name in ("executions", "jobs", "run_calls", "job_calls", "starts", "finishes"):
+            setattr(self, name, PartTable(spark, f"{root.rstrip('/')}/{name}"))
+
+    def current_executions(self) -> DataFrame:
+        return self._current(self.executions, self.base_executions.select(*m.EXECUTION_COLUMNS), start_date())
+
+    def current_jobs(self) -> DataFrame:
+        return self._current(self.jobs, self.base_jobs.select(*m.JOB_COLUMNS).distinct(), job_part())
+
+    @staticmethod
+    def _current(table: PartTable, base: DataFrame, part: Column) -> DataFrame:
+        touched = list(table.versions())
+        return _with(table.read(), base.where(~part.isin(touched))) if touched else base
+
+    def runs_started(self, dates: list[str]) -> DataFrame:
+        """The runs of these dates in the table at the start; the scan skips what lies outside."""
+        runs = self.base_executions.where(start_date().isin(dates))
+        if NO_DATE in dates:
+            return runs
+        return runs.where((F.col("start_time") >= ts_lit(min(dates))) & (F.to_date("start_time") <= F.lit(max(dates))))
+
+    def add_observations(self, calls: DataFrame, batch_id: int) -> None:
+        """Merge a micro-batch of observations into the run history."""
+        single = F.when(F.col("start_time").isNull(), F.col("seq"))
+        new = materialize(m.named_runs(calls).withColumn("single", single)
+                          .groupBy(key("job_name").alias("_k"), "start_time", "single")
+                          .agg(*m.observation_upsert_aggs()))
+        dates = _parts(new, start_date())
+        if not dates:
+            return
+        known = _with(self.run_calls.read(dates, batch_id), new).groupBy("_k", "start_time", "single").agg(
+            *m.collapse_observation_aggs())
+        known = self.run_calls.write(known, start_date(), dates, batch_id)
+        merged = m.apply_observation_upserts(self.runs_started(dates), known.where("single IS NULL"))
+        runs = merged.unionByName(m.inserted_runs(known.where("single IS NOT NULL")))
+        self.executions.write(runs, start_date(), dates, batch_id)
+
+    def add_status_calls(self, calls: DataFrame, batch_id: int) -> None:
+        """Merge a micro-batch of observations into the latest state."""
+        part = F.pmod(F.xxhash64("_k"), F.lit(JOB_PARTS)).cast("string")
+        new = materialize(m.status_upserts(calls))
+        parts = _parts(new, part)
+        if not parts:
+            return
+        known = m.collapse_status_upserts(_with(self.job_calls.read(parts, batch_id), new))
+        known = self.job_calls.write(known, part, parts, batch_id)
+        jobs = m.apply_status_upserts(self.base_jobs.where(job_part().isin(parts)), known)
+        self.jobs.write(jobs, job_part(), parts, batch_id)
+
+    def add_events(self, events: DataFrame, batch_id: int) -> None:
+        """Merge a micro-batch of pipeline events into the run history.
+
+        Events close runs of any date. The dates to rewrite are those of the
+        started runs and of all runs with the id of a finish.
+        """
+        new_starts, new_finishes = materialize(m.started_runs(events)), materialize(
+            m.finish_summary(events).where(F.col("execution_id").isNotNull()))
+        part = F.pmod(F.xxhash64("execution_id"), F.lit(JOB_PARTS)).cast("string")
+        parts, dates = _parts(new_finishes, part), _parts(new_starts, start_date())
+        if parts:
+            self.finishes.write(m.collapse_finish_summaries(_with(self.finishes.read(parts, batch_id), new_finishes)),
+                                part, parts, batch_id)
+        if dates:
+            self.starts.write(_with(self.starts.read(dates, batch_id), new_starts).dropDuplicates(["_ins"]),
+                              start_date(), dates, batch_id)
+        starts, finishes = self.starts.read(before=batch_id + 1), self.finishes.read(before=batch_id + 1)
+        runs = self.base_executions.select(*m.EXECUTION_COLUMNS, F.lit(None).cast("long").alias("_ins"))
+        runs = runs if starts is None else runs.unionByName(starts)
+        closed = _parts(runs.join(new_finishes.select("execution_id"), "execution_id", "left_semi"), start_date())
+        dates = sorted({*dates, *closed})
+        if dates:
+            touched = runs.where(start_date().isin(dates))
+            closing = new_finishes if finishes is None else finishes
+            self.executions.write(m.close_runs(touched, closing), start_date(), dates, batch_id)
+
+
+def _start_merge(feed: DataFrame, merge, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def stream_observations(feed: DataFrame, tables: RunTables, checkpoint: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """Start merging a stream of run observations into history and latest state."""
+    def merge(calls: DataFrame, batch_id: int) -> None:
+        calls = materialize(calls)
+        tables.add_observations(calls, batch_id)
+        tables.add_status_calls(calls, batch_id)
+    return _start_merge(feed, merge, f"{checkpoint.rstrip('/')}/observations", available_now)
 
 
-def stream_lifecycle_runs(feed: DataFrame, log: ChangeLog, checkpoint: str,
+def stream_lifecycle_runs(feed: DataFrame, tables: RunTables, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Start keeping the run history current from a stream of pipeline events."""
-    return _start(lifecycle_state(feed), log, LIFECYCLE_STATE, checkpoint, available_now)
-
-
-def current_lifecycle_runs(log: ChangeLog, base_executions: DataFrame) -> DataFrame:
-    """The run history now: base runs and started runs, closed by the latest
-    finishes of their run id that came after them."""
-    rows = log.read(LIFECYCLE_STATE)
-    base = base_executions.select(*m.EXECUTION_COLUMNS, F.lit(None).cast("long").alias("_ins"))
-    if rows is None:
-        return base.drop("_ins")
-    starts = (rows.where(F.col("_u").isNotNull())
-              .dropDuplicates(["_u"])
-              .select("execution_id", F.col("started.job_name").alias("job_name"),
-                      F.col("started.logged_at").alias("start_time"),
-                      F.lit(None).cast("timestamp_ntz").alias("end_time"),
-                      F.lit(None).cast("string").alias("result"),
-                      F.lit(None).cast("string").alias("error_message"),
-                      F.col("started.logged_at").alias("created_at"),
-                      F.lit(None).cast("string").alias("object_type"),
-                      F.lit(None).cast("string").alias("job_type"),
-                      F.col("_u").alias("_ins")))
-    finished = m.collapse_finish_summaries(
-        rows.where(F.col("_u").isNull() & F.col("lf").isNotNull()).select(
-            "execution_id", "lf", "lfail"))
-    return m.close_runs(base.unionByName(starts), finished)
+    return _start_merge(feed, tables.add_events, f"{checkpoint.rstrip('/')}/events", available_now)
 
 
 # ---- pipeline events -> latest state ------------------------------------------------

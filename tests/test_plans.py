@@ -18,7 +18,7 @@ PLANS = {name: getattr(mod, name) for mod in (cycle, graph, history, changes, la
          if not name.startswith("_") and callable(getattr(mod, name))
          and getattr(getattr(mod, name), "__module__", "") == mod.__name__
          and name not in ("Cycle", "observation_batch", "lifecycle_batch", "definition_batch",
-                          "delete_restore_batch", "load_catalog", "load_lineage", "run_wave",
+                          "delete_restore_batch", "replay_batch", "load_catalog", "load_lineage", "run_wave",
                           "reload_sources_copy", "append_attempts")}
 
 # Bounded unpartitioned windows: axis of 1440 points, top-k rows, one row per

@@ -11,7 +11,6 @@ from runledger.functions.columns import key
 from runledger.operators.graph import precedent_name_lists
 from runledger.plans.changes import replay_batch, replay_requests
 from runledger.session import run_dir
-from runledger.sources.tables import TableSet
 from tests import sequential as seq
 from tests.conftest import DATA_ROOT
 from tests.test_changes import rows, same

@@ -17,6 +17,7 @@ from runledger.plans.cycle import AS_OF, THROTTLE_LIMIT
 from runledger.session import run_dir
 from runledger.sources.sinks import read_back
 from runledger.sources.tables import TableSet
+from runledger.streaming.merges import RunTables
 from tests import sequential as seq
 from tests.conftest import DATA_ROOT
 from tests.oracle import sort_key, spark_rows
@@ -116,7 +117,7 @@ def test_refresh_wave_composition(spark):
                                  t.refresh_job_sources)
     expected = fr.ordered_backlog(fr.ready_jobs(flagged, THROTTLE_LIMIT))
     assert spark_rows(wave) == spark_rows(expected)
-    written = read_back(spark, f"{root}/executions/batch=0")
+    written = RunTables(spark, root, t.executions, t.jobs).current_executions()
     assert sorted(spark_rows(written), key=sort_key) == sorted(spark_rows(merged), key=sort_key)
     log = read_back(spark, log_path)
     polls = log.where("phase = 'latest_refresh_get'").count()

@@ -28,13 +28,14 @@ def same(a, b):
     assert sorted(spark_rows(a), key=sort_key) == sorted(spark_rows(b), key=sort_key)
 
 
-def run_two_sessions(spark, table, schema, start_fn, order):
+def run_two_sessions(spark, table, schema, start_fn, order, tables=None):
     """Land slices in ``order``: half, stop, the rest, restart from the checkpoint."""
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     feed_dir = os.path.join(root, "feed")
     os.makedirs(feed_dir)
     slices = split_feed(table, len(order))
-    log = sm.ChangeLog(spark, os.path.join(root, "changes"))
+    changes = os.path.join(root, "changes")
+    log = sm.RunTables(spark, changes, *tables) if tables else sm.ChangeLog(spark, changes)
     checkpoint = os.path.join(root, "checkpoints")
     half = len(order) // 2
     for step, group in enumerate((order[:half], order[half:])):
@@ -48,21 +49,19 @@ def run_two_sessions(spark, table, schema, start_fn, order):
 @pytest.mark.parametrize("order", [[0, 1, 2, 3], [2, 0, 3, 1]])
 def test_observation_stream_equals_batch(spark, order):
     t = TableSet(spark, BASE)
-    log = run_two_sessions(spark, "run_observations", schemas.RUN_OBSERVATIONS,
-                           sm.stream_observations, order)
-    assert log.last_committed(sm.OBSERVATION_STATE) == len(order) - 1
-    same(sm.current_executions(log, t.executions),
-         m.register_observations(t.executions, t.run_observations))
-    same(sm.current_jobs(log, t.jobs), m.merge_job_status(t.jobs, t.run_observations))
+    tables = run_two_sessions(spark, "run_observations", schemas.RUN_OBSERVATIONS,
+                              sm.stream_observations, order, (t.executions, t.jobs))
+    assert max(tables.executions.versions().values()) == len(order) - 1
+    same(tables.current_executions(), m.register_observations(t.executions, t.run_observations))
+    same(tables.current_jobs(), m.merge_job_status(t.jobs, t.run_observations))
 
 
 @pytest.mark.parametrize("order", [[0, 1, 2, 3], [3, 1, 0, 2]])
 def test_lifecycle_stream_equals_batch(spark, order):
     t = TableSet(spark, BASE)
-    log = run_two_sessions(spark, "lifecycle_events", schemas.LIFECYCLE_EVENTS,
-                           sm.stream_lifecycle_runs, order)
-    same(sm.current_lifecycle_runs(log, t.executions),
-         m.lifecycle_logging(t.executions, t.lifecycle_events))
+    tables = run_two_sessions(spark, "lifecycle_events", schemas.LIFECYCLE_EVENTS,
+                              sm.stream_lifecycle_runs, order, (t.executions,))
+    same(tables.current_executions(), m.lifecycle_logging(t.executions, t.lifecycle_events))
 
 
 @pytest.mark.parametrize("order", [[0, 1, 2], [2, 0, 1]])
@@ -75,14 +74,24 @@ def test_job_status_stream_equals_batch(spark, order):
     same(sm.current_job_status(log, t.jobs), m.job_status_from_events(t.jobs, t.lifecycle_events))
 
 
-def test_micro_batches_write_only_their_changes(spark):
+def test_batches_write_only_the_dates_they_touch(spark):
     t = TableSet(spark, BASE)
-    log = run_two_sessions(spark, "run_observations", schemas.RUN_OBSERVATIONS,
-                           sm.stream_observations, [0, 1, 2, 3])
-    per_batch = {r["batch"]: r["n"] for r in log.read(sm.OBSERVATION_STATE)
-                 .groupBy("batch").count().withColumnRenamed("count", "n").collect()}
-    total_keys = m.observation_upserts(t.run_observations).count()
-    assert max(per_batch.values()) < total_keys
+    tables = sm.RunTables(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), t.executions, t.jobs)
+    calls = t.run_observations
+    cut = calls.selectExpr("percentile_approx(seq, 0.9)").first()[0]
+    tables.add_observations(calls.where(f"seq <= {cut}"), 0)
+    before = tables.executions.versions()
+    late = calls.where(f"seq > {cut}")
+    for _ in range(2):  # the second time replays the batch
+        tables.add_observations(late, 1)
+        touched = {r[0] for r in m.named_runs(late).select(sm.start_date()).distinct().collect()}
+        after = tables.executions.versions()
+        assert set(before) - touched
+        assert {date for date, batch in after.items() if batch == 1} == touched
+        assert all(after[date] == batch for date, batch in before.items() if date not in touched)
+        same(tables.current_executions(), m.register_observations(t.executions, calls))
+    tables.add_observations(calls.where("false"), 2)
+    assert tables.executions.versions() == after
 
 
 def test_replayed_batch_overwrites_its_output(spark):
