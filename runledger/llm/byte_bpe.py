@@ -18,6 +18,7 @@ import heapq
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +28,17 @@ from pyspark.sql import functions as F
 
 from runledger.llm.storage import documents
 from runledger.llm.token_counts import tokenizer_file
-from runledger.llm.words import as_lists, pieces, text_bytes
+from runledger.llm.words import as_lists, pieces
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: How these ranks expect a text to be cut before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 REMEMBERED_BYTES = 64 << 20
+DECODED_IDS = 1 << 16
+#: What a remembered word takes besides its text and ids.
+WORD_OVERHEAD = 150
 
 
 @lru_cache(maxsize=2)
@@ -133,22 +137,28 @@ def load_replay(path: str) -> MergeReplay:
     return MergeReplay(load_ranks(path))
 
 
+def encoded_pieces(batches: Iterator[pa.RecordBatch], path: str, pattern: str
+                   ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Blocks of rows, and for each row its ids as little-endian 32-bit numbers."""
+    replay = load_replay(path)
+    cut = regex.compile(pattern).findall
+    known: dict[str, bytes] = {}
+    held = 0
+    for piece in pieces(batches, "text", BLOCK_BYTES):
+        texts = [cut(text) for text in piece.column("text").to_pylist()]
+        if held > REMEMBERED_BYTES:
+            known, held = {}, 0
+        new = list(set(chain.from_iterable(texts)).difference(known))
+        ids, sizes = replay.encode([word.encode() for word in new])
+        packed, ends = ids.astype("<u4").tobytes(), np.cumsum(4 * sizes).tolist()
+        known.update(zip(new, [packed[a:b] for a, b in zip([0, *ends], ends)]))
+        held += len(packed) + sum(map(getsizeof, new)) + WORD_OVERHEAD * len(new)
+        yield piece, [b"".join([known[word] for word in words]) for words in texts]
+
+
 def _encode_batches(path: str, pattern: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        replay = load_replay(path)
-        cut = regex.compile(pattern).findall
-        known: dict[str, bytes] = {}
-        held = 0
-        for piece in pieces(batches, "text", BLOCK_BYTES):
-            texts = [cut(text) for text in piece.column("text").to_pylist()]
-            if held > REMEMBERED_BYTES:
-                known, held = {}, 0
-            new = list(set(chain.from_iterable(texts)).difference(known))
-            ids, sizes = replay.encode([word.encode() for word in new])
-            packed, ends = ids.astype("<u4").tobytes(), np.cumsum(4 * sizes).tolist()
-            known.update(zip(new, [packed[a:b] for a, b in zip([0, *ends], ends)]))
-            held += 160 * len(new) + len(packed)
-            rows = [b"".join([known[word] for word in words]) for words in texts]
+        for piece, rows in encoded_pieces(batches, path, pattern):
             sizes = np.array([len(row) // 4 for row in rows], np.int64)
             ids = np.frombuffer(b"".join(rows), "<u4").astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -170,12 +180,19 @@ def encode_texts(docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN,
             .withColumnRenamed("id", id_column))
 
 
+@lru_cache(maxsize=2)
+def load_tokens(path: str) -> list[bytes]:
+    """The bytes of each id."""
+    ranks = load_ranks(path)
+    token = [b""] * (max(ranks.values()) + 1)
+    for piece, rank in ranks.items():
+        token[rank] = piece
+    return token
+
+
 def _decode_batches(path: str):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = load_ranks(path)
-        token = [b""] * (max(ranks.values()) + 1)
-        for piece, rank in ranks.items():
-            token[rank] = piece
+        token = load_tokens(path)
         for batch in batches:
             lists = batch.column("ids")
             at = np.asarray(lists.offsets)
@@ -195,26 +212,35 @@ def decode_ids(encoded: DataFrame, ranks: str, id_column: str = "doc_id") -> Dat
             .withColumnRenamed("id", id_column))
 
 
-def _digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lists = batch.column("ids")
-        at = np.asarray(lists.offsets)
-        ids = lists.values.to_numpy(zero_copy_only=False).astype("<u4")
-        data, byte = text_bytes(batch.column("decoded"))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(np.diff(at), pa.int64()),
-             pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(at, at[1:])]),
-             pa.array([hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(byte, byte[1:])])],
-            ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+def _round_trip_batches(path: str, pattern: str):
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token = load_tokens(path)
+        for piece, rows in encoded_pieces(batches, path, pattern):
+            decoded = []
+            for row in rows:
+                whole = hashlib.sha256()
+                ids = np.frombuffer(row, "<u4")
+                for k in range(0, len(ids), DECODED_IDS):
+                    whole.update(b"".join([token[i] for i in ids[k:k + DECODED_IDS].tolist()]))
+                decoded.append(whole.hexdigest())
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("id"), pa.array([len(row) // 4 for row in rows], pa.int64()),
+                 pa.array([hashlib.sha256(row).hexdigest() for row in rows]), pa.array(decoded)],
+                ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+    return digest
+
 
+def round_trip_digests(docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN,
+                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Token count and digests of the ids and of the decoded bytes of every row.
 
-def round_trip_digests(docs: DataFrame, ranks: str, id_column: str = "doc_id") -> DataFrame:
-    """Token count and digests of the ids and of the decoded bytes of every row."""
+    A task encodes a block of texts and decodes it right away, so neither the
+    ids nor the decoded texts of more than one block are held.
+    """
     kind = docs.schema[id_column].dataType.simpleString()
-    decoded = decode_ids(encode_texts(docs, ranks, id_column=id_column), ranks, id_column)
-    return (decoded.withColumnRenamed(id_column, "id")
-            .mapInArrow(_digest_batches, f"id {kind}, n_tokens long, ids_sha256 string, "
-                                         "decoded_sha256 string")
+    picked = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    return (picked.mapInArrow(_round_trip_batches(ranks, pattern), f"id {kind}, n_tokens long, ids_sha256 string, "
+                                                                   "decoded_sha256 string")
             .withColumnRenamed("id", id_column))
 
 
