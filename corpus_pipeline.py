@@ -1,6 +1,8 @@
 """Cleans a corpus of documents and turns it into token ids.
 
-``run`` applies the stages in order. Each stage reads the table that the one
+``run`` applies the stages in order. All other columns of a row come out
+unchanged. Rows with equal id and text are one document, of which one row
+stays; a document without text passes all stages. Each stage reads the table that the one
 before it wrote, so a lost executor never repeats an earlier stage.
 """
 
@@ -10,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.llm import byte_bpe, decontamination, line_dedup, near_duplicates, toxicity
-from runledger.llm.storage import documents, save
+from runledger.llm.storage import documents, save, unused_names
 from runledger.llm.token_counts import tokenizer_file
 from runledger.sources.tables import table_path
 
@@ -27,25 +29,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of earlier ones; those that nothing is left of go."""
-    cleaned = line_dedup.remove_shared_passages(docs)
-    emptied = (F.col("removed_words") > 0) & ~F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
-    changed = F.when(F.col("removed_words") > 0, F.length("text").cast(docs.schema["n_chars"].dataType))
-    return (cleaned.where(~emptied).withColumn("n_chars", F.coalesce(changed, "n_chars"))
-            .select(*docs.columns))
+    own, = unused_names(docs, "own_removed_words")
+    cleaned = line_dedup.remove_shared_passages(docs.withColumnRenamed("removed_words", own))
+    shorter = F.col("removed_words") > 0
+    kept = cleaned.where(~(shorter & ~F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        kept = kept.withColumn("n_chars", F.when(shorter, length).otherwise(F.col("n_chars")))
+    return kept.drop("removed_words").withColumnRenamed(own, "removed_words").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, that with the lowest id."""
-    keyed = docs.withColumn("row_key", _row_key())
-    kept = near_duplicates.find_duplicates(keyed, "row_key").where("kept").select("row_key").distinct()
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+    name, = unused_names(docs, "row_key")
+    keyed = docs.withColumn(name, _row_key())
+    kept = near_duplicates.find_duplicates(keyed, name).where("kept").select(name).distinct()
+    return keyed.join(kept, name, "left_semi").dropDuplicates([name]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    keyed = docs.withColumn("row_key", _row_key())
-    leaks = decontamination.find_leaks(keyed, spark.read.parquet(table_path(sf_dir, "benchmark")), "row_key")
-    return keyed.join(leaks.select("row_key").distinct(), "row_key", "left_anti").select(*docs.columns)
+    name, = unused_names(docs, "row_key")
+    keyed = docs.withColumn(name, _row_key())
+    leaks = decontamination.find_leaks(keyed, spark.read.parquet(table_path(sf_dir, "benchmark")), name)
+    return keyed.join(leaks.select(name).distinct(), name, "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
