@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.operators import merges as m
+from runledger.operators import catalog as cat
 from runledger.operators import replay
 from runledger.operators import requests as rq
+from runledger.operators import sync
 from runledger.operators.graph import materialize, precedent_name_lists
 from runledger.session import run_dir
 from runledger.sources.sinks import read_back, write_batch_output
@@ -131,7 +133,7 @@ def edit_precedents(spark: SparkSession, base_dir: str) -> DataFrame:
     return rq.edit_precedents(t.refresh_job_precedence, t.control_requests)
 
 
-# ---- deletes, restores, run-now --------------------------------------------------------
+# ---- deletes and restores --------------------------------------------------------
 
 def delete_restore_batch(spark: SparkSession, defs: DataFrame, requests: DataFrame,
                          out_root: str, batch_id) -> dict:
@@ -181,6 +183,35 @@ def replay_requests(spark: SparkSession, base_dir: str) -> DataFrame:
             .join(lists.select("job_name", F.col("precedents_pipe").alias("precedents")), "job_name"))
 
 
+# ---- renamed and moved items ---------------------------------------------------------------
+
+def sync_batch(spark: SparkSession, defs: DataFrame, edges: DataFrame, catalog: DataFrame,
+               out_root: str, batch_id) -> dict:
+    """Bring definitions and edges in line with the catalog and write both.
+
+    ``synced`` holds the definitions with ``previous_job_name`` and ``outcome``.
+    """
+    synced = materialize(sync.synced_definitions(defs, catalog))
+    paths = {
+        "refresh_jobs": write_batch_output(synced.select(*defs.columns), out_root, "refresh_jobs", batch_id),
+        "refresh_job_precedence": write_batch_output(sync.synced_edges(edges, synced), out_root,
+                                                     "refresh_job_precedence", batch_id),
+    }
+    return {name: read_back(spark, path) for name, path in paths.items()} | {"synced": synced}
+
+
+def sync_definitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The job configuration after items were renamed or moved, with each job's precedents."""
+    t = TableSet(spark, base_dir)
+    out = sync_batch(spark, t.refresh_jobs, t.refresh_job_precedence,
+                     cat.build_catalog(cat.listing_rows(t.landed_payloads)), run_dir(spark, "sync"), 0)
+    lists = precedent_name_lists(out["refresh_jobs"], out["refresh_job_precedence"])
+    return (out["synced"].join(lists.select("job_name", F.col("precedents_pipe").alias("precedents")), "job_name")
+            .select("previous_job_name", *rq.DEFINITION_COLUMNS, "precedents", "outcome"))
+
+
+# ---- run-now -----------------------------------------------------------------------------------
+
 def on_demand_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     t = TableSet(spark, base_dir)
     return rq.on_demand_requests(t.control_requests, t.refresh_jobs, t.udf_config)
