@@ -191,6 +191,9 @@ def merge_job_status(jobs: DataFrame, observations: DataFrame) -> DataFrame:
 
 # ---- lifecycle events ------------------------------------------------------------
 
+#: Runs of one id that are joined in one task.
+ROWS_PER_PART = 1_000_000
+
 LIFECYCLE_ACTIONS = ("start", "success", "failure")
 
 
@@ -238,16 +241,33 @@ def started_runs(events: DataFrame) -> DataFrame:
                     F.col("seq").alias("_ins")))
 
 
-def close_runs(runs: DataFrame, finishes: DataFrame) -> DataFrame:
+def _join_in_parts(rows: DataFrame, lookup: DataFrame, name: str, rows_per_part: int) -> DataFrame:
+    """Left join of ``rows`` to ``lookup``, which has ``name`` once, with the rows of frequent values dealt in parts.
+
+    The frequent values are counted first. There are at most as many as
+    ``rows_per_part`` fits into the rows, so their list can be broadcast.
+    """
+    busy = (rows.groupBy(name).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_part)
+            .select(name, F.ceil(F.col("_n") / rows_per_part).cast("int").alias("_parts")))
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = (rows.join(F.broadcast(busy), name, "left")
+             .withColumn("_part", F.pmod(F.hash("job_name", "start_time", "_ins"), parts)).drop("_parts"))
+    copies = (lookup.join(F.broadcast(busy), name, "left")
+              .withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts"))
+    return dealt.join(copies, [name, "_part"], "left").drop("_part")
+
+
+def close_runs(runs: DataFrame, finishes: DataFrame, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Apply finishes to runs: a finish closes every run with its id that existed
     before it (``_ins`` is the creating event's seq, null for older rows).
 
     Later finishes overwrite earlier ones, so only the last finish after a
     run's creation matters; a success leaves the error message alone, so the
     message is the last failure's after the creation, if any. One row per
-    run id on the right side keeps the join from multiplying runs.
+    run id on the right side keeps the join from multiplying runs. Ids with
+    more runs than ``rows_per_part`` are joined in parts.
     """
-    j = runs.join(finishes, "execution_id", "left")
+    j = _join_in_parts(runs, finishes, "execution_id", rows_per_part)
     since = F.coalesce(F.col("_ins"), F.lit(-1).cast("long"))
     closes = F.coalesce(F.col("lf.seq") > since, F.lit(False))
     fails = F.coalesce(F.col("lfail.seq") > since, F.lit(False))

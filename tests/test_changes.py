@@ -4,6 +4,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from runledger.operators import merges as m
 from runledger.operators import requests as rq
@@ -110,3 +111,32 @@ def test_edit_precedents(spark, base):
     t = TableSet(spark, base)
     same(rq.edit_precedents(t.refresh_job_precedence, t.control_requests),
          seq.edit_precedents(rows(base, "refresh_job_precedence"), rows(base, "control_requests")))
+
+
+def test_runs_of_one_id_are_closed_in_parts(spark):
+    """Made-up history in which 80% of the runs share one id."""
+    runs = spark.sql("""
+        SELECT if(id % 5 = 0, concat('r', id), 'busy') AS execution_id, concat('job ', id) AS job_name,
+               timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, CAST(id AS INT)) AS start_time,
+               CAST(NULL AS TIMESTAMP_NTZ) AS end_time, CAST(NULL AS STRING) AS result,
+               CAST(NULL AS STRING) AS error_message, CAST(NULL AS TIMESTAMP_NTZ) AS created_at,
+               CAST(NULL AS STRING) AS object_type, CAST(NULL AS STRING) AS job_type, CAST(NULL AS BIGINT) AS _ins
+        FROM range(1000)""")
+    finishes = m.finish_summary(spark.sql("""
+        SELECT seq, 'success' AS action, id AS execution_id, 'x' AS job_name,
+               timestamp_ntz'2024-02-01' AS logged_at, CAST(NULL AS STRING) AS error_message
+        FROM VALUES (1L, 'busy'), (2L, 'r5') AS t(seq, id)"""))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        whole = m.close_runs(runs, finishes).collect()
+        parts = m.close_runs(runs, finishes, rows_per_part=50)
+        tasks = parts.where("execution_id = 'busy'").groupBy(F.spark_partition_id()).count().collect()
+        assert set(parts.collect()) == set(whole) and parts.count() == len(whole)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r["result"] == "Success" for r in whole) == 801
+    assert len(tasks) > 4 and max(r["count"] for r in tasks) < 400
