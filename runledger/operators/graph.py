@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import key
+from runledger.functions.ranking import global_rank
 from runledger.session import work_dir
 
 TREE_INDENT = "  · "
@@ -204,16 +205,48 @@ def reachable_pairs(arcs: DataFrame, sources: DataFrame | None = None,
     return walk(start, arcs, steps, start_distance=1)
 
 
+def numbered_nodes(names: DataFrame) -> DataFrame:
+    """Each distinct ``node`` with the place of its bit: a ``block`` of 64 nodes and a ``bit`` in it."""
+    ids = global_rank(names.select("node").distinct(), [F.col("node").asc()], "_id")
+    bit = F.expr("shiftleft(1L, _id % 64)")
+    return materialize(ids.select("node", F.shiftright("_id", 6).alias("block"), bit.alias("bit")))
+
+
+def reached_sets(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """All nodes that each ``node`` reaches in one or more steps, as ``bits`` per ``block``.
+
+    ``nodes`` comes from ``numbered_nodes`` and holds every end of an arc. One
+    row stands for up to 64 reached nodes, so no table of all pairs is made.
+    Each step passes on only the bits that the step before it added; cycles
+    need no care.
+    """
+    arcs = materialize(arcs.select("src", "dst"))
+    first = (arcs.join(nodes.withColumnRenamed("node", "dst"), "dst")
+             .groupBy(F.col("src").alias("node"), "block").agg(F.bit_or("bit").alias("bits")))
+    known, grown = materialize_counted(first.withColumn("added", F.col("bits")))
+    while grown:
+        offers = (arcs.join(known.where("added != 0").select(F.col("node").alias("dst"), "block", "added"), "dst")
+                  .groupBy(F.col("src").alias("node"), "block").agg(F.bit_or("added").alias("offer")))
+        had, offer = F.coalesce("bits", F.lit(0)), F.coalesce("offer", F.lit(0))
+        known, grown = materialize_counted(
+            known.drop("added").join(offers, ["node", "block"], "full_outer")
+            .select("node", "block", had.bitwiseOR(offer).alias("bits"),
+                    offer.bitwiseAND(F.bitwise_not(had)).alias("added")),
+            F.count_if(F.col("added") != 0))
+    return known.select("node", "block", "bits")
+
+
 def downstream_counts(defs: DataFrame, edges: DataFrame) -> DataFrame:
     """Per definition: distinct direct dependents and all names reachable downstream
     (defined or not, excluding the job itself even on a cycle)."""
     arcs = downward_arcs(edges)
-    direct = arcs.groupBy("src").agg(F.count(F.lit(1)).alias("direct_count"))
-    starts = defs.select(key("job_name").alias("src")).distinct()
-    reach = (reachable_pairs(arcs, starts).where(F.col("src") != F.col("dst"))
-             .groupBy("src").agg(F.count(F.lit(1)).alias("downstream_count")))
-    keyed = defs.select("job_name", key("job_name").alias("src"))
-    return (keyed.join(direct, "src", "left").join(reach, "src", "left")
+    direct = arcs.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("direct_count"))
+    nodes = numbered_nodes(arcs.select(F.explode(F.array("src", "dst")).alias("node")))
+    others = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("bit", F.lit(0))))
+    reach = (reached_sets(arcs, nodes).join(nodes, ["node", "block"], "left")
+             .groupBy("node").agg(F.sum(F.bit_count(others)).alias("downstream_count")))
+    keyed = defs.select("job_name", key("job_name").alias("node"))
+    return (keyed.join(direct, "node", "left").join(reach, "node", "left")
             .select("job_name",
                     F.coalesce(F.col("direct_count"), F.lit(0)).alias("direct_count"),
                     F.coalesce(F.col("downstream_count"), F.lit(0)).alias("downstream_count")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions.columns import equals_ci, key, smallest
 from runledger.functions.timecols import add_micros, micros_between, ts_lit
-from runledger.operators.graph import downward_arcs, walk
+from runledger.operators.graph import downward_arcs, numbered_nodes, reached_sets
 
 MICROS_PER_HOUR = 3_600_000_000
 #: Into how many parts the runs of one job are dealt where they meet its last run.
@@ -31,10 +31,16 @@ def datasource_impact(sources: DataFrame, edges: DataFrame) -> DataFrame:
                               | F.col("datasource_connection").isNotNull()))
              .select(F.struct("datasource_type", "datasource_connection").alias("src"),
                      key("job_name").alias("dst")))
-    reached = walk(reads, downward_arcs(edges), start_distance=0)
-    counts = reached.groupBy("src").agg(
-        F.count_if(F.col("distance") == 0).alias("direct_jobs"),
-        F.count(F.lit(1)).alias("impacted_jobs"))
+    arcs = downward_arcs(edges)
+    nodes = numbered_nodes(arcs.select(F.explode(F.array("src", "dst")).alias("node"))
+                           .unionByName(reads.select(F.col("dst").alias("node"))))
+    readers = reads.distinct().withColumnRenamed("dst", "node")
+    own = readers.join(nodes, "node").select("src", "block", F.col("bit").alias("bits"), F.lit(1).alias("direct"))
+    below = readers.join(reached_sets(arcs, nodes), "node").select("src", "block", "bits", F.lit(0).alias("direct"))
+    counts = (own.unionByName(below).groupBy("src", "block")
+              .agg(F.bit_or("bits").alias("bits"), F.sum("direct").alias("direct"))
+              .groupBy("src").agg(F.sum("direct").alias("direct_jobs"),
+                                  F.sum(F.bit_count("bits")).alias("impacted_jobs")))
     return counts.select(F.col("src.datasource_type").alias("datasource_type"),
                          F.col("src.datasource_connection").alias("datasource_connection"),
                          "direct_jobs", "impacted_jobs")

@@ -130,9 +130,11 @@ def run_inputs(executions: DataFrame, edges: DataFrame) -> DataFrame:
     done = executions.where(succeeded()).select(key("job_name").alias("_k"), "start_time", "end_time")
     runs = done.where("start_time IS NOT NULL").select("_k", "start_time").distinct()
     asked = runs.join(upward_arcs(edges).withColumnRenamed("src", "_k"), "_k").select(
-        "dst", wall_micros("start_time").alias("at"), F.struct(F.col("_k").alias("job_name"), "start_time").alias("run"))
+        "dst", wall_micros("start_time").alias("at"),
+        F.struct(F.col("_k").alias("job_name"), "start_time").alias("run"))
     given = done.where("end_time IS NOT NULL").distinct().select(
-        F.col("_k").alias("dst"), wall_micros("end_time").alias("at"), F.struct("end_time", "start_time").alias("input"))
+        F.col("_k").alias("dst"), wall_micros("end_time").alias("at"),
+        F.struct("end_time", "start_time").alias("input"))
     found = latest_at(asked.unionByName(given, allowMissingColumns=True), ["dst"], "at", "input", "last")
     return found.where("run IS NOT NULL").select(
         "run.job_name", "run.start_time", F.col("dst").alias("precedent_job_name"),

@@ -10,16 +10,16 @@ import re
 
 import pytest
 
-from runledger.plans import changes, cycle, graph, history, insights, landing
+from runledger.plans import changes, cycle, graph, history, insights, landing, run_analysis
 from tests.conftest import sf_dir
 
-PLANS = {name: getattr(mod, name) for mod in (cycle, graph, history, changes, landing, insights)
+PLANS = {name: getattr(mod, name) for mod in (cycle, graph, history, changes, landing, insights, run_analysis)
          for name in dir(mod)
          if not name.startswith("_") and callable(getattr(mod, name))
          and getattr(getattr(mod, name), "__module__", "") == mod.__name__
          and name not in ("Cycle", "observation_batch", "lifecycle_batch", "definition_batch",
-                          "delete_restore_batch", "replay_batch", "load_catalog", "load_lineage", "run_wave",
-                          "reload_sources_copy", "append_attempts")}
+                          "delete_restore_batch", "replay_batch", "sync_batch", "load_catalog", "load_lineage",
+                          "run_wave", "reload_sources_copy", "append_attempts")}
 
 # Bounded unpartitioned windows: axis of 1440 points, top-k rows, one row per
 # partition of a ranking, one row per hour of a cycle.

@@ -10,7 +10,7 @@ import pytest
 
 from runledger import schemas
 from runledger.operators import upstream as up
-from runledger.operators.graph import dependency_cycles
+from runledger.operators.graph import dependency_cycles, downstream_counts
 from runledger.plans.cycle import Cycle
 from runledger.sources.tables import TableSet
 from tests.conftest import DATA_ROOT
@@ -122,3 +122,17 @@ def test_dense_graph_with_cycles_and_ties(spark, seed):
     _, reach = upstream_names(edges)
     on_cycle = {n: {m for m in reach(n) if n in reach(m)} for n in map(str.lower, names) if n in reach(n)}
     same(dependency_cycles(frame["edges"]), [(n, min(group), len(group)) for n, group in on_cycle.items()])
+
+
+def test_downstream_counts_on_a_large_graph(spark):
+    """Made-up graph of 200 names with cycles, loops and a name that every other one leads to."""
+    pick = random.Random(5)
+    pairs = [(f"N{pick.randrange(200)}", f"n{pick.randrange(200)}") for _ in range(220)]
+    pairs += [("hub", f"n{i}") for i in range(200)] + [("n1", "n1")]
+    defs = spark.createDataFrame([(f"N{i}",) for i in range(200)] + [("alone",)], "job_name string")
+    got = {r["job_name"].lower(): (r["direct_count"], r["downstream_count"]) for r in
+           downstream_counts(defs, spark.createDataFrame(pairs, schemas.EDGES)).collect()}
+    # Search from precedent to dependent: swap the ends.
+    arcs, reach = upstream_names([{"job_name": p, "precedent_job_name": j} for j, p in pairs])
+    names = [f"n{i}" for i in range(200)] + ["alone"]
+    assert got == {n: (len(arcs[n]), len(reach(n) - {n})) for n in names}
