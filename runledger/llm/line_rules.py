@@ -1,10 +1,10 @@
 """Quality rules on documents, with boilerplate found by cross-document line frequency.
 
 Lines are normalised (A-Z lower-cased, white space collapsed) and hashed. Per
-host, each line is counted in distinct texts, so exact copies of a page count
-once. Lines in more texts than the limit are boilerplate; a document that
-loses too much to them is rejected, as is one that fails the rules on its own
-words.
+host, each line is counted in distinct documents, exact copies included. Lines
+in more documents than the limit are boilerplate; a document that loses too
+much to them is rejected, as is one that fails the rules on its own words.
+Where one of many exact copies should stay, remove copies first.
 """
 
 from __future__ import annotations
@@ -83,13 +83,14 @@ def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    host_column: str = "source", max_texts: int = 20, min_words: int = 20,
+                    host_column: str = "source", max_documents: int = 20, min_words: int = 20,
                     max_repeated: float = 0.3, min_left: float = 0.3) -> DataFrame:
     """One row per row of ``docs``: counts, ``removed_lines``, ``words_left`` and ``kept``.
 
     ``removed_lines`` holds the numbers (from 0, blank lines not counted) of
-    the lines that occur in more than ``max_texts`` distinct texts of the
-    document's host; ``without_lines`` applies them. A document is kept if it
+    the lines that occur in more than ``max_documents`` documents of the
+    document's host; ``without_lines`` applies them. Rows with equal id and
+    text are one document. A document is kept if it
     has ``min_words`` words, at most the share ``max_repeated`` of them in
     repeated eight-word windows, and, without the removed lines, still
     ``min_words`` words and the share ``min_left`` of its words. A null text
@@ -99,13 +100,17 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     picked = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"),
                          F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"))
     profiles = save(picked.mapInArrow(_profile_batches, PROFILE.format(id=kind)), "line-profiles")
+    # Equal texts have equal lines, so lines are spread out once per text and weighted by its documents.
+    copies = (profiles.select("host", "digest", "id").distinct()
+              .groupBy("host", "digest").agg(F.count(F.lit(1)).alias("documents")))
     texts = (profiles.groupBy("host", "digest")
-             .agg(F.first("lines").alias("lines"), F.first("line_words").alias("line_words")))
-    lines = (texts.select("host", "digest", F.posexplode(F.arrays_zip("lines", "line_words")))
-             .select("host", "digest", "pos", "col.*").where(F.col("line_words") > 0))
-    frequent = (lines.groupBy("host", "lines", "digest").agg(F.lit(1).alias("one"))
-                .groupBy("host", "lines").count().where(F.col("count") > max_texts)
-                .select("host", "lines"))
+             .agg(F.first("lines").alias("lines"), F.first("line_words").alias("line_words"))
+             .join(copies, ["host", "digest"]))
+    lines = (texts.select("host", "digest", "documents", F.posexplode(F.arrays_zip("lines", "line_words")))
+             .select("host", "digest", "documents", "pos", "col.*").where(F.col("line_words") > 0))
+    frequent = (lines.groupBy("host", "lines", "digest").agg(F.max("documents").alias("documents"))
+                .groupBy("host", "lines").agg(F.sum("documents").alias("documents"))
+                .where(F.col("documents") > max_documents).select("host", "lines"))
     removed = (lines.join(frequent, ["host", "lines"])
                .groupBy("host", "digest").agg(F.sort_array(F.collect_list("pos")).alias("removed_lines"),
                                               F.sum("line_words").alias("removed_words")))

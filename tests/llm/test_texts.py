@@ -76,17 +76,19 @@ def test_quality_counts(docs):
         assert r["base_failed"] == (r["n_words"] < 20 or 100 * r["n_repeat_words"] > 30 * r["n_words"])
 
 
-def test_frequent_lines_are_counted_per_host_and_text(spark):
+def test_frequent_lines_are_counted_in_documents_per_host(spark):
     body = "this line number {} belongs to one page alone and to no other page of the site at all and is long enough"
     menu = "Home About Contact"
     rows = [(k, "a", f"{menu}\n{body.format(k)}") for k in range(4)]
-    rows += [(10 + k, "b", f"{menu}\n{body.format('x')}") for k in range(9)]  # exact copies count once
+    rows += [(10 + k, "b", f"{menu}\n{body.format('x')}") for k in range(9)]  # each exact copy counts
+    rows += [(40, "c", f"{menu}\n{body.format('y')}")] * 9  # a repeated row is one document
     rows += [(30, "a", "\n".join([menu] * 30))]
     table = spark.createDataFrame(rows, "doc_id long, source string, text string")
-    judged = line_rules.judge_documents(table, max_texts=3, max_repeated=1.0)
+    judged = line_rules.judge_documents(table, max_documents=3, max_repeated=1.0)
     got = {r["doc_id"]: r for r in judged.collect()}
     assert all(got[k]["removed_lines"] == [0] and got[k]["kept"] for k in range(4))
-    assert all(got[10 + k]["removed_lines"] == [] and got[10 + k]["kept"] for k in range(9))
+    assert all(got[10 + k]["removed_lines"] == [0, 1] and not got[10 + k]["kept"] for k in range(9))
+    assert got[40]["removed_lines"] == [] and got[40]["kept"]
     assert not got[30]["kept"] and got[30]["words_left"] == 0
     text = table.join(judged, "doc_id").where("doc_id = 2").select(
         line_rules.without_lines("text", "removed_lines").alias("t")).first()["t"]
