@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import equals_ci, key
+from runledger.functions.ranges import sums_inside
 from runledger.functions.ranking import global_rank
+from runledger.functions.timecols import wall_micros
+from runledger.functions.timeparts import latest_at
 from runledger.operators.freshness import blocking_edges, launch_order, throttled
-from runledger.operators.graph import materialize
+from runledger.operators.graph import materialize, materialize_counted
 from runledger.operators.requests import edited_lists
 
+#: Microseconds in an hour.
+HOUR = 3_600_000_000
+
 
 # ---- all cycles ---------------------------------------------------------------------
 
@@ -27,31 +33,52 @@ def opened_cycles(requests: DataFrame) -> DataFrame:
             .select(F.col("seq").alias("opened_seq"), "cutoff_utc", "ended_at"))
 
 
-def _hour_number(c) -> Column:
-    return F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")) * 24 + F.hour(c)
-
-
 def cycle_history(requests: DataFrame, executions: DataFrame) -> DataFrame:
     """Per cycle the jobs that completed and the runs that failed in it.
 
-    Cycles may overlap, and a run counts in each. Runs and cycles meet by the
-    hour in which a run ended, so a run is only compared with cycles of that
-    hour. Cycles without runs stay, with 0.
+    Cycles may overlap, and a run counts in each. The begins and ends of all
+    cycles cut time into numbered places, and each run gets the place in which
+    it ended. A job's successes in a cycle are one more than the steps from one
+    success to the next inside it. So the completed jobs are the successes less
+    the steps, and no cycle meets its runs one by one. Cycles without runs
+    stay, with 0.
     """
-    cycles = materialize(opened_cycles(requests))
+    cycles, opened = materialize_counted(opened_cycles(requests))
     ok, failed = equals_ci("result", "ok"), equals_ci("result", "error")
     runs = executions.where(F.col("end_time").isNotNull() & (ok | failed)).select(
-        key("job_name").alias("_k"), "end_time", ok.alias("ok"), _hour_number("end_time").alias("hour"))
-    reach = runs.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).first()
-    first = F.greatest(_hour_number("cutoff_utc"), F.lit(reach["first"]))
-    last = F.least(_hour_number("ended_at"), F.lit(reach["last"]))
-    hours = (cycles.select("*", first.alias("first"), last.alias("last")).where("first <= last")
-             .select("opened_seq", "cutoff_utc", "ended_at", F.explode(F.sequence("first", "last")).alias("hour")))
-    by_job = (runs.join(hours, "hour").where("end_time >= cutoff_utc AND (ended_at IS NULL OR end_time < ended_at)")
-              .groupBy("opened_seq", "_k")
-              .agg(F.max("ok").cast("long").alias("completed"), F.count_if(~F.col("ok")).alias("failed")))
-    counts = by_job.groupBy("opened_seq").agg(F.sum("completed").alias("completed_jobs"),
-                                              F.sum("failed").alias("failed_runs"))
+        key("job_name").alias("_k"), wall_micros("end_time").alias("at"), ok.alias("ok"))
+    bounds = cycles.select("opened_seq", wall_micros("cutoff_utc").alias("begin"), wall_micros("ended_at").alias("stop"))
+    cuts = bounds.select(F.explode(F.array("begin", "stop")).alias("at")).where("at IS NOT NULL").distinct()
+    cuts = global_rank(cuts, [F.col("at").asc()], "cut").select("at", F.col("cut").cast("long").alias("cut"))
+    placed = latest_at(runs.unionByName(cuts, allowMissingColumns=True), [], "at", "cut", "place", part=HOUR)
+
+    by_job = (placed.where("ok IS NOT NULL AND place IS NOT NULL").groupBy("_k", "place")
+              .agg(F.max("ok").alias("ok"), F.count_if(~F.col("ok")).alias("failed")))
+    # A job has at most one row per place here.
+    earlier = Window.partitionBy("_k").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.max(F.when(F.col("ok"), F.col("place"))).over(earlier)
+
+    def span(kind: str, first: str, n: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(first).alias("first"), F.col("place").alias("last"), n.alias("n"))
+
+    success = F.col("ok").cast("long")
+    spans = (by_job.withColumn("previous", previous)
+             .select(F.inline(F.array(span("completed", "place", success), span("completed", "previous", -success),
+                                      span("failed", "place", F.col("failed")))))
+             .where("first IS NOT NULL AND n != 0").groupBy("kind", "first", "last").agg(F.sum("n").alias("n")))
+
+    after_all = 2 * opened + 1
+    ranges = (bounds.join(cuts.select(F.col("at").alias("begin"), F.col("cut").alias("first")), "begin")
+              .join(cuts.select(F.col("at").alias("stop"), F.col("cut").alias("end")), "stop", "left")
+              .select(F.col("opened_seq").alias("id"), "first", F.coalesce("end", F.lit(after_all)).alias("end"),
+                      F.explode(F.array(F.lit("completed"), F.lit("failed"))).alias("kind")))
+    totals = sums_inside(materialize(spans), ranges, after_all)
+
+    def total(kind: str) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, F.col("total")))
+
+    counts = totals.groupBy(F.col("id").alias("opened_seq")).agg(
+        total("completed").alias("completed_jobs"), total("failed").alias("failed_runs"))
     return cycles.join(counts, "opened_seq", "left").select(
         "opened_seq", "cutoff_utc", "ended_at", F.coalesce("completed_jobs", F.lit(0)).alias("completed_jobs"),
         F.coalesce("failed_runs", F.lit(0)).alias("failed_runs"))

@@ -59,6 +59,40 @@ def test_overlapping_and_empty_cycles(spark):
         same(cycles.cycle_history(requests, frame), expected_history(log, part))
 
 
+def most_rows(df):
+    """The most rows that any step of the plan gave while ``df`` was computed."""
+    df.collect()
+    steps, most = [df._jdf.queryExecution().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            steps.append(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            steps.append(step.plan())
+        children, metrics = step.children(), step.metrics()
+        steps += [children.apply(k) for k in range(children.size())]
+        if metrics.contains("numOutputRows"):
+            most = max(most, metrics.apply("numOutputRows").value())
+    return most
+
+
+def test_overlapping_cycles_do_not_multiply_runs(spark):
+    """Each of 90 cycles holds most of 3,000 runs, and no step makes a row for each pair."""
+    start = dt.datetime(2026, 3, 1)
+    pick = random.Random(2)
+    log = [dict.fromkeys(schemas.CONTROL_REQUESTS.names) | dict(
+        seq=k, action="set_cutoff", logged_at=start + dt.timedelta(hours=200, minutes=k),
+        cutoff_utc=start + dt.timedelta(minutes=pick.randrange(600))) for k in range(90)]
+    runs = [dict.fromkeys(schemas.EXECUTIONS.names) | dict(
+        execution_id="e", job_name=f"j{pick.randrange(400)}", result=pick.choice(["OK", "Error"]),
+        end_time=start + dt.timedelta(minutes=pick.randrange(12_500))) for _ in range(3000)]
+    found = cycles.cycle_history(spark.createDataFrame([tuple(r.values()) for r in log], schemas.CONTROL_REQUESTS),
+                                 spark.createDataFrame([tuple(r.values()) for r in runs], schemas.EXECUTIONS))
+    same(found, expected_history(log, runs))
+    assert most_rows(found) < 15 * len(runs)
+
+
 def ready_names(defs_edges, pending, stats, limit):
     free = fr.unblocked_jobs(pending, defs_edges, stats)
     return {r.job_name for r in fr.ready_jobs(free, limit).collect()}
