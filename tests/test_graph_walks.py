@@ -6,6 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from runledger.operators import freshness as fr
 from runledger.operators import graph as g
@@ -78,6 +79,27 @@ def test_downstream_counts(spark, base):
     assert got == expected
 
 
+def test_walk_computes_its_arcs_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        computed.add(1)
+        return name
+
+    arcs = spark.createDataFrame([(f"n{k}", f"n{k + 1}") for k in range(5)], "src string, dst string")
+    start = spark.createDataFrame([("root", "n0")], "src string, dst string")
+    found = g.walk(start, arcs.select(counted("src").alias("src"), "dst")).collect()
+    assert {(r.src, r.dst, r.distance) for r in found} == {("root", f"n{k}", k + 1) for k in range(6)}
+    assert computed.value == 5
+
+
+def test_levels_share_one_broadcast_threshold(spark):
+    sides = g.JoinSides(spark)
+    sides.left = 100
+    assert [sides.of(size) is F.broadcast for size in (60, 60, 40, 1)] == [True, False, True, False]
+
+
 def test_attempt_log_rows(spark, base):
     t = TableSet(spark, base)
     cutoff = fr.cutoff_instant(fr.current_cutoff(t.control_requests, AS_OF))
